@@ -86,10 +86,9 @@ def weekday_name(weekday: Column | str) -> Column:
     return F.get(F.lit(list(WEEKDAYS)), weekday)
 
 
-def epoch_micros(moment: Column) -> Column:
-    """Microseconds since 1970 of a time without zone, unaffected by daylight saving."""
-    seconds = (moment - local_time(datetime(1970, 1, 1))).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("long")
+def as_instant(column: str) -> Column:
+    """A time without zone read as UTC. Watermarks and session windows take only zoned times."""
+    return F.expr(f"timestamp_micros(({column} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND)")
 
 
 def local_time(moment: datetime) -> Column:

@@ -8,6 +8,7 @@ keeps the fold inside generated code.
 import unicodedata
 from collections.abc import Iterable
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 # Codes 9-13 and 28-32.
 WHITE_SPACE = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f "
 
-# Latin-1, Latin Extended-A and the combining accents: nearly everything that a till sends.
-_COMMON_CODES = (*range(0x80, 0x180), *range(0x300, 0x370))
+# Latin-1, Latin Extended-A, combining accents and Latin ligatures: nearly all that a till sends.
+_COMMON = "".join(map(chr, [*range(0x80, 0x180), *range(0x300, 0x370), *range(0xFB00, 0xFB07)]))
 
 # The higher planes hold only ideographs, tags and private characters.
 _DECOMPOSABLE_CODES = range(0x80, 0x20000)
@@ -36,7 +37,7 @@ def fold_name(name: Column) -> Column:
     Inner spaces stay, the result may be empty, and null stays null. ASCII names skip the
     translation altogether, and only names with unusual characters pay for the complete table.
     """
-    common = F.when(_is_ascii(name), name).otherwise(_translate(name, map(chr, _COMMON_CODES)))
+    common = F.when(_is_ascii(name), name).otherwise(_translate(name, _COMMON))
     plain = F.when(_is_ascii(common), common).otherwise(_to_ascii(name))
     return F.btrim(F.lower(plain), F.lit(WHITE_SPACE))
 
@@ -72,17 +73,25 @@ def _translate(text: Column, characters: Iterable[str]) -> Column:
 def _to_ascii(text: Column) -> Column:
     """The ASCII form of any text.
 
-    ``translate`` cannot turn one character into several, as ligatures and fractions need. A text
-    that has one gets a table of all such characters appended, each followed by its letters. One
-    regular expression then looks them up there and deletes the table and all other non-ASCII.
+    ``translate`` cannot turn one character into several, as ligatures and fractions need. So a
+    table of such characters, each followed by its letters, is appended to the text; a short one if
+    the common ones suffice. One regular expression then looks them up there, and deletes the table
+    and all other non-ASCII characters.
     """
-    expansions = {character: form for character, form in ascii_forms().items() if len(form) > 1}
-    expanding = rf"(?=\P{{ASCII}})([{''.join(expansions)}])"
-    table = _TABLE_MARK + "".join(character + form for character, form in expansions.items())
-    letters_in_table = rf"(?=[^{_TABLE_MARK}]*+.*?\1(\p{{ASCII}}+))"
-
+    entries = {character: character + form for character, form in ascii_forms().items() if len(form) > 1}
+    short_table = "".join(entries[character] for character in _COMMON if character in entries)
+    needs_all = text.rlike(_one_of(entries.keys() - set(_COMMON)))
     with_table = F.concat(
         _translate(text, [*ascii_forms(), _TABLE_MARK]),
-        F.when(text.rlike(expanding), table).otherwise(""),
+        F.lit(_TABLE_MARK),
+        F.when(needs_all, "".join(entries.values())).otherwise(short_table),
     )
-    return F.regexp_replace(with_table, rf"(?s){_TABLE_MARK}.*|{expanding}{letters_in_table}|\P{{ASCII}}", "$2")
+    looked_up = rf"({_one_of(entries)})(?=[^{_TABLE_MARK}]*+.*?\1(\p{{ASCII}}+))"
+    return F.regexp_replace(with_table, rf"(?s){_TABLE_MARK}.*|{looked_up}|\P{{ASCII}}", "$2")
+
+
+def _one_of(characters: Iterable[str]) -> str:
+    """A pattern for one of these non-ASCII characters. Java tests a class item by item, so runs become ranges."""
+    runs = [list(run) for _, run in groupby(enumerate(sorted(characters)), lambda item: ord(item[1]) - item[0])]
+    ranges = "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+    return rf"(?=\P{{ASCII}})[{ranges}]"

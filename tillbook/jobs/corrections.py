@@ -10,10 +10,11 @@ from tillbook.operators.joins import broadcast_if_small
 from tillbook.schema import LEDGER_COLUMNS
 from tillbook.sources.tables import TABLE_SCHEMAS
 from tillbook.storage.scratch import materialize
-from tillbook.storage.store import Store, Table, Transaction
+from tillbook.storage.store import FEW_PARTITIONS, Store, Table, Transaction
 
 # A stored line has the columns of the correction that last changed it, which are null until one does.
 _VERSIONED_LINE = TABLE_SCHEMAS["line_corrections"]
+OVERRIDES = Table("overrides", _VERSIONED_LINE)
 QUARANTINE = Table("quarantine", _VERSIONED_LINE)
 
 _MAX_PARTITIONS = 16384
@@ -29,20 +30,26 @@ class LineChanges:
 
 
 class CorrectedLedger:
-    """The ledger in ``store``, partitioned by ranges of ``line_id`` so that a merge rewrites only what it touches.
+    """The ledger in ``store``, partitioned by ranges of ``line_id``.
+
+    Corrections are scattered, so rewriting every partition that a run touches would rewrite most
+    of the ledger each time. Corrected lines are therefore kept apart, as overrides that a reader
+    broadcasts, and are written into their partitions once there are more than ``max_overrides``.
 
     A deleted line stays as a tombstone, which keeps an older upsert that arrives late from reviving
     it. So corrections may be merged in any order and any number of times.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, lines_per_partition: int = 20_000_000, max_overrides: int = 2_000_000):
         self.store = store
+        self._lines_per_partition = lines_per_partition
+        self._max_overrides = max_overrides
 
-    def start_from(self, ledger: DataFrame, lines_per_partition: int = 20_000_000) -> None:
+    def start_from(self, ledger: DataFrame) -> None:
         """Store the uncorrected ledger, unless an earlier run has done so."""
         if not self.exists():
             with self.store.transaction() as change:
-                self.stage_start(change, ledger, lines_per_partition)
+                self.stage_start(change, ledger)
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply upserts and deletes, and quarantine corrections of any other kind."""
@@ -54,38 +61,47 @@ class CorrectedLedger:
 
     def lines(self) -> DataFrame:
         """The remaining lines, uncleaned, each with the ``correction_id`` that last changed it."""
-        return _live(self.store.read(self._table(self.store.notes)))
+        return _live(self._overridden(self.store.read(self._table(self.store.notes))))
 
     def quarantine(self) -> DataFrame:
         return self.store.read(QUARANTINE)
 
-    def stage_start(self, change: Transaction, ledger: DataFrame, lines_per_partition: int = 20_000_000) -> None:
+    def stage_start(self, change: Transaction, ledger: DataFrame) -> None:
         """`start_from` as part of a larger transaction."""
         count, lowest, highest = ledger.agg(F.count("*"), F.min("line_id"), F.max("line_id")).first()
-        partitions = min(count // lines_per_partition + 1, _MAX_PARTITIONS)
-        span = max(highest or 0, 0) - min(lowest or 0, 0)
-        change.notes["ids_per_partition"] = min(max(span // partitions + 1, lines_per_partition), _MAX_ID)
+        partitions = min(count // self._lines_per_partition + 1, _MAX_PARTITIONS)
+        span = highest - lowest if count else 0
+        change.notes["ids_per_partition"] = min(max(span // partitions + 1, self._lines_per_partition), _MAX_ID)
 
         untouched = ledger.withColumns(dict.fromkeys(("correction_id", "change_kind", "changed_at"), F.lit(None)))
-        change.append(self._table(change.notes), untouched)
+        change.append(self._table(change.notes), untouched, shuffle=partitions > FEW_PARTITIONS)
 
     def stage_merge(self, change: Transaction, corrections: DataFrame) -> LineChanges:
         """`merge` as part of a larger transaction, which can then act on the changed lines."""
         table = self._table(self.store.notes)
-        known = corrections.where(has_known_kind())
-        touched = table.partitions_of(known)
-        stored = self.store.read(table, touched)
-
-        applied = stored.where(F.col("correction_id").isNotNull())
-        winners = winning_corrections(known.select(stored.columns).union(applied))
-        news = materialize(winners.join(applied, ["line_id", "correction_id"], "left_anti"))
-        changed_ids = broadcast_if_small(news.select("line_id"))
-        change.replace(table, stored.join(changed_ids, "line_id", "left_anti"), touched, clustered=True)
-        change.append(table, news)
+        stored, overrides = self.store.read(table, table.partitions_of(corrections)), self.store.read(OVERRIDES)
+        applied = stored.where(F.col("correction_id").isNotNull()).union(overrides)
+        winners = winning_corrections(corrections.select(applied.columns).union(applied))
+        news = materialize(winners.join(applied, ["correction_id", "line_id"], "left_anti"))
+
+        all_overrides = news.unionByName(overrides)
+        latest = winning_corrections(all_overrides)
+        if all_overrides.count() <= self._max_overrides:
+            change.replace(OVERRIDES, latest)
+        else:
+            touched = table.partitions_of(all_overrides)
+            kept = self.store.read(table, touched).join(all_overrides, "line_id", "left_anti")
+            change.replace(table, kept.unionByName(latest), touched)
+            change.drop(OVERRIDES)
 
         unknown = corrections.where(~has_known_kind()).distinct()
         change.append(QUARANTINE, unknown.join(self.quarantine(), "correction_id", "left_anti"))
-        return LineChanges(removed=_live(stored.join(changed_ids, "line_id", "left_semi")), added=_live(news))
+        replaced = self._overridden(stored).join(broadcast_if_small(news.select("line_id")), "line_id", "left_semi")
+        return LineChanges(removed=_live(replaced), added=_live(news))
+
+    def _overridden(self, stored: DataFrame) -> DataFrame:
+        overrides = self.store.read(OVERRIDES)
+        return stored.join(F.broadcast(overrides.select("line_id")), "line_id", "left_anti").unionByName(overrides)
 
     def _table(self, notes: dict) -> Table:
         if "ids_per_partition" not in notes:

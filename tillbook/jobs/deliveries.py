@@ -11,7 +11,7 @@ from tillbook.operators.totals import totals_by
 from tillbook.schema import CLEAN_LINE, DELIVERY, REJECT
 from tillbook.sources.csv_ledger import accepted_lines, current_deliveries, delivery_outcomes, parse_deliveries, rejects
 from tillbook.storage.scratch import materialize, scratch_table
-from tillbook.storage.store import Store, Table
+from tillbook.storage.store import FEW_PARTITIONS, Store, Table
 
 # Each run spreads its deliveries over new chunks. A redelivery rewrites only the chunk it supersedes.
 LINES = Table("lines", f"{DELIVERY}, line_no bigint, {CLEAN_LINE}, chunk bigint", partition="chunk")
@@ -68,9 +68,10 @@ class DeliveredLedger:
         current = materialize(current_deliveries(log.unionByName(arrived)).select("delivery_id"))
         superseded = LINES.partitions_of(current_deliveries(log).join(current, "delivery_id", "left_anti"))
         candidates = self.store.read(LINES, superseded).unionByName(clean_sales(accepted_lines(records)).withColumn("chunk", chunk))
+        lines = lookup_join(candidates, current, ["delivery_id"], "left_semi")
 
         with self.store.transaction() as change:
-            change.replace(LINES, lookup_join(candidates, current, ["delivery_id"], "left_semi"), superseded)
+            change.replace(LINES, lines, superseded, shuffle=chunks + len(superseded) > FEW_PARTITIONS)
             change.append(DELIVERIES, arrived)
             change.append(QUARANTINE, rejects(records))
             change.notes["chunks"] = first_chunk + chunks

@@ -1,16 +1,18 @@
 """The nine widgets of the sales dashboard, all computed from a single pass over the ledger."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import partial, reduce
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tillbook.functions.numbers import as_doubles
 from tillbook.operators import reports
 from tillbook.operators.cleaning import clean_figures
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordered import by_name, with_rank
 from tillbook.operators.segments import CLOTHING, Segment, segment_comparison
 from tillbook.operators.totals import MEASURES_SCHEMA, as_totals, fold_spellings, merged_measures, totals_by
@@ -20,6 +22,20 @@ SUMMARY_KEYS = ("grain", "product", "sale_day")
 SUMMARY_SCHEMA = f"grain string, product string, sale_day date, {MEASURES_SCHEMA}"
 FEED_SCHEMA = "widget string, page bigint, position bigint, chart string, label string, series string, value double"
 
+REPORT_SCHEMAS = {
+    "product_catalog": "product string, first_line_id bigint",
+    "units_ranking": "product string, units bigint, rank bigint",
+    "margin_by_product": "product string, margin_pct bigint",
+    "weekly_growth": "week bigint, sales double, growth_pct double",
+    "average_sale": "line_count bigint, avg_sale double, avg_sale_rounded double",
+    "sales_by_weekday": "weekday string, line_count bigint, rank bigint",
+    "profit_by_product": "product string, profit double, rank bigint",
+    "net_sales_by_product": "product string, net_sales double",
+    "segment_comparison": (
+        "segment string, total_cost double, net_sales double, profit double, avg_cost double, avg_price double"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Widget:
@@ -66,15 +82,11 @@ WIDGETS = (
 
 
 def chart_series(report: DataFrame, label: str, series: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Reshape a report into chart points: ``label``, ``series`` and ``value``, nulls included.
+    """Reshape any report into chart points: ``label``, ``series`` and ``value``, nulls included.
 
-    Without any series, each row gives one point that has only a label.
+    The columns ``by`` are carried along unchanged.
     """
-    text = F.col(label).cast("string")
-    if not series:
-        no_series, no_value = F.lit(None).cast("string"), F.lit(None).cast("double")
-        return report.select(*by, text.alias("label"), no_series.alias("series"), no_value.alias("value"))
-    wide = report.select(*by, text.alias("_label"), *(F.col(name).cast("double") for name in series))
+    wide = report.select(*by, F.col(label).cast("string").alias("_label"), *(F.col(name).cast("double") for name in series))
     return wide.unpivot([*by, "_label"], list(series), "_series", "_value").toDF(*by, "label", "series", "value")
 
 
@@ -93,96 +105,47 @@ def dashboard_summary(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 class Dashboard:
-    """The reports, chart points and JSON records of an already computed `dashboard_summary`.
-
-    For a summary made ``by`` some columns, ``groups`` lists values of those columns. The feed and
-    the records are then per group, and a group without lines still shows its average and segments.
-    """
+    """The reports, chart points and JSON records of an already computed `dashboard_summary`."""
 
-    def __init__(self, summary: DataFrame, segments: Sequence[Segment] = CLOTHING, groups: DataFrame | None = None):
-        self._products = summary.where(F.col("grain") == "product")
-        self._days = summary.where(F.col("grain") == "day")
+    def __init__(self, summary: DataFrame, segments: Sequence[Segment] = CLOTHING):
+        self._summary = summary
         self._segments = segments
-        self._groups = groups
-        self._by = [] if groups is None else groups.columns
 
     @classmethod
-    def of(cls, ledger: DataFrame, segments: Sequence[Segment] = CLOTHING) -> "Dashboard":
+    def of(cls, ledger: DataFrame, segments: Sequence[Segment] = CLOTHING) -> Self:
         """Read a raw or cleaned ledger, once and now."""
         return cls(materialize(dashboard_summary(ledger)), segments)
 
-    def reports(self) -> dict[str, DataFrame]:
-        """The nine reports behind the widgets, over the whole summary, by name."""
-        exact = {
-            "product_catalog": reports.product_catalog(self._products),
-            "units_ranking": reports.units_ranking(self._products),
-            "margin_by_product": reports.margin_by_product(self._products),
-            "weekly_growth": reports.weekly_growth(self._days),
-            "average_sale": reports.average_sale(self._days),
-            "sales_by_weekday": reports.sales_by_weekday(self._days),
-            "profit_by_product": reports.profit_by_product(self._products),
-            "net_sales_by_product": reports.net_sales_by_product(self._products),
-            "segment_comparison": segment_comparison(self._products, self._segments),
-        }
-        return {name: as_doubles(report) for name, report in exact.items()}
+    def report(self, name: str) -> DataFrame:
+        """One of the nine reports behind the widgets, with the columns of `REPORT_SCHEMAS`."""
+        compute, grain = {
+            "product_catalog": (reports.product_catalog, "product"),
+            "units_ranking": (reports.units_ranking, "product"),
+            "margin_by_product": (reports.margin_by_product, "product"),
+            "weekly_growth": (reports.weekly_growth, "day"),
+            "average_sale": (reports.average_sale, "day"),
+            "sales_by_weekday": (reports.sales_by_weekday, "day"),
+            "profit_by_product": (reports.profit_by_product, "product"),
+            "net_sales_by_product": (reports.net_sales_by_product, "product"),
+            "segment_comparison": (partial(segment_comparison, segments=self._segments), "product"),
+        }[name]
+        return as_doubles(compute(self._summary.where(F.col("grain") == grain)))
 
     def feed(self) -> DataFrame:
         """One row per widget, label and series, with the widget's place and kind of chart."""
-        return reduce(DataFrame.unionByName, map(self._points, WIDGETS))
+        return _feed(_figures(self._summary, self._segments))
 
     def payloads(self) -> DataFrame:
         """Each widget's rows as JSON objects, numbered from 1 in the order in which they are shown.
 
         All widgets are sorted in one distributed pass. JSON has no infinity, so it becomes null.
         """
-        records = reduce(DataFrame.unionByName, map(self._records, WIDGETS))
-        ranked = with_rank(records, *self._by, "widget", "order", by_name("label"))
-        starts = ranked.groupBy(*self._by, "widget").agg(F.min("rank").alias("start"))
+        figures = _figures(self._summary, self._segments)
+        records = reduce(DataFrame.union, (_records(widget, figures[widget.figures]) for widget in WIDGETS))
+        ranked = with_rank(records, "widget", "order", by_name("label"))
+        nine_starts = ranked.groupBy("widget").agg(F.min("rank").alias("start"))
         record_no = F.col("rank") - F.col("start") + 1
-        return ranked.join(starts, [*self._by, "widget"]).select(
-            *self._by, "widget", record_no.alias("record_no"), "record"
-        )
-
-    @cached_property
-    def _figures(self) -> dict[str, DataFrame]:
-        whole = self._products
-        if self._groups is not None:
-            whole = whole.unionByName(self._groups, allowMissingColumns=True)
-        segment_no = F.array_position(F.lit([segment.name for segment in self._segments]), F.col("segment"))
-        segments = segment_comparison(whole, self._segments, by=self._by).withColumn("segment_no", segment_no)
-        labelled = {
-            "products": (reports.with_product_figures(self._products), F.col("product")),
-            "weeks": (reports.weekly_growth(self._days, by=self._by), F.col("week").cast("string")),
-            "average": (reports.average_sale(whole, self._by), F.lit("average sale")),
-            "weekdays": (reports.sales_by_weekday(self._days, self._by), F.col("weekday")),
-            "segments": (segments, F.col("segment")),
-        }
-        return {name: figures.withColumn("label", label) for name, (figures, label) in labelled.items()}
-
-    def _points(self, widget: Widget) -> DataFrame:
-        plotted = [F.col(column).alias(series) for series, column in widget.series.items()]
-        figures = self._figures[widget.figures].select(*self._by, "label", *plotted)
-        return chart_series(figures, "label", list(widget.series), self._by).select(
-            *self._by,
-            F.lit(widget.name).alias("widget"),
-            F.lit(widget.page).cast("long").alias("page"),
-            F.lit(widget.position).cast("long").alias("position"),
-            F.lit(widget.chart).alias("chart"),
-            "label",
-            "series",
-            "value",
-        )
-
-    def _records(self, widget: Widget) -> DataFrame:
-        figures = self._figures[widget.figures]
-        record = F.struct(*(_json_value(figures, column).alias(key) for key, column in widget.record.items()))
-        return figures.select(
-            *self._by,
-            F.lit(widget.name).alias("widget"),
-            F.expr(widget.order).cast("decimal(38,2)").alias("order"),
-            "label",
-            F.to_json(record, {"ignoreNullFields": "false"}).alias("record"),
-        )
+        return ranked.join(F.broadcast(nine_starts), "widget").select("widget", record_no.alias("record_no"), "record")
 
 
 def dashboard_feed(ledger: DataFrame, segments: Sequence[Segment] = CLOTHING) -> DataFrame:
@@ -190,7 +153,53 @@ def dashboard_feed(ledger: DataFrame, segments: Sequence[Segment] = CLOTHING) ->
     return Dashboard.of(ledger, segments).feed()
 
 
-def _json_value(figures: DataFrame, column: str) -> Column:
-    value = F.col(column)
-    is_double = isinstance(figures.schema[column].dataType, DoubleType)
-    return F.when(F.abs(value) < float("inf"), value) if is_double else value
+def dashboard_feeds(ledger: DataFrame, groups: DataFrame, segments: Sequence[Segment] = CLOTHING) -> DataFrame:
+    """A feed of its own for each row of ``groups``, such as each ``shop_id``, from one pass over the ledger.
+
+    A group without lines still shows its average and its segments. Lines of no group are left out.
+    """
+    by = groups.columns
+    summary = materialize(dashboard_summary(lookup_join(ledger, groups, by, "left_semi"), by))
+    with_empty_groups = summary.unionByName(groups.withColumn("grain", F.lit("group")), allowMissingColumns=True)
+    return _feed(_figures(with_empty_groups, segments, by), by)
+
+
+def _figures(summary: DataFrame, segments: Sequence[Segment], by: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The tables from which the widgets take their columns, each with a ``label``. None needs a sort."""
+    products, days, whole = map(summary.where, ("grain = 'product'", "grain = 'day'", "grain != 'day'"))
+    segment_no = F.array_position(F.lit([segment.name for segment in segments]), F.col("segment"))
+    labelled = {
+        "products": (reports.with_product_figures(products), "product"),
+        "weeks": (reports.weekly_growth(days, by=by), "string(week)"),
+        "average": (reports.average_sale(whole, by), "'average sale'"),
+        "weekdays": (reports.sales_by_weekday(days, by), "weekday"),
+        "segments": (segment_comparison(whole, segments, by=by).withColumn("segment_no", segment_no), "segment"),
+    }
+    return {name: figures.withColumn("label", F.expr(label)) for name, (figures, label) in labelled.items()}
+
+
+def _feed(figures: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Each table of figures is read once, and gives the points of all the widgets that show it."""
+    points = defaultdict(list)
+    for widget in WIDGETS:
+        place = f"'{widget.name}', {widget.page}L, {widget.position}L, '{widget.chart}', label"
+        plotted = [f"'{series}', double({column})" for series, column in widget.series.items()]
+        points[widget.figures] += [f"{place}, {point}" for point in plotted or ["NULL, NULL"]]
+
+    columns = "widget, page, position, chart, label, series, value"
+    stacked = (figures[name].selectExpr(*by, f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})") for name, rows in points.items())
+    return reduce(DataFrame.union, stacked)
+
+
+def _records(widget: Widget, figures: DataFrame) -> DataFrame:
+    types = dict(figures.dtypes)
+    fields = (
+        f"'{key}', " + (f"if(abs({column}) < double('inf'), {column}, NULL)" if types[column] == "double" else column)
+        for key, column in widget.record.items()
+    )
+    return figures.selectExpr(
+        f"'{widget.name}' AS widget",
+        f"cast({widget.order} AS decimal(38,2)) AS order",
+        "label",
+        f"to_json(named_struct({', '.join(fields)}), map('ignoreNullFields', 'false')) AS record",
+    )

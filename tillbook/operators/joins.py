@@ -51,9 +51,21 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.drop("_tasks").join(copies.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all tasks ahead of a step that costs far more than their size suggests.
+
+    Left to itself, Spark sizes tasks by bytes and would give all of them to one.
+    """
+    return rows.repartition(_shuffle_tasks(rows), *keys)
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more than one task's share of the rows, of which there are fewer than tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _shuffle_tasks(rows)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = counts.select(F.sum("_rows") / tasks).scalar()
     return materialize(counts.select(*keys, F.ceil(F.col("_rows") / share).alias("_tasks")).where("_tasks > 1"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import fold_name
 from tillbook.operators.cleaning import computed_once
-from tillbook.operators.joins import lookup_join, null_safe_join
+from tillbook.operators.joins import lookup_join, null_safe_join, spread
 from tillbook.operators.links import chain_ends, replace_by_end, with_component
 from tillbook.operators.ordered import by_name, with_rank
 from tillbook.operators.totals import totals_by
@@ -53,7 +53,7 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     """
     name, start = F.col("product"), F.col("start")
     blocks = (
-        names.repartition("node")
+        spread(names, "node")
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(name), F.lit(_BLOCK_LENGTH))))
         .withColumn("blanked", F.explode(F.lit([0, 1])))
     )

@@ -21,27 +21,20 @@ def product_report(sales: DataFrame) -> DataFrame:
 def product_scorecard(ledger: DataFrame) -> DataFrame:
     """The product reports of a raw ledger side by side, with each product's reach and share of sales.
 
-    Invoices are counted in a narrow pass of their own. Counted together with the other figures,
-    every one of those would be carried through a shuffle of nearly as many rows as the ledger has.
+    Invoices and shops are counted in a narrow pass of their own. Counted together with the other
+    figures, every one of those would go through a shuffle of nearly as many rows as the ledger has.
     """
-    per_shop = (
-        as_totals(clean_figures(ledger))
-        .groupBy("product", "shop_id")
-        .agg(*merged_measures(), F.min("sale_day").alias("first_day"), F.max("sale_day").alias("last_day"))
-    )
+    lines = as_totals(clean_figures(ledger)).withColumns(dict.fromkeys(("first_day", "last_day"), F.col("sale_day")))
+    merged = [*merged_measures(), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
+    figures = with_product_figures(fold_spellings(lines.groupBy("product").agg(*merged)).groupBy("product").agg(*merged))
     products = materialize(
-        fold_spellings(per_shop)
+        figures.select("product", "line_count", "units", "net_sales", "profit", "margin_pct", "first_day", "last_day")
+    )
+    reach = (
+        fold_spellings(ledger)
         .groupBy("product")
-        .agg(
-            *merged_measures(),
-            F.count_distinct("shop_id").alias("shop_count"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-        )
-        .transform(with_product_figures)
-        .select("product", "line_count", "shop_count", "units", "net_sales", "profit", "margin_pct", "first_day", "last_day")
+        .agg(F.count_distinct("invoice_id").alias("invoice_count"), F.count_distinct("shop_id").alias("shop_count"))
     )
-    reach = fold_spellings(ledger).groupBy("product").agg(F.count_distinct("invoice_id").alias("invoice_count"))
     all_sales = products.select(F.sum("net_sales")).scalar()
     return null_safe_join(reach, products, ["product"]).select(
         "product",

@@ -10,23 +10,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import clean_figures, computed_once, normalize_product, where_known
 
-_SUM_TYPES = {
-    "line_count": "bigint",
-    "price_count": "bigint",
-    "cost_count": "bigint",
-    "price_sum": "decimal(38,2)",
-    "cost_sum": "decimal(38,2)",
-    "units": "bigint",
-    "sales": "decimal(38,2)",
-    "profit": "decimal(38,2)",
-    "cost_of_sales": "decimal(38,2)",
+# The summed measures: the type of each when stored, and its value for one cleaned line.
+_SUMS = {
+    "line_count": ("bigint", "1L"),
+    "price_count": ("bigint", "bigint(unit_price IS NOT NULL)"),
+    "cost_count": ("bigint", "bigint(unit_cost IS NOT NULL)"),
+    "price_sum": ("decimal(38,2)", "unit_price"),
+    "cost_sum": ("decimal(38,2)", "unit_cost"),
+    "units": ("bigint", "units"),
+    "sales": ("decimal(38,2)", "line_total"),
+    "profit": ("decimal(38,2)", "line_profit"),
+    "cost_of_sales": ("decimal(38,2)", "unit_cost * units"),
 }
 
-SUMS = tuple(_SUM_TYPES)
-MEASURES_SCHEMA = ", ".join([*(f"{name} {kind}" for name, kind in _SUM_TYPES.items()), "first_line_id bigint"])
+SUMS = tuple(_SUMS)
+MEASURES_SCHEMA = ", ".join([*(f"{name} {kind}" for name, (kind, _) in _SUMS.items()), "first_line_id bigint"])
 
 
 def as_totals(sales: DataFrame) -> DataFrame:
@@ -35,25 +35,20 @@ def as_totals(sales: DataFrame) -> DataFrame:
         return sales
     if "line_profit" not in sales.columns:
         raise ValueError("Expected cleaned lines or totals: pass the ledger through clean_sales first")
-    return sales.withColumns(
-        {
-            "sale_day": F.col("invoice_date").cast("date"),
-            "line_count": F.lit(1).cast("long"),
-            "price_count": F.col("unit_price").isNotNull().cast("long"),
-            "cost_count": F.col("unit_cost").isNotNull().cast("long"),
-            "price_sum": F.col("unit_price"),
-            "cost_sum": F.col("unit_cost"),
-            "sales": F.col("line_total"),
-            "profit": F.col("line_profit"),
-            "cost_of_sales": F.col("unit_cost") * F.col("units"),
-            "first_line_id": F.col("line_id") if "line_id" in sales.columns else F.lit(None).cast("long"),
-        }
-    )
+    measures = {name: value for name, (_, value) in _SUMS.items()}
+    measures["first_line_id"] = "line_id" if "line_id" in sales.columns else "bigint(NULL)"
+    measures["sale_day"] = "date(invoice_date)"
+    return sales.withColumns({name: F.expr(value) for name, value in measures.items()})
+
 
+def merged_measures(only_where: str | None = None) -> list[Column]:
+    """The aggregates that merge totals, optionally only the rows that meet a SQL condition.
 
-def merged_measures() -> list[Column]:
-    """The aggregates that merge totals. Sums are exact, skip nulls and are 0 over nothing."""
-    return [*(total(name).alias(name) for name in SUMS), F.min("first_line_id").alias("first_line_id")]
+    Sums are exact, skip nulls and are 0 over nothing.
+    """
+    chosen = f"FILTER (WHERE {only_where})" if only_where else ""
+    sums = (F.expr(f"coalesce(sum({name}) {chosen}, 0) AS {name}") for name in SUMS)
+    return [*sums, F.expr(f"min(first_line_id) {chosen} AS first_line_id")]
 
 
 def totals_by(sales: DataFrame, *keys: str, **derived_keys: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Queries that shape the reports for charts and publish them."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,9 @@ from tillbook.jobs import publishing
 from tillbook.operators import dashboard
 from tillbook.plans import sql_fragments as sql
 from tillbook.plans.reports import PRODUCT_PRICE_STATS_SQL, REPORT_SELECTS, product_price_stats
-from tillbook.session import run_concurrently
 from tillbook.sources.tables import read_ledger, read_table
 from tillbook.storage.exports import FILE_FORMATS
-from tillbook.storage.scratch import materialize, scratch_folder
+from tillbook.storage.scratch import scratch_folder
 
 _REPORTS = ", ".join([sql.PRODUCTS, *(f"{name} AS ({select})" for name, select in REPORT_SELECTS.items())])
 
@@ -55,22 +54,19 @@ DASHBOARD_FEED_SQL = f"WITH {sql.LINES} FROM ({FEED_SELECT})"
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard in every file format, and list each figure of the reports as read back."""
-    lazy = publishing.dashboard_tables(dashboard.Dashboard.of(read_ledger(spark, data_dir)))
-    tables = dict(zip(lazy, run_concurrently(spark, [partial(materialize, rows) for rows in lazy.values()]), strict=True))
-
     root = scratch_folder(spark, "publish")
     publications = [publishing.Publication(spark, f"{root}/{name}", "Sales", name) for name in FILE_FORMATS]
-    run_concurrently(spark, [partial(publication.write, tables) for publication in publications])
-    figures = (_figures(publication, report) for publication in publications for report in publishing.REPORT_SCHEMAS)
-    return reduce(DataFrame.union, figures).toDF("file_format", "report", "label", "measure", "value")
+    publishing.publish(dashboard.Dashboard.of(read_ledger(spark, data_dir)), *publications)
 
+    def figures(report: str) -> DataFrame:
+        copies = (each.read(report).withColumn("file_format", F.lit(each.file_format)) for each in publications)
+        rows = reduce(DataFrame.union, copies)
+        if report == "average_sale":
+            rows = rows.selectExpr("NULL AS key", "*")
+        key, *measures, _ = rows.columns
+        return dashboard.chart_series(rows.withColumn("report", F.lit(report)), key, measures, ["file_format", "report"])
 
-def _figures(publication: publishing.Publication, report: str) -> DataFrame:
-    rows = publication.read(report)
-    if report == "average_sale":
-        rows = rows.select(F.lit(None).alias("key"), "*")
-    key, *measures = rows.columns
-    return dashboard.chart_series(rows, key, measures).select(F.lit(publication.file_format), F.lit(report), "*")
+    return reduce(DataFrame.union, map(figures, dashboard.REPORT_SCHEMAS)).withColumnRenamed("series", "measure")
 
 
 PUBLISH_REPORTS_SQL = f"""

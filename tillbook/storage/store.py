@@ -19,6 +19,9 @@ from tillbook.schema import typed_columns
 from tillbook.session import run_concurrently
 from tillbook.storage.folders import Folder
 
+# Rows for no more partitions than this are cheaper to write where they are than to shuffle first.
+FEW_PARTITIONS = 4
+
 _COMMITS = "_commits"
 _PARTITION = "part"
 
@@ -48,20 +51,20 @@ class Transaction:
     writes: list[tuple[Table, DataFrame, bool]] = field(default_factory=list)
     drops: list[tuple[Table, Collection[int] | None]] = field(default_factory=list)
 
-    def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows. Unless they are ``clustered`` by partition already, they are shuffled into few files."""
-        self.writes.append((table, rows, clustered))
+    def append(self, table: Table, rows: DataFrame, shuffle: bool = True) -> None:
+        """Add rows. Without a ``shuffle`` by partition, every task may write a file in every partition."""
+        self.writes.append((table, rows, shuffle))
 
     def drop(self, table: Table, partitions: Collection[int] | None = None) -> None:
         """Leave out what the given partitions, or the whole table, held before this run."""
         self.drops.append((table, partitions))
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None, clustered: bool = False
+        self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None, shuffle: bool = True
     ) -> None:
         """Put ``rows`` in place of the given partitions, or of the whole table."""
         self.drop(table, partitions)
-        self.append(table, rows, clustered)
+        self.append(table, rows, shuffle)
 
 
 class Store:
@@ -132,7 +135,7 @@ class Store:
     def _folders(self, table: Table) -> dict[str, int]:
         return self._state["tables"].get(table.name, {})
 
-    def _write(self, table: Table, rows: DataFrame, clustered: bool) -> dict[str, int]:
+    def _write(self, table: Table, rows: DataFrame, shuffle: bool) -> dict[str, int]:
         """Write rows to a new folder, and return its data folders with their partitions."""
         folder = f"{table.name}/{self.version + 1:06}-{uuid.uuid4().hex}"
         rows = rows.select(typed_columns(table.schema))
@@ -141,7 +144,7 @@ class Store:
             return {folder: 0}
 
         rows = rows.withColumn(_PARTITION, F.expr(table.partition))
-        if not clustered:
+        if shuffle:
             rows = rows.hint("rebalance", _PARTITION)
         rows.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
         return self._partition_folders(folder)

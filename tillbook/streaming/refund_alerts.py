@@ -1,61 +1,57 @@
 """Raise an alert for each refund that has no matching sale shortly before it."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import epoch_micros
+from tillbook.functions.dates import local_time
 from tillbook.operators.invoices import REFUND_KEY, is_refund, is_sale, refundable_sales, with_refund_key
 from tillbook.operators.joins import lookup_join
 from tillbook.storage.scratch import materialize
 from tillbook.storage.store import Table, Transaction
-from tillbook.streaming.job import StoreJob, advance_clock, micros
+from tillbook.streaming.job import StoreJob, advance_clock
 
-_REFUND = "line_id bigint, invoice_id string, product string, received_at timestamp_ntz, refund_value decimal(38,2)"
-_WEEK = micros(timedelta(weeks=1))
+_LINE = "line_id bigint, invoice_id string, product string, received_at timestamp_ntz"
 
-ALERTS = Table("alerts", _REFUND)
-PENDING = Table("pending_refunds", f"{_REFUND}, price decimal(18,2), at bigint")
-RECENT_SALES = Table(
-    "recent_sales",
-    "line_id bigint, invoice_id string, product string, unit_price decimal(18,2), at bigint",
-    partition=f"(at - pmod(at, {_WEEK})) div {_WEEK}",
-)
+ALERTS = Table("alerts", f"{_LINE}, refund_value decimal(38,2)")
+PENDING = Table("pending_refunds", f"{ALERTS.schema}, price decimal(18,2)")
+RECENT_SALES = Table("recent_sales", f"{_LINE}, unit_price decimal(18,2)", partition="floor(unix_date(date(received_at)) / 7)")
 
 
 class RefundAlerts(StoreJob):
     """Takes raw lines in order of ``received_at``.
 
     A sale matches a refund with its invoice, product and price that is received at the same instant
-    or up to ``horizon`` later. Sales are remembered by week of receipt and forgotten a week at a
-    time. A refund at the stream's very latest instant stays pending, as its sale may yet come.
+    or up to ``horizon_days`` later. Sales are remembered by week of receipt and forgotten a week at
+    a time. A refund at the stream's very latest instant stays pending, as its sale may yet come.
 
     A stream-stream join would pair every refund with every sale of its key. Here the sales are
     first reduced to two times per key and period, so each refund makes a single lookup.
     """
 
-    def __init__(self, spark: SparkSession, root: str, horizon: timedelta = timedelta(days=30)):
+    def __init__(self, spark: SparkSession, root: str, horizon_days: int = 30):
         super().__init__(spark, root)
-        self._horizon = micros(horizon)
+        self._horizon = timedelta(days=horizon_days)
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         clock = advance_clock(batch, change)
         if clock is None:
             return
-        lines = batch.withColumn("at", epoch_micros(F.col("received_at")))
         remembered, pending = self.store.read(RECENT_SALES), self.store.read(PENDING)
-        new_sales = lines.where(is_sale()).select(remembered.columns)
-        new_refunds = with_refund_key(lines.where(is_refund())).withColumn("refund_value", F.col("unit_price") * F.col("units"))
+        new_sales = batch.where(is_sale()).select(remembered.columns)
+        new_refunds = with_refund_key(batch.where(is_refund())).withColumn("refund_value", F.col("unit_price") * F.col("units"))
 
         refunds = materialize(new_refunds.select(pending.columns).union(pending))
         unmatched = self._unmatched(refunds, refundable_sales(new_sales.union(remembered), refunds))
-        change.append(ALERTS, unmatched.where(F.col("at") < clock))
-        change.replace(PENDING, unmatched.where(F.col("at") == clock))
+        is_settled = F.col("received_at") < local_time(clock)
+        change.append(ALERTS, unmatched.where(is_settled))
+        change.replace(PENDING, unmatched.where(~is_settled))
 
         oldest_needed = clock - self._horizon
-        change.drop(RECENT_SALES, {week for week in self.store.partitions(RECENT_SALES) if week < oldest_needed // _WEEK})
-        change.append(RECENT_SALES, new_sales.where(F.col("at") >= oldest_needed))
+        oldest_week = (oldest_needed.date() - date(1970, 1, 1)).days // 7
+        change.drop(RECENT_SALES, {week for week in self.store.partitions(RECENT_SALES) if week < oldest_week})
+        change.append(RECENT_SALES, new_sales.where(F.col("received_at") >= local_time(oldest_needed)))
 
     def finish(self) -> None:
         """Declare that no more lines of the latest instant will come, which raises the pending alerts."""
@@ -68,15 +64,14 @@ class RefundAlerts(StoreJob):
 
     def _unmatched(self, refunds: DataFrame, sales: DataFrame) -> DataFrame:
         """With periods as long as the horizon, only a period's first sale and the last sale before it matter."""
-        at = F.col("at")
+        received, ahead = F.col("received_at"), F.col("ahead")
+        period = F.floor(F.unix_date(received.cast("date")) / self._horizon.days)
         periods = (
             sales.withColumn("ahead", F.explode(F.lit([0, 1])))
-            .groupBy(*REFUND_KEY, (self._period() + F.col("ahead")).alias("period"))
-            .agg(F.min(F.when(F.col("ahead") == 0, at)).alias("first"), F.max(F.when(F.col("ahead") == 1, at)).alias("last_before"))
+            .groupBy(*REFUND_KEY, (period + ahead).alias("period"))
+            .agg(F.min(F.when(ahead == 0, received)).alias("first"), F.max(F.when(ahead == 1, received)).alias("last_before"))
         )
-        looked_up = lookup_join(refunds.withColumn("period", self._period()), materialize(periods), [*REFUND_KEY, "period"], "left")
-        is_matched = (F.col("first") <= at) | (F.col("last_before") >= at - self._horizon)
+        looked_up = lookup_join(refunds.withColumn("period", period), materialize(periods), [*REFUND_KEY, "period"], "left")
+        horizon = F.make_dt_interval(F.lit(self._horizon.days))
+        is_matched = (F.col("first") <= received) | (F.col("last_before") >= received - horizon)
         return looked_up.where(~F.coalesce(is_matched, F.lit(False)))
-
-    def _period(self) -> Column:
-        return F.expr(f"(at - pmod(at, {self._horizon})) div {self._horizon}")

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import epoch_micros
+from tillbook.functions.dates import as_instant, local_time
 from tillbook.schema import LEDGER_COLUMNS, RAW_LINE
 from tillbook.sources.tables import TABLE_SCHEMAS
 from tillbook.storage.scratch import materialize
 from tillbook.storage.store import Table, Transaction
-from tillbook.streaming.job import StoreJob, advance_clock, micros
+from tillbook.streaming.job import StoreJob, advance_clock
 
 _CONTENT = ("shop_id", *LEDGER_COLUMNS)
 
@@ -30,7 +30,7 @@ class ResendFilter(StoreJob):
 
     def __init__(self, spark: SparkSession, root: str, horizon: timedelta = timedelta(hours=24)):
         super().__init__(spark, root)
-        self._horizon = micros(horizon)
+        self._horizon = horizon
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         clock = advance_clock(batch, change)
@@ -38,16 +38,16 @@ class ResendFilter(StoreJob):
             return
         # A remembered sighting has no line_id, so a session that it opens keeps no line.
         sightings = batch.unionByName(self.store.read(RECENT), allowMissingColumns=True)
-        session = F.session_window("instant", f"{self._horizon} microseconds")
+        session = F.session_window("instant", f"{self._horizon.total_seconds()} seconds")
         runs = materialize(
-            sightings.withColumn("instant", F.timestamp_micros(epoch_micros(F.col("received_at"))))
+            sightings.withColumn("instant", as_instant("received_at"))
             # Leading with a hash lets Spark's sort tell most lines apart without comparing their texts.
             .groupBy(F.xxhash64(*_CONTENT).alias("digest"), *_CONTENT, session)
             .agg(F.min(F.struct("received_at", "line_id")).alias("first"), F.max("received_at").alias("last"))
             .select(*_CONTENT, "first.*", "last")
         )
         change.append(KEPT, runs.where(F.col("line_id").isNotNull()))
-        still_open = runs.where(epoch_micros(F.col("last")) >= clock - self._horizon)
+        still_open = runs.where(F.col("last") >= local_time(clock - self._horizon))
         change.replace(RECENT, still_open.withColumn("received_at", F.col("last")))
 
     def kept_lines(self) -> DataFrame:

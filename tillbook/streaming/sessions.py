@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.functions.dates import epoch_micros
+from tillbook.functions.dates import as_instant
 from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import add_line_total, fix_negatives
 from tillbook.streaming.job import StreamJob
@@ -28,7 +28,7 @@ class InvoiceSessions(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         sessions = (
             add_line_total(fix_negatives(stream))
-            .withColumn("instant", F.timestamp_micros(epoch_micros(F.col("received_at"))))
+            .withColumn("instant", as_instant("received_at"))
             .withWatermark("instant", self._lateness)
             .where(F.col("invoice_id").isNotNull())
             .groupBy("invoice_id", F.session_window("instant", self._gap))

@@ -1,14 +1,16 @@
 """Close each shop's sales week some days after it ends, and account separately for later lines."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import epoch_micros, week_start
+from tillbook.functions.dates import local_time, week_start
 from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import clean_figures, normalize_product, where_known
 from tillbook.schema import CLEAN_LINE
 from tillbook.storage.store import Table, Transaction
-from tillbook.streaming.job import StoreJob, advance_clock
+from tillbook.streaming.job import StoreJob, advance_clock, read_clock
 
 WEEKS = Table(
     "weeks",
@@ -31,12 +33,11 @@ class WeeklyClose(StoreJob):
         self._days_open = 7 + grace_days
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
-        closes_at = epoch_micros(F.date_add("week_start", self._days_open).cast("timestamp_ntz"))
-        seen_at = F.greatest(epoch_micros(F.col("received_at")), F.lit(change.notes.get("clock")))
+        seen_at = F.greatest("received_at", local_time(read_clock(change) or datetime.min))
         lines = (
             where_known(clean_figures(batch), "invoice_date")
             .withColumn("week_start", week_start(F.col("invoice_date").cast("date")))
-            .withColumn("late", seen_at >= closes_at)
+            .withColumn("late", F.datediff(seen_at.cast("date"), "week_start") >= self._days_open)
         )
         advance_clock(batch, change)
 

@@ -76,5 +76,5 @@ def control_totals(consolidated: DataFrame) -> DataFrame:
 
 def _replace(rows: DataFrame, root: str, table: str) -> DataFrame:
     path = f"{root}/{table}"
-    export_table(rows, path)
+    export_table(rows, path, replace=True)
     return read_export(rows.sparkSession, path, rows.schema)

@@ -20,6 +20,9 @@ _FIELDS = (*_PRODUCT_FIELDS, "units", "invoice_date")
 # The share of lines, at either end, that the normal range of a field leaves out.
 _TAIL = 0.01
 
+# Delays count in months, so that a wrong year weighs about as much as a misplaced decimal point.
+_DELAY_UNIT_DAYS = 30
+
 
 def detect_entry_errors(ledger: DataFrame, min_factor: float = 3.0, min_lines: int = 5) -> DataFrame:
     """Rank the raw lines in which some field lies ``min_factor`` times or more outside its normal range.
@@ -73,7 +76,7 @@ def _level(field: str) -> Column:
     delay = F.datediff(F.col("received_at").cast("date"), parse_iso(F.col(field)).cast("date"))
     # A refund bears the date of its sale, so it may come any time after that.
     delay = F.when(is_refund() & (delay > 0), 0).otherwise(delay)
-    return F.signum(delay).cast("int") * to_level(F.abs(delay) + 1)
+    return F.when(delay < 0, -to_level(1 - delay)).otherwise(to_level(1 + delay / _DELAY_UNIT_DAYS))
 
 
 def _learn(lines: DataFrame, min_lines: int) -> tuple[DataFrame, dict]:

@@ -30,7 +30,9 @@ def cluster_product_seasons(ledger: DataFrame, clusters: int = 4, min_units: int
         # The seeding draws from each partition in turn, so the layout must follow from the data alone.
         laid_out = profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "product").sortWithinPartitions("product")
         points = laid_out.withColumn("features", array_to_vector(F.array(*_MONTHS)))
-        assigned = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="group").fit(points).transform(points)
+        # The row solver, unlike the block solver, copes with fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="group")
+        assigned = k_means.fit(points).transform(points)
 
     means = assigned.groupBy("group").agg(F.array(*map(F.avg, _MONTHS)).alias("shares")).collect()
     means.sort(key=lambda mean: (mean.shares.index(max(mean.shares)), mean.group))

@@ -69,8 +69,9 @@ def approx_best_sellers(lines: DataFrame, min_share: float = 0.005, tolerance: f
         .withColumn("merge_group", F.spark_partition_id() % _SKETCHES_IN_LAST_MERGE)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(product, {tracked})").alias("sketch"), F.count("*").alias("lines"))
+        # Grouped by a constant, because Spark cannot combine the sketches of a task that has none.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("lines").alias("total_lines"))
-        .where(F.col("total_lines") > 0)
     )
     leaders = sketches.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(reported, tracked)})")), "total_lines")
     return leaders.toDF("product", "approx_lines", "total_lines").where(F.col("approx_lines") >= threshold * F.col("total_lines"))

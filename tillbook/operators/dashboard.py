@@ -15,7 +15,7 @@ from tillbook.operators.cleaning import clean_figures
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordered import by_name, with_rank
 from tillbook.operators.segments import CLOTHING, Segment, segment_comparison
-from tillbook.operators.totals import MEASURES_SCHEMA, as_totals, fold_spellings, merged_measures, totals_by
+from tillbook.operators.totals import MEASURES_SCHEMA, as_totals, fold_spellings, is_totals, merged_measures, totals_by
 from tillbook.storage.scratch import materialize
 
 SUMMARY_KEYS = ("grain", "product", "sale_day")
@@ -91,13 +91,14 @@ def chart_series(report: DataFrame, label: str, series: Sequence[str], by: Seque
 
 
 def dashboard_summary(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All that the dashboard needs of a raw or cleaned ledger: totals per product and totals per day.
+    """All that the dashboard needs: totals per product and totals per day.
 
+    ``ledger`` may be raw lines, cleaned lines, or totals per product and day such as the daily summary.
     The two grains come from one scan, and together are far smaller than totals per product and day.
     """
     grain = F.when(F.grouping("product") == 0, "product").otherwise("day")
     by_spelling = (
-        as_totals(clean_figures(ledger))
+        (ledger if is_totals(ledger) else as_totals(clean_figures(ledger)))
         .groupingSets([[*by, "product"], [*by, "sale_day"]], *by, "product", "sale_day")
         .agg(grain.alias("grain"), *merged_measures())
     )

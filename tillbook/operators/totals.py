@@ -29,9 +29,13 @@ SUMS = tuple(_SUMS)
 MEASURES_SCHEMA = ", ".join([*(f"{name} {kind}" for name, (kind, _) in _SUMS.items()), "first_line_id bigint"])
 
 
+def is_totals(sales: DataFrame) -> bool:
+    return "line_count" in sales.columns
+
+
 def as_totals(sales: DataFrame) -> DataFrame:
     """Give each cleaned line its measures and its ``sale_day``. Totals are returned as they are."""
-    if "line_count" in sales.columns:
+    if is_totals(sales):
         return sales
     if "line_profit" not in sales.columns:
         raise ValueError("Expected cleaned lines or totals: pass the ledger through clean_sales first")

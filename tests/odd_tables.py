@@ -18,9 +18,10 @@ PRODUCTS = [
     *("Gorra", "Camiseta", "camisetas", "camisota", _PASTED, _PASTED + "x", _PASTED.replace("forro", "foro", 1)),
 ]
 DATES = [
-    *(None, "", "sin fecha", "0000-01-01", "2021-02-30", "2021-1-5", " 2021-01-04", "2021-01-04\n", "2021-01-04 24:00:00"),
-    *("2020-01-03", "2020-12-31", "2021-01-03", "2021-01-04", "2021-01-04T00:00:00", "2021-01-31", "2021-02-01"),
-    *("2021-03-14 02:30:00", "2022-01-05", "2022-06-20", "2022-06-26T23:59:59", "2022-07-03", "2022-07-04", "2032-03-01"),
+    *(None, "", "sin fecha", "0000-01-01", "2021-02-30", "2021-1-5", " 2021-01-04", "2021-01-04\n"),
+    *("2021-01-04 24:00:00", "2020-01-03", "2020-12-31", "2021-01-03", "2021-01-04", "2021-01-04T00:00:00"),
+    *("2021-01-31", "2021-02-01", "2021-03-14 02:30:00", "2022-01-05", "2022-06-20", "2022-06-26T23:59:59"),
+    *("2022-07-03", "2022-07-04", "2032-03-01"),
 ]
 _INVOICES = [None, "", "sin número", "A-B-7", "A-B-0009", "-3", "-8", "t-5", "T-5 ", "T-" + "9" * 18, "T-" + "1" * 19]
 _PRICES = [None, 0, 10, 10, 10, -10, -10, 19.99, 0.01, 100, 123456.78]
@@ -62,12 +63,15 @@ def odd_corrections(lines, count=240, seed=2):
 
 
 def odd_csv_text(chance):
-    headers = [HEADER, HEADER, f"\N{BYTE ORDER MARK}{HEADER},note", HEADER.replace("product", '"producto"'), f"{HEADER},producto", ""]
-    texts = ["Falda", " Pantalón ", '"a, ""b"""', 'x"y', '""', "NA", '"NULL"', " NA", '"open', '"a"b', "", "a\rb", "Vestido"]
+    in_spanish = HEADER.replace("product", '"producto"')
+    headers = [HEADER, HEADER, f"\N{BYTE ORDER MARK}{HEADER},note", in_spanish, f"{HEADER},producto", ""]
+    texts = ["Falda", " Pantalón ", '"a, ""b"""', 'x"y', '""', "NA", '"NULL"', " NA"]
+    texts += ['"open', '"a"b', "", "a\rb", "Vestido"]
     numbers = ["1", "2", "-3", " +4 ", '"5"', "007", "1.005", "-1.005", "", "nan", "1.", "1e3", "9" * 20, "٣", '"1,5"']
 
     def record():
-        fields = [*chance.choices(texts, k=2), chance.choice(DATES[8:]), *chance.choices(numbers[:6] * 3 + numbers, k=3)]
+        fields = [*chance.choices(texts, k=2), chance.choice(DATES[8:])]
+        fields += chance.choices(numbers[:6] * 3 + numbers, k=3)
         return ",".join([*fields, "extra", "more"][: chance.choice([0, 3, 6, 6, 6, 6, 6, 7, 8])])
 
     lines = [chance.choice(headers), *(record() for _ in range(chance.choice([0, 5, 30, 30])))]
@@ -114,7 +118,7 @@ def _tables():
     doubles = [None, float("nan"), float("inf"), 1e17, 1.005, -1.005, 2.675, 0.004, 1e-7, 12.5, -7.9]
     old_dates = [*DATES, "03/04/2021", "13/04/2021", "31/02/2021", "2021/08/21", "20210821", "21 Aug 2021", "3/4/2021"]
     legacy = [
-        (chance.choice(_INVOICES), chance.choice(PRODUCTS), day, *chance.choices(doubles, k=2), chance.choice(_UNITS), None)
+        (*map(chance.choice, (_INVOICES, PRODUCTS)), day, *chance.choices(doubles, k=2), chance.choice(_UNITS), None)
         for day in old_dates * 4
     ]
     chain = ["Gorra", *(f"modelo {number}" for number in range(30)), "weiß"]
@@ -145,8 +149,16 @@ def _tables():
             (number, chance.choice(PRODUCTS), chance.choice(classes), date(2022, chance.choice([1, 2, 3, 5]), 1))
             for number in range(40)
         ],
-        "shops": [(1, "Uno", "Norte", "a/b"), (2, "Dos", None, "a/b"), (3, "Tres", "Norte", None), (4, "Vacía", "Sur", " ")],
+        "shops": [
+            (1, "Uno", "Norte", "a/b"),
+            (2, "Dos", None, "a/b"),
+            (3, "Tres", "Norte", None),
+            (4, "Vacía", "Sur", " "),
+        ],
         "product_segments": segments,
-        "lineitem": [(number // 3, chance.choice([None, *range(32)]), chance.choice(doubles[:3] + doubles[4:]), None) for number in range(200)],
+        "lineitem": [
+            (number // 3, chance.choice([None, *range(32)]), chance.choice(doubles[:3] + doubles[4:]), None)
+            for number in range(200)
+        ],
         "part": [(number, chance.choice(PRODUCTS), chance.choice(doubles)) for number in range(30)],
     }

@@ -11,7 +11,9 @@ BASKETS = [sorted(_CHANCE.sample(_NAMES, size)) for size in [12, 12, 11, 10, 10,
 
 
 def shopping(spark, baskets):
-    lines = [line(name, invoice=f"T-{number}") for number, names in enumerate(baskets) for name in [*names, names[0].upper()]]
+    lines = [
+        line(name, invoice=f"T-{number}") for number, names in enumerate(baskets) for name in [*names, names[0].upper()]
+    ]
     return ledger(spark, [*lines, line(None), line(" ", invoice="no basket"), line("item a", invoice=None)])
 
 

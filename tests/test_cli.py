@@ -14,9 +14,11 @@ def shared_session(spark, monkeypatch):
 
 
 def test_one_csv_file_becomes_a_dashboard(spark, tmp_path):
-    (tmp_path / "sales.csv").write_text(f"{HEADER}\nT1,Pantalón,2023-01-02,60,20,5\n")
-    cli.main(["dashboard", f"{tmp_path}/sales.csv", f"{tmp_path}/out", "My shop", "--format", "csv"])
-    assert rows(Publication(spark, f"{tmp_path}/out", "My shop", "csv").read("profit_by_product")) == [("pantalon", 200, 1)]
+    (tmp_path / "sales.csv").write_text(f"{HEADER}\nT1,Pantalón,2 Jan 2023,60,20,5\n")
+    cli.main(["dashboard", f"{tmp_path}/sales.csv", f"{tmp_path}/out", "My shop", "--format", "csv", "--guess-dates"])
+    published = Publication(spark, f"{tmp_path}/out", "My shop", "csv")
+    assert rows(published.read("profit_by_product")) == [("pantalon", 200, 1)]
+    assert rows(published.read("sales_by_weekday")) == [("Monday", 1, 1)]
 
 
 def test_queries_are_listed_shown_and_never_written_over_anything(odd_dir, tmp_path, capsys):

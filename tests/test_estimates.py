@@ -38,7 +38,9 @@ def test_distinct_counts(spark, data_dir):
 
 
 def test_quantiles(spark, data_dir):
-    truth = dict(exact(data_dir, "SELECT product, list(line_total::DOUBLE) FROM lines WHERE line_total IS NOT NULL GROUP BY ALL"))
+    truth = dict(
+        exact(data_dir, "SELECT product, list(line_total::DOUBLE) FROM lines WHERE line_total IS NOT NULL GROUP BY ALL")
+    )
     estimated = rows(estimates.approx_sale_quantiles(spark, data_dir))
     assert {row[0]: row[1] for row in estimated} == {product: len(values) for product, values in truth.items()}
     for product, count, *quantiles in estimated:
@@ -85,4 +87,5 @@ def test_the_sample_holds_whole_purchases_and_estimates_monthly_sales(spark, dat
     expected = [(month, len(x), 10 * sum(x), math.sqrt(90 * math.sumprod(x, x))) for month, x in by_month.items()]
     assert_same_rows(rows(estimate_monthly_sales(sample)), expected)
     truth = {month: sum(value for other, value, _ in purchases if other == month) for month in by_month}
-    assert sum(abs(estimate - truth[month]) <= 3 * error for month, _, estimate, error in expected) >= 0.75 * len(expected)
+    covered = [abs(estimate - truth[month]) <= 3 * error for month, _, estimate, error in expected]
+    assert sum(covered) >= 0.75 * len(covered)

@@ -45,19 +45,21 @@ def test_the_forecast_beats_last_year(spark, data_dir):
     assert abs(predicted - actual).sum() < 0.8 * abs(last_year - actual).sum()
 
 
-def test_the_forecast_repeats_a_yearly_peak_and_never_sees_the_future(spark):
+def test_the_forecast_repeats_a_yearly_peak_ignores_one_offs_and_never_sees_the_future(spark):
     def week(number, lines):
         return [line(units=2, day=str(CUTOFF + timedelta(weeks=number)))] * lines
 
-    history = [each for number in range(-70, 0) for each in week(number, 300 if number == -50 else 40)]
+    def forecast(lines):
+        result = forecast_weekly_units(clean_sales(ledger(spark, lines)), CUTOFF)
+        return [row[2] for row in sorted(rows(result, "product", "week_start", "forecast_units"))]
+
+    history = [each for number in range(-120, 0) for each in week(number, 300 if number % 52 == 2 else 40)]
     history += [line("uncounted", units=None, day="2022-11-06"), line(None, day="2022-11-06"), line(day="2022-11-31")]
-    blind, informed = (
-        sorted(rows(forecast_weekly_units(ledger(spark, lines), CUTOFF), "product", "week_start", "forecast_units"))
-        for lines in (history, history + week(0, 999))
-    )
-    assert blind == informed
-    units = [row[2] for row in blind]
+    units = forecast(history)
+
     assert units[0] == pytest.approx(80, rel=0.3) and units[2] > 4 * units[0] and units[8:] == [0] * 8
+    assert forecast(history + week(0, 999)) == units
+    assert sum(forecast(history + week(-3, 5000) + week(-100, 5000))) < 1.5 * sum(units)
 
 
 def test_garment_classes_are_learned(spark, data_dir):
@@ -89,7 +91,9 @@ def test_only_the_latest_valid_label_counts_and_later_labels_teach_nothing(spark
 def test_estimated_costs_are_near_the_real_ones(spark, data_dir):
     estimates = models.estimate_missing_costs(spark, data_dir)
     is_near = F.abs(F.col("estimated_cost") - F.col("unit_cost")) <= 0.1 * F.col("unit_cost")
-    by_split = estimates.groupBy("split").agg(F.count("*"), F.count_if(F.col("estimated_cost") > 0), F.count_if(is_near))
+    by_split = estimates.groupBy("split").agg(
+        F.count("*"), F.count_if(F.col("estimated_cost") > 0), F.count_if(is_near)
+    )
     (_, missing, missing_positive, _), (_, tested, tested_positive, near) = sorted(rows(by_split))
     assert (missing_positive, tested_positive) == (missing, tested)
     assert near >= 0.9 * tested
@@ -97,10 +101,16 @@ def test_estimated_costs_are_near_the_real_ones(spark, data_dir):
 
 def test_costs_come_from_earlier_usable_lines_only(spark):
     before = {"received_at": datetime(2022, 11, 6, 23, 59, 59)}
-    wanted = [line("POLO", -10, 0, **before), line(cost=70), line("new", 50, None), line(None, 20, -1), line(price=0, cost=None)]
+    wanted = [line("POLO", -10, 0, **before), line(cost=70), line("new", 50, None), line(None, 20, -1)]
+    wanted += [line(price=0, cost=None)]
     training = [line(cost=cost, **before) for cost in (4, 4, 999)]
     estimates = sorted(rows(estimate_missing_costs(ledger(spark, wanted + training), CUTOFF)))
-    assert [row[:3] for row in estimates] == [(1, "missing", 0), (2, "test", 70), (3, "missing", None), (4, "missing", -1)]
+    assert [row[:3] for row in estimates] == [
+        (1, "missing", 0),
+        (2, "test", 70),
+        (3, "missing", None),
+        (4, "missing", -1),
+    ]
     assert [row[3] for row in estimates] == pytest.approx([4, 4, 20, 8], rel=0.001)
     assert rows(estimate_missing_costs(ledger(spark, wanted), CUTOFF), "estimated_cost") == [(None,)] * 4
 
@@ -137,7 +147,8 @@ def test_planted_entry_errors_are_found_and_ordinary_oddities_are_not(spark):
         model, day = chance.randrange(1, 30), datetime(2022, 1, 1) + timedelta(days=number // 10)
         price = round(model * 7 * chance.choice([1, 1, 1, 0.8, 0.5]), 2)
         received_at = day + timedelta(days=chance.choice([0] * 9 + [6]))
-        lines.append(line(f"Model {model}", price, model * 3, chance.randint(1, 3), f"{day:%F}", f"T-{number // 3}", received_at=received_at))
+        content = f"Model {model}", price, model * 3, chance.randint(1, 3), f"{day:%F}", f"T-{number // 3}"
+        lines.append(line(*content, received_at=received_at))
     lines += [line("Model 1", 7, 3, units, invoice="wholesale") for units in (48, 60, 36)]
     lines += [line("Model 1", -7, 0, -1, "2022-01-01"), line(None, None, None, None, None, None), line("rare", 9000, 1)]
 

@@ -22,7 +22,9 @@ def check(spark, name, data_dir):
 
 def check_selected(request, spark, data_dir):
     """Run the checks of the selected tests side by side, as one small query keeps only one core busy."""
-    selected = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    selected = [
+        test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames
+    ]
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, spark, name, data_dir) for name in selected}
 

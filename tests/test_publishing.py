@@ -14,7 +14,8 @@ from tillbook.storage.exports import FILE_FORMATS, export_table, read_export
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_exports_read_back_without_loss(spark, tmp_path, file_format):
     characters = [chr(code) for code in range(128)]
-    names = [None, "", "null", "\\n", '""', "a\r\nb", *characters, *(f"{each}a{each}{each}b{each}" for each in characters)]
+    names = [None, "", "null", "\\n", '""', "a\r\nb", *characters]
+    names += [f"{each}a{each}{each}b{each}" for each in characters]
     values = [None, float("inf"), float("-inf"), 0.1 + 0.2, 1e-7, 1e22]
     table = [(name, values[number % len(values)]) for number, name in enumerate(names)]
     schema, path = "product string, value double", f"{tmp_path}/table"
@@ -50,7 +51,9 @@ def test_from_a_folder_of_deliveries_to_a_dashboard(spark, tmp_path):
         "1_9_20220101T000000_a.csv": f"{HEADER}\nA,superseded,2022-01-03,1,1,1",
         "1_2_20220103T000000_a.csv": f"{HEADER}\nA,Zapato,2022-01-03,10,4,2\nA,x,y,many\nA,Falda,2022-01-03,10,4,-1\n",
         "1_3_20220104T000000_a.csv": "not,a,header",
-        "2_4_20220102T000000_a.csv": "unidades_vendidas,producto,num_factura,fecha_factura,precio_venta,precio_coste\n\n\n5,Polo",
+        "2_4_20220102T000000_a.csv": (
+            "unidades_vendidas,producto,num_factura,fecha_factura,precio_venta,precio_coste\n\n\n5,Polo"
+        ),
     }
     (tmp_path / "inbox").mkdir()
     for name, text in files.items():
@@ -59,8 +62,15 @@ def test_from_a_folder_of_deliveries_to_a_dashboard(spark, tmp_path):
     published = publishing.publish_csv_dashboard(spark, f"{tmp_path}/inbox", f"{tmp_path}/out", "Sales", "json")
 
     assert rows(published.read("units_ranking").orderBy("rank")) == [("polo", 5, 1), ("zapato", 2, 2), ("falda", 1, 3)]
-    assert rows(published.read("product_catalog").orderBy("first_line_id")) == [("polo", 4), ("zapato", 6), ("falda", 8)]
-    assert set(rows(published.read("quarantine"), "delivery_id", "line_no", "reason")) == {(2, 3, "bad_number"), (3, 0, "bad_header")}
+    assert rows(published.read("product_catalog").orderBy("first_line_id")) == [
+        ("polo", 4),
+        ("zapato", 6),
+        ("falda", 8),
+    ]
+    assert set(rows(published.read("quarantine"), "delivery_id", "line_no", "reason")) == {
+        (2, 3, "bad_number"),
+        (3, 0, "bad_header"),
+    }
 
 
 def test_widget_records_hold_the_reports_in_order(spark, as_if_large, odd_dir):
@@ -99,7 +109,8 @@ def test_each_shop_gets_the_feed_of_its_own_lines(spark, odd_dir):
     with duck(odd_dir) as connection:
         for shop in connection.sql("SELECT shop_id, dashboard_name FROM shops").fetchall():
             own_lines = sql_fragments.cleaned(f"(FROM invoice_lines WHERE shop_id = {shop[0]})")
-            expected += [shop + row for row in connection.sql(f"WITH lines AS {own_lines} FROM ({dashboards.FEED_SELECT})").fetchall()]
+            own_feed = connection.sql(f"WITH lines AS {own_lines} FROM ({dashboards.FEED_SELECT})")
+            expected += [shop + row for row in own_feed.fetchall()]
     assert_same_rows(rows(dashboards.shop_dashboards(spark, odd_dir)), expected)
 
 

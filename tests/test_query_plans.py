@@ -29,24 +29,30 @@ def test_a_report_scans_only_its_columns_once(spark, odd_dir, name, columns):
     assert columns_read(QUERIES[name](spark, odd_dir)) == [columns]
 
 
-def test_the_whole_dashboard_needs_one_scan(spark, odd_dir):
-    assert len(columns_read(dashboard_summary(read_ledger(spark, odd_dir)))) == 1
+def test_the_whole_dashboard_needs_two_narrow_scans(spark, odd_dir):
+    products, days = columns_read(dashboard_summary(read_ledger(spark, odd_dir)))
+    assert "invoice_date" not in products and days == ["invoice_date", "unit_price", "units"]
 
 
 def test_cleaning_is_one_stage_of_generated_code(spark, odd_dir):
-    operators = [text for text in plan_of(tb.clean_sales(read_ledger(spark, odd_dir))).split("+- ") if "FileScan" not in text]
+    operators = [
+        text for text in plan_of(tb.clean_sales(read_ledger(spark, odd_dir))).split("+- ") if "FileScan" not in text
+    ]
     assert all(operator.startswith("*(1)") for operator in operators)
 
 
 def test_names_are_folded_after_aggregation_even_under_a_filter(spark, odd_dir):
-    report = tb.product_price_stats(tb.spelling_totals(read_ledger(spark, odd_dir))).where("product = 'falda'")
-    _, per_line_steps = plan_of(report).rsplit("Exchange", 1)
-    assert "FileScan" in per_line_steps and "translate" not in per_line_steps
-    _, per_line_steps = plan_of(tb.product_price_stats(tb.clean_sales(read_ledger(spark, odd_dir)))).rsplit("Exchange", 1)
-    assert "translate" in per_line_steps
+    def per_line_steps(clean):
+        report = tb.product_price_stats(clean(read_ledger(spark, odd_dir))).where("product = 'falda'")
+        return plan_of(report).rsplit("Exchange", 1)[1]
 
+    assert "translate" in per_line_steps(tb.clean_sales)
+    assert "translate" not in per_line_steps(tb.spelling_totals)
 
-@pytest.mark.parametrize("name", ["filter_products", "weekly_best_and_worst", "approx_best_sellers", "price_elasticity"])
+
+@pytest.mark.parametrize(
+    "name", ["filter_products", "weekly_best_and_worst", "approx_best_sellers", "price_elasticity"]
+)
 def test_filters_do_not_repeat_the_fold(spark, odd_dir, name):
     assert plan_of(QUERIES[name](spark, odd_dir)).count("lower(") == 1
 

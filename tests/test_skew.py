@@ -58,7 +58,9 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
 def test_a_large_lookup_spreads_hot_keys_over_tasks(spark, skewed, as_if_large):
     with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
         joined = lookup_join(skewed, frame(spark, "key string, note int", [("hot", 1)]), ["key"], "left")
-        tasks = dict(rows(joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))))
+        tasks = dict(
+            rows(joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task")))
+        )
     assert tasks["hot"] > 3 and tasks[None] > 3 and tasks["key 1"] == 1
 
 

@@ -117,7 +117,9 @@ def test_resends(spark, tmp_path):
 def test_a_resend_keeps_the_day_running(spark, tmp_path):
     job, start = ResendFilter(spark, str(tmp_path)), datetime(2021, 11, 5, 12)
     for batch, seconds in enumerate([[0, 86400], [2 * 86400, 3 * 86400 + 1]]):
-        job.process(ledger(spark, [line(line_id=each, received_at=start + timedelta(seconds=each)) for each in seconds]), batch)
+        job.process(
+            ledger(spark, [line(line_id=each, received_at=start + timedelta(seconds=each)) for each in seconds]), batch
+        )
     assert sorted(rows(job.kept_lines(), "line_id")) == [(0,), (3 * 86400 + 1,)]
 
 
@@ -138,7 +140,9 @@ def test_refund_alerts(spark, tmp_path):
     job.finish()
 
     assert 0 < len(unmatched) < len(with_sign(-1))
-    assert_same_rows(rows(job.alerts()), [(each["line_id"], *key(each)[:2], each["received_at"], value(each)) for each in unmatched])
+    assert_same_rows(
+        rows(job.alerts()), [(each["line_id"], *key(each)[:2], each["received_at"], value(each)) for each in unmatched]
+    )
     oldest_remembered = min(rows(job.store.read(RECENT_SALES), "received_at"))[0]
     assert IN_ORDER[-1]["received_at"] - oldest_remembered <= timedelta(days=37)
 
@@ -191,7 +195,9 @@ def test_corrected_product_totals(spark, odd_dir, tmp_path):
 
     CorrectedProductTotals(spark, f"{tmp_path}/job").start_from(read_ledger(spark, odd_dir))
     job = feed(spark, tmp_path, CorrectedProductTotals, corrections, "line_corrections", batches=2)
-    assert_same_rows(rows(job.totals()), [(name, *map(sum, zip(*figures, strict=True))) for name, figures in products.items()])
+    assert_same_rows(
+        rows(job.totals()), [(name, *map(sum, zip(*figures, strict=True))) for name, figures in products.items()]
+    )
 
 
 def test_a_product_that_loses_its_last_line_disappears(spark, tmp_path):

@@ -32,7 +32,9 @@ def test_known_spellings(spark):
 
 
 def test_every_assigned_character(spark):
-    characters = [chr(code) for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code)) not in ("Cs", "Cn", "Co")]
+    characters = [
+        chr(code) for code in range(sys.maxunicode + 1) if unicodedata.category(chr(code)) not in ("Cs", "Cn", "Co")
+    ]
     texts = ["|".join(characters[start : start + 50]) for start in range(0, len(characters), 50)]
     assert evaluate(spark, "string", texts, fold_name) == [fold(text) for text in texts]
 

@@ -31,7 +31,7 @@ from tillbook.operators.segments import CLOTHING, Segment, filter_products, segm
 from tillbook.operators.totals import spelling_totals
 from tillbook.session import build_session
 from tillbook.sources.binding import bind_sales
-from tillbook.sources.csv_folder import read_sales_csv
+from tillbook.sources.csv_folder import read_csv_ledger, read_sales_csv
 
 __all__ = [
     "CLOTHING",
@@ -57,6 +57,7 @@ __all__ = [
     "profit_by_product",
     "publish_csv_dashboard",
     "publish_reports",
+    "read_csv_ledger",
     "read_sales_csv",
     "sales_by_weekday",
     "segment_comparison",

@@ -47,6 +47,7 @@ _ARGUMENTS = {
     "job": {"choices": _STREAMS},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name shown by the command 'queries'"},
     "--format": {"choices": FILE_FORMATS, "default": "parquet"},
+    "--guess-dates": {"action": "store_true", "help": "read dates in any common form, not only ISO"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable date"},
     "--shop": {"type": int, "action": "append", "help": "publish only this shop; may be repeated"},
     "--until": {"type": datetime.fromisoformat, "required": True, "help": "time up to which the ledger is complete"},
@@ -66,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Read a CSV ledger or a folder of them, and publish its reports and feed."""
-    publishing.publish_csv_dashboard(spark, args.inbox, args.destination, args.name, args.format)
+    publishing.publish_csv_dashboard(spark, args.inbox, args.destination, args.name, args.format, args.guess_dates)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -150,7 +151,7 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("dashboard", _dashboard, "inbox", "destination", "name", "--format")
+    add("dashboard", _dashboard, "inbox", "destination", "name", "--format", "--guess-dates")
     add("publish", _publish, "data_dir", "destination", "name", "--format")
     add("widgets", _widgets, "data_dir", "destination", "name")
     add("shop-dashboards", _shop_dashboards, "data_dir", "destination", "--shop")

@@ -67,7 +67,8 @@ class DeliveredLedger:
         arrived = delivery_outcomes(records).withColumn("chunk", chunk)
         current = materialize(current_deliveries(log.unionByName(arrived)).select("delivery_id"))
         superseded = LINES.partitions_of(current_deliveries(log).join(current, "delivery_id", "left_anti"))
-        candidates = self.store.read(LINES, superseded).unionByName(clean_sales(accepted_lines(records)).withColumn("chunk", chunk))
+        new_lines = clean_sales(accepted_lines(records)).withColumn("chunk", chunk)
+        candidates = self.store.read(LINES, superseded).unionByName(new_lines)
         lines = lookup_join(candidates, current, ["delivery_id"], "left_semi")
 
         with self.store.transaction() as change:

@@ -29,7 +29,8 @@ def store_clean_ledger(ledger: DataFrame, root: str, strict: bool = False) -> Da
     if strict and (example := unreadable.select(text).first()):
         raise ValueError(f"Unreadable invoice date: {example.invoice_date!r}")
 
-    writes = [partial(_replace, clean_sales(ledger), root, "clean_ledger"), partial(_replace, unreadable, root, "unreadable_dates")]
+    tables = {"clean_ledger": clean_sales(ledger), "unreadable_dates": unreadable}
+    writes = [partial(_replace, rows, root, table) for table, rows in tables.items()]
     return run_concurrently(ledger.sparkSession, writes)[0]
 
 

@@ -41,9 +41,8 @@ def estimate_missing_costs(ledger: DataFrame, learn_before: date) -> DataFrame:
     usual_share = level_quantiles(shares, [], share=0.5).select(from_level(F.col("share"))).scalar()
 
     wanted = normalize_product(lines.where(~is_training).select("line_id", "product", "unit_price", "unit_cost"))
+    split = F.when(is_usable, "test").otherwise("missing")
+    estimate = F.coalesce(F.round(from_level(F.col("usual_cost")), 2), F.col("unit_price") * usual_share)
     return lookup_join(wanted, materialize(usual_costs), ["product"], "left").select(
-        "line_id",
-        F.when(is_usable, "test").otherwise("missing").alias("split"),
-        "unit_cost",
-        F.coalesce(F.round(from_level(F.col("usual_cost")), 2), F.col("unit_price") * usual_share).alias("estimated_cost"),
+        "line_id", split.alias("split"), "unit_cost", estimate.alias("estimated_cost")
     )

@@ -65,7 +65,9 @@ def detect_entry_errors(ledger: DataFrame, min_factor: float = 3.0, min_lines: i
         )
 
     findings = normalize_product(suspects).withColumn("worst", F.greatest(*map(finding, _FIELDS)))
-    reported = findings.select("line_id", "invoice_id", "product", "worst.field", "worst.entered", "worst.expected", "worst.factor")
+    reported = findings.select(
+        "line_id", "invoice_id", "product", "worst.field", "worst.entered", "worst.expected", "worst.factor"
+    )
     return with_rank(reported.where(F.col("factor") >= min_factor), F.desc("factor"), "line_id")
 
 
@@ -109,8 +111,9 @@ def _excuse_bulk_orders(suspects: DataFrame, lines: DataFrame) -> DataFrame:
     """Count a quantity as excessive only as far as it also exceeds the others on its invoice."""
     invoices = suspects.where(F.col("excess_units") > 0).select("invoice_id").distinct()
     quantities = lookup_join(lines.select("line_id", "invoice_id", "units"), invoices, ["invoice_id"])
-    per_invoice = quantities.groupBy("invoice_id").agg(F.sum(_level("units")).alias("levels"), F.count(_level("units")).alias("lines"))
-    other_units = ratio(F.col("levels") - _level("units"), F.col("lines") - 1)
+    level = _level("units")
+    per_invoice = quantities.groupBy("invoice_id").agg(F.sum(level).alias("levels"), F.count(level).alias("lines"))
+    other_units = ratio(F.col("levels") - level, F.col("lines") - 1)
     return lookup_join(suspects, materialize(per_invoice), ["invoice_id"], "left").withColumns(
-        {"other_units": other_units, "excess_units": F.least("excess_units", F.abs(_level("units") - other_units))}
+        {"other_units": other_units, "excess_units": F.least("excess_units", F.abs(level - other_units))}
     )

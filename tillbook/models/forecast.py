@@ -1,26 +1,32 @@
 """Weekly unit forecasts for every product on sale."""
 
 import math
+import operator
+from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import ratio, total
-from tillbook.operators.cleaning import clean_figures, computed_once
-from tillbook.operators.totals import aggregate_by_product
+from tillbook.operators.cleaning import where_known
+from tillbook.operators.trends import product_weeks
 from tillbook.storage.scratch import materialize
 
-_RECENT_WEEKS = 8
+_LEVEL_WEEKS = 8
 _WEEKS_IN_YEAR = 52
-_SEASONS_BACK = (_WEEKS_IN_YEAR, 2 * _WEEKS_IN_YEAR)
+_YEARS_BACK = 2
 
 # Added to both sides of a seasonal ratio, which pulls the ratios of thin histories toward 1.
 _PRIOR_LINES = 30
 
+# A week is a one-off if it has more than this many times the lines of a typical week around it.
+_SPIKE_FACTOR = 3
 
-def forecast_weekly_units(ledger: DataFrame, first_week: date, weeks: int = 8) -> DataFrame:
-    """Forecast ``weeks`` weeks from the Monday ``first_week``, from raw lines dated before it only.
+
+def forecast_weekly_units(sales: DataFrame, first_week: date, weeks: int = 8) -> DataFrame:
+    """Forecast ``weeks`` weeks from the Monday ``first_week``, from the sales dated before it only.
 
     Every product sold in the last eight weeks is forecast. Its expected lines are its recent weekly
     rate, times what the whole ledger did in the same weeks of the last two years, times how the
@@ -31,56 +37,86 @@ def forecast_weekly_units(ledger: DataFrame, first_week: date, weeks: int = 8) -
     """
     if first_week.weekday() != 0 or not 0 < weeks <= _WEEKS_IN_YEAR:
         raise ValueError(f"A forecast starts on a Monday and covers 1 to {_WEEKS_IN_YEAR} weeks")
-    ahead = range(weeks)
-    histories = materialize(_histories(ledger, first_week, ahead))
-    whole = histories.agg(*(total(name).alias(name) for name in histories.columns if name != "product")).first()
-
-    # A year counts only if the ledger covers the weeks that lead up to the season.
-    years = [back for back in _SEASONS_BACK if whole[f"earlier_{back}"] > 0]
-    lead_in = sum(whole[f"lead_in_{back}"] for back in years) / _RECENT_WEEKS
-    season = [(sum(whole[f"season_{back}_{week}"] for back in years) + _PRIOR_LINES) / (lead_in + _PRIOR_LINES) for week in ahead]
-
-    own_lead_in = sum((F.col(f"lead_in_{back}") for back in years), F.lit(0))
-    own_season = sum((F.col(f"season_{back}_{week}") for back in years for week in ahead), F.lit(0))
-    own_factor = (own_season * _RECENT_WEEKS / sum(season) + _PRIOR_LINES) / (own_lead_in + _PRIOR_LINES)
-
-    def week_row(week: int) -> Column:
-        return F.struct(
+    products = _with_past_seasons(materialize(_histories(sales, first_week, weeks)), weeks)
+
+    lead_in, *season = products.agg(total("lead_in"), *(total(F.col("season")[week]) for week in range(weeks))).first()
+    factors = [(lines + _PRIOR_LINES) / (lead_in / _LEVEL_WEEKS + _PRIOR_LINES) for lines in season]
+    own_season = _sum(F.col("season")) * _LEVEL_WEEKS / sum(factors)
+    own_factor = (own_season + _PRIOR_LINES) / (F.col("lead_in") + _PRIOR_LINES)
+
+    week = F.col("week")
+    expected_lines = F.col("rate") * F.lit(factors)[week]
+    return (
+        products.where("on_sale")
+        .withColumn("rate", _sum(_usual_lines(-_LEVEL_WEEKS, _LEVEL_WEEKS)) / _LEVEL_WEEKS * own_factor)
+        .withColumn("week", F.explode(F.lit(list(range(weeks)))))
+        .select(
+            "product",
             F.date_add(F.lit(first_week), 7 * week).alias("week_start"),
-            F.col(f"actual_{week}").alias("actual_units"),
-            F.col(f"last_year_{week}").alias("last_year_units"),
-            F.lit(season[week]).alias("season"),
+            _in_week("units", week).alias("actual_units"),
+            _in_week("units", week - _WEEKS_IN_YEAR).alias("last_year_units"),
+            (_median_lines(expected_lines) * F.col("units_per_line")).alias("forecast_units"),
         )
+    )
+
 
-    rows = histories.where(F.col("recent_lines") > 0).select(
-        "product",
-        (F.col("recent_lines") / _RECENT_WEEKS * own_factor).alias("rate"),
-        ratio("past_units", "past_lines").alias("units_per_line"),
-        F.inline(F.array(*map(week_row, ahead))),
+def _histories(sales: DataFrame, first_week: date, weeks: int) -> DataFrame:
+    """One row per product. Its ``history`` maps the weeks that matter, counted from ``first_week``, to sales."""
+    week = (F.datediff("week_start", F.lit(first_week)) / 7).cast("int")
+    matters = week.between(-_YEARS_BACK * _WEEKS_IN_YEAR - _LEVEL_WEEKS, weeks - 1)
+    entries = F.collect_list(F.when(matters, F.struct(week, F.struct("line_count", "units"))))
+    past_units, past_lines = (total(F.when(week < 0, F.col(measure))) for measure in ("units", "line_count"))
+    return (
+        product_weeks(where_known(sales, "product"))
+        .groupBy("product")
+        .agg(
+            F.map_from_entries(entries).alias("history"),
+            F.min(week).alias("earliest"),
+            F.bool_or(week.between(-_LEVEL_WEEKS, -1)).alias("on_sale"),
+            ratio(past_units, past_lines).alias("units_per_line"),
+        )
     )
-    forecast = _median_lines(F.col("rate") * F.col("season")) * F.col("units_per_line")
-    return rows.select("product", "week_start", "actual_units", "last_year_units", forecast.alias("forecast_units"))
-
-
-def _histories(ledger: DataFrame, first_week: date, ahead: range) -> DataFrame:
-    """One row per product with its lines or units in each span of weeks that the forecast needs."""
-    week_no = F.floor(F.datediff(F.col("invoice_date").cast("date"), F.lit(first_week)) / 7)
-    lines = computed_once(clean_figures(ledger).where(F.col("product").isNotNull()).withColumn("week", week_no), "week")
-    week, one, units = F.col("week"), F.lit(1), F.col("units")
-
-    spans = {
-        "past_lines": (week < 0, one),
-        "past_units": (week < 0, units),
-        "recent_lines": (week.between(-_RECENT_WEEKS, -1), one),
-    }
-    for step in ahead:
-        spans[f"actual_{step}"] = (week == step, units)
-        spans[f"last_year_{step}"] = (week == step - _WEEKS_IN_YEAR, units)
-    for back in _SEASONS_BACK:
-        spans[f"earlier_{back}"] = (week <= -back - _RECENT_WEEKS, one)
-        spans[f"lead_in_{back}"] = (week.between(-back - _RECENT_WEEKS, -back - 1), one)
-        spans |= {f"season_{back}_{step}": (week == step - back, one) for step in ahead}
-    return aggregate_by_product(lines, **{name: (total, F.when(*span)) for name, span in spans.items()})
+
+
+def _with_past_seasons(histories: DataFrame, weeks: int) -> DataFrame:
+    """Add the lines of the forecast's weeks in earlier years (``season``), and of the weeks before (``lead_in``).
+
+    A year counts only if the ledger covers its lead-in. A spike counts only if every year had it.
+    """
+    earliest = histories.agg(F.min("earliest")).first()[0] or 0
+    starts = [-year * _WEEKS_IN_YEAR for year in range(1, _YEARS_BACK + 1)]
+    starts = [start for start in starts if earliest <= start - _LEVEL_WEEKS]
+
+    season, lead_in = F.array_repeat(F.lit(0), weeks), F.lit(0)
+    years = [_weekly_lines(start, weeks) for start in starts]
+    for start in starts:
+        in_every_year = reduce(partial(_each_week, F.least), years)
+        season = _each_week(operator.add, season, _each_week(F.greatest, _usual_lines(start, weeks), in_every_year))
+        lead_in += _sum(_usual_lines(start - _LEVEL_WEEKS, _LEVEL_WEEKS))
+    return histories.withColumns({"season": season, "lead_in": lead_in})
+
+
+def _in_week(measure: str, week: Column) -> Column:
+    return F.coalesce(F.try_element_at("history", week)[measure], F.lit(0))
+
+
+def _weekly_lines(start: int, weeks: int) -> Column:
+    return F.transform(F.sequence(F.lit(start), F.lit(start + weeks - 1)), lambda week: _in_week("line_count", week))
+
+
+def _usual_lines(start: int, weeks: int) -> Column:
+    """`_weekly_lines` with one-off spikes cut down."""
+    lines = _weekly_lines(start, weeks)
+    limit = _SPIKE_FACTOR * (F.sort_array(lines)[weeks // 2] + 1)
+    return _each_week(F.least, lines, F.array_repeat(limit, weeks))
+
+
+def _each_week(combine: Callable[[Column, Column], Column], first: Column, second: Column) -> Column:
+    return F.zip_with(first, second, lambda left, right: combine(left, right))
+
+
+def _sum(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
 
 
 def _median_lines(expected: Column) -> Column:

@@ -39,7 +39,8 @@ def classify_product_segment(sales: DataFrame, labels: DataFrame, learn_before:
             NaiveBayes(labelCol="class_no", smoothing=_SMOOTHING),
         ]
         scored = Pipeline(stages=stages).fit(examples).transform(_with_terms(products))
-        predictions = scored.select("product", F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted"))
+        predicted = F.get(F.lit(classes), F.col("prediction").cast("int"))
+        predictions = scored.select("product", predicted.alias("predicted"))
 
     return predictions.join(labelled, "product", "left").select(
         "product", "label", F.coalesce("split", F.lit("unlabelled")).alias("split"), "predicted"

@@ -31,5 +31,10 @@ def level_quantiles(histogram: DataFrame, keys: Sequence[str], **quantiles: floa
         .agg(F.sum("weight").alias("weight"))
         .withColumns({"so_far": F.sum("weight").over(group.orderBy("level")), "whole": F.sum("weight").over(group)})
     )
-    reached = {name: F.when(F.col("so_far") >= share * F.col("whole"), F.col("level")) for name, share in quantiles.items()}
-    return running.groupBy(*keys).agg(F.sum("weight").alias("weight"), *(F.min(level).alias(name) for name, level in reached.items()))
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("so_far") >= share * F.col("whole"), F.col("level")))
+
+    return running.groupBy(*keys).agg(
+        F.sum("weight").alias("weight"), *(quantile(share).alias(name) for name, share in quantiles.items())
+    )

@@ -22,29 +22,33 @@ def cluster_product_seasons(ledger: DataFrame, clusters: int = 4, min_units: int
     Clusters are numbered in the order of their busiest month. ``distance`` is Euclidean, from the
     product's shares to the mean shares of its cluster.
     """
-    profiles = materialize(_profiles(ledger, min_units))
-    count = profiles.count()
-    if count == 0:
-        assigned = profiles.withColumn("group", F.lit(0))
-    else:
-        # The seeding draws from each partition in turn, so the layout must follow from the data alone.
-        laid_out = profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "product").sortWithinPartitions("product")
-        points = laid_out.withColumn("features", array_to_vector(F.array(*_MONTHS)))
-        # The row solver, unlike the block solver, copes with fewer distinct profiles than clusters.
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="group")
-        assigned = k_means.fit(points).transform(points)
+    assigned = _with_k_means_group(materialize(_profiles(ledger, min_units)), clusters, seed)
 
     means = assigned.groupBy("group").agg(F.array(*map(F.avg, _MONTHS)).alias("shares")).collect()
     means.sort(key=lambda mean: (mean.shares.index(max(mean.shares)), mean.group))
-    place = F.array_position(F.lit([mean.group for mean in means]).cast("array<int>"), F.col("group")).cast("int")
-    own_mean = F.get(F.lit([mean.shares for mean in means]).cast("array<array<double>>"), place - 1)
-
-    squares = ((F.col(month) - F.col("mean")[index]) ** 2 for index, month in enumerate(_MONTHS))
-    return assigned.withColumn("mean", own_mean).select(
-        "product", "units", "peak_month", (place - 1).cast("long").alias("cluster"), F.sqrt(sum(squares)).alias("distance")
+    groups = F.lit([mean.group for mean in means]).cast("array<int>")
+    centres = F.lit([mean.shares for mean in means]).cast("array<array<double>>")
+
+    squares = ((F.col(month) - F.col("centre")[index]) ** 2 for index, month in enumerate(_MONTHS))
+    return (
+        assigned.withColumn("cluster", F.array_position(groups, F.col("group")) - 1)
+        .withColumn("centre", F.get(centres, F.col("cluster").cast("int")))
+        .select("product", "units", "peak_month", "cluster", F.sqrt(sum(squares)).alias("distance"))
     )
 
 
+def _with_k_means_group(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    tasks = math.ceil(profiles.count() / _PROFILES_PER_TASK)
+    if tasks == 0:
+        return profiles.withColumn("group", F.lit(0))
+    # The seeding draws from each partition in turn, so the layout must follow from the data alone.
+    laid_out = profiles.repartition(tasks, "product").sortWithinPartitions("product")
+    points = laid_out.withColumn("features", array_to_vector(F.array(*_MONTHS)))
+    # The row solver, unlike the block solver, copes with fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="group")
+    return k_means.fit(points).transform(points)
+
+
 def _profiles(ledger: DataFrame, min_units: int) -> DataFrame:
     lines = dated(clean_figures(ledger.where(F.col("product").isNotNull()))).withColumn("month", F.month("sale_day"))
     by_month = {name: (total, F.when(F.col("month") == month, F.col("units"))) for month, name in enumerate(_MONTHS, 1)}

@@ -10,6 +10,7 @@ from tillbook.operators.totals import dated
 
 # 2^14 registers: a sketch of at most 16 KB, with a standard error of 0.8%.
 _HLL_BITS = 14
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 2000
 _SKETCHES_IN_LAST_MERGE = 256
 _SAMPLING_STEPS = 1_000_000
@@ -47,13 +48,13 @@ def approx_invoice_counts(sketches: DataFrame) -> DataFrame:
 
 def approx_sale_quantiles(lines: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of each product's line values, each within 0.05% in rank."""
-    values = lines.dropna(subset=["unit_price", "units"]).select("product", F.col("line_total").cast("double").alias("value"))
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = values.groupBy("product").agg(
+    valued = lines.dropna(subset=["unit_price", "units"]).withColumn("value", F.col("line_total").cast("double"))
+    products = valued.groupBy("product").agg(
         F.count("*").alias("value_count"),
-        F.percentile_approx("value", list(quantiles.values()), _QUANTILE_ACCURACY).alias("estimates"),
+        F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates"),
     )
-    return estimates.select("product", "value_count", *(F.col("estimates")[place].alias(name) for place, name in enumerate(quantiles)))
+    estimates = (F.col("estimates")[place].alias(name) for place, name in enumerate(_QUANTILES))
+    return products.select("product", "value_count", *estimates)
 
 
 def approx_best_sellers(lines: DataFrame, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
@@ -73,8 +74,10 @@ def approx_best_sellers(lines: DataFrame, min_share: float = 0.005, tolerance: f
         .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("lines").alias("total_lines"))
     )
-    leaders = sketches.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {min(reported, tracked)})")), "total_lines")
-    return leaders.toDF("product", "approx_lines", "total_lines").where(F.col("approx_lines") >= threshold * F.col("total_lines"))
+    leaders = sketches.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {min(reported, tracked)})) AS (product, approx_lines)", "total_lines"
+    )
+    return leaders.where(F.col("approx_lines") >= threshold * F.col("total_lines"))
 
 
 def sample_purchases(ledger: DataFrame, rate: float = 0.1, seed: int = 0) -> DataFrame:

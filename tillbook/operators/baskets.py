@@ -55,7 +55,8 @@ class _Baskets:
         pairs = self._count_pairs(proposing.select("invoice_id", "id"))
         pairs = pairs.where(F.col("proposed") >= min_baskets - len(largest))
         for side in ("x", "y"):
-            pairs = lookup_join(pairs, products.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side)), [f"{side}_id"])
+            details = products.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
+            pairs = lookup_join(pairs, details, [f"{side}_id"])
 
         first, second = F.least("x", "y"), F.greatest("x", "y")
         return pairs.select(
@@ -79,7 +80,8 @@ class _Baskets:
             .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         )
         tile, other = F.col("tile"), F.col("other")
-        meetings = placed.groupBy("invoice_id", F.least(tile, other).alias("low"), F.greatest(tile, other).alias("high")).agg(
+        two_tiles = F.least(tile, other).alias("low"), F.greatest(tile, other).alias("high")
+        meetings = placed.groupBy("invoice_id", *two_tiles).agg(
             F.collect_list(F.when(tile <= other, F.col("id"))).alias("low_ids"),
             F.collect_list(F.when(tile >= other, F.col("id"))).alias("high_ids"),
         )
@@ -110,7 +112,8 @@ def frequent_product_sets(
     """
     baskets = _Baskets(ledger, tile_size)
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.count))
-    pairs = materialize(baskets.frequent_pairs(needed).select(F.array("product_a", "product_b").alias("products"), "baskets"))
+    as_set = F.array("product_a", "product_b").alias("products")
+    pairs = materialize(baskets.frequent_pairs(needed).select(as_set, "baskets"))
 
     paired_products = pairs.select(F.explode("products").alias("product")).distinct()
     distinct_baskets = (
@@ -147,4 +150,5 @@ def _grow(occurrences: DataFrame) -> DataFrame:
 def _with_rest(grown: DataFrame) -> DataFrame:
     """Keep of each basket only what follows the product just added, and only sets that can still grow."""
     remaining = F.size("rest") - F.col("place") - 1
-    return grown.where(remaining > 0).select("products", F.slice("rest", F.col("place") + 2, remaining).alias("rest"), "copies")
+    rest = F.slice("rest", F.col("place") + 2, remaining)
+    return grown.where(remaining > 0).select("products", rest.alias("rest"), "copies")

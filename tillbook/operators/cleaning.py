@@ -1,6 +1,7 @@
 """Row-by-row cleaning of a ledger. No step shuffles, and every step works on streams too."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,12 @@ NEGATIVE_POLICIES = ("abs", "drop")
 
 def normalize_product(ledger: DataFrame) -> DataFrame:
     """Fold ``product``, so that case, accents and outer white space no longer tell names apart."""
-    return ledger.withColumn("product", fold_name(F.col("product")))
+    return ledger.withColumn("product", _folded_product())
+
+
+@cache
+def _folded_product() -> Column:
+    return fold_name(F.col("product"))
 
 
 def parse_invoice_date(ledger: DataFrame, formats: Sequence[str] | None = None, strict: bool = False) -> DataFrame:

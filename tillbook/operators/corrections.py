@@ -41,7 +41,8 @@ def restate_weekly_sales(ledger: DataFrame, corrections: DataFrame, cutoff: date
         flags = F.lit(published).alias("published"), F.lit(not published).alias("current")
         return winning_corrections(candidates).select("line_id", "change_kind", *content, *flags)
 
-    changes = materialize(winners(corrections.where(F.col("changed_at") < moment), True).union(winners(corrections, False)))
+    known_at_cutoff = corrections.where(F.col("changed_at") < moment)
+    changes = materialize(winners(known_at_cutoff, published=True).union(winners(corrections, published=False)))
     corrected = changes.groupBy("line_id").agg(F.bool_or("published").alias("before_cutoff"))
     originals = ledger.join(broadcast_if_small(corrected), "line_id", "left").select(
         *content,

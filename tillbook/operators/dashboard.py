@@ -1,4 +1,4 @@
-"""The nine widgets of the sales dashboard, all computed from a single pass over the ledger."""
+"""The nine widgets of the sales dashboard, all computed from one small summary of the ledger."""
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -15,7 +15,7 @@ from tillbook.operators.cleaning import clean_figures
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordered import by_name, with_rank
 from tillbook.operators.segments import CLOTHING, Segment, segment_comparison
-from tillbook.operators.totals import MEASURES_SCHEMA, as_totals, fold_spellings, is_totals, merged_measures, totals_by
+from tillbook.operators.totals import MEASURES_SCHEMA, as_totals, fold_spellings, is_totals, totals_by
 from tillbook.storage.scratch import materialize
 
 SUMMARY_KEYS = ("grain", "product", "sale_day")
@@ -86,7 +86,8 @@ def chart_series(report: DataFrame, label: str, series: Sequence[str], by: Seque
 
     The columns ``by`` are carried along unchanged.
     """
-    wide = report.select(*by, F.col(label).cast("string").alias("_label"), *(F.col(name).cast("double") for name in series))
+    values = (F.col(name).cast("double") for name in series)
+    wide = report.select(*by, F.col(label).cast("string").alias("_label"), *values)
     return wide.unpivot([*by, "_label"], list(series), "_series", "_value").toDF(*by, "label", "series", "value")
 
 
@@ -94,15 +95,14 @@ def dashboard_summary(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All that the dashboard needs: totals per product and totals per day.
 
     ``ledger`` may be raw lines, cleaned lines, or totals per product and day such as the daily summary.
-    The two grains come from one scan, and together are far smaller than totals per product and day.
+    Each grain scans only its own columns and sums only the measures that its widgets use; the
+    others are null. That is much cheaper than one scan that sums everything for both.
     """
-    grain = F.when(F.grouping("product") == 0, "product").otherwise("day")
-    by_spelling = (
-        (ledger if is_totals(ledger) else as_totals(clean_figures(ledger)))
-        .groupingSets([[*by, "product"], [*by, "sale_day"]], *by, "product", "sale_day")
-        .agg(grain.alias("grain"), *merged_measures())
-    )
-    return totals_by(fold_spellings(by_spelling), *by, *SUMMARY_KEYS)
+    sales = ledger if is_totals(ledger) else as_totals(clean_figures(ledger))
+    products = totals_by(fold_spellings(totals_by(sales, *by, "product")), *by, "product")
+    days = totals_by(sales, *by, "sale_day").selectExpr(*by, "'day' AS grain", "sale_day", "line_count", "sales")
+    products = products.withColumns({"grain": F.lit("product"), "cost_of_sales": F.lit(None).cast("decimal(38,2)")})
+    return products.unionByName(days, allowMissingColumns=True)
 
 
 class Dashboard:
@@ -114,7 +114,7 @@ class Dashboard:
 
     @classmethod
     def of(cls, ledger: DataFrame, segments: Sequence[Segment] = CLOTHING) -> Self:
-        """Read a raw or cleaned ledger, once and now."""
+        """Summarise a ledger now, so that no report reads it again."""
         return cls(materialize(dashboard_summary(ledger)), segments)
 
     def report(self, name: str) -> DataFrame:
@@ -155,7 +155,7 @@ def dashboard_feed(ledger: DataFrame, segments: Sequence[Segment] = CLOTHING) ->
 
 
 def dashboard_feeds(ledger: DataFrame, groups: DataFrame, segments: Sequence[Segment] = CLOTHING) -> DataFrame:
-    """A feed of its own for each row of ``groups``, such as each ``shop_id``, from one pass over the ledger.
+    """A feed of its own for each row of ``groups``, such as each ``shop_id``, all in one job.
 
     A group without lines still shows its average and its segments. Lines of no group are left out.
     """
@@ -188,8 +188,8 @@ def _feed(figures: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame
         points[widget.figures] += [f"{place}, {point}" for point in plotted or ["NULL, NULL"]]
 
     columns = "widget, page, position, chart, label, series, value"
-    stacked = (figures[name].selectExpr(*by, f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})") for name, rows in points.items())
-    return reduce(DataFrame.union, stacked)
+    stacks = {name: f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})" for name, rows in points.items()}
+    return reduce(DataFrame.union, (figures[name].selectExpr(*by, stack) for name, stack in stacks.items()))
 
 
 def _records(widget: Widget, figures: DataFrame) -> DataFrame:

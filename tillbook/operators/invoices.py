@@ -38,7 +38,7 @@ def invoice_number_gaps(ledger: DataFrame) -> DataFrame:
     so even one enormous series is spread over the cluster.
     """
     invoice_id, digits = F.col("invoice_id"), F.col("digits")
-    numbered = computed_once(ledger.select(invoice_id, F.regexp_extract(invoice_id, _INVOICE_NUMBER, 1).alias("digits")), "digits")
+    numbered = computed_once(ledger.withColumn("digits", F.regexp_extract(invoice_id, _INVOICE_NUMBER, 1)), "digits")
     pages = (
         numbered.where(digits != "")
         .select(
@@ -100,7 +100,9 @@ def match_refunds(ledger: DataFrame) -> DataFrame:
 
     returned = -F.col("units")
     can_match = F.col("invoice_id").isNotNull() & F.col("product").isNotNull()
-    running = with_preceding(refunds, REFUND_KEY, ["received_at", "line_id"], F.sum, F.when(can_match, returned), "earlier")
+    running = with_preceding(
+        refunds, REFUND_KEY, ["received_at", "line_id"], F.sum, F.when(can_match, returned), name="earlier"
+    )
     refunded_units = F.coalesce("earlier", F.lit(0)) + returned
     status = (
         F.when(F.col("sale_line_id").isNull(), "orphan")

@@ -77,7 +77,8 @@ def ancestors(links: DataFrame) -> DataFrame:
         beyond = farthest.join(paths.withColumnRenamed("node", "via"), "via").select(
             "node", "ancestor", (F.col("distance") + reach).alias("distance")
         )
-        paths = scratch_table(paths.unionByName(beyond).groupBy("node", "ancestor").agg(F.min("distance").alias("distance")))
+        shortest = paths.unionByName(beyond).groupBy("node", "ancestor").agg(F.min("distance").alias("distance"))
+        paths = scratch_table(shortest)
         reach *= 2
         if paths.where(F.col("distance") == reach).isEmpty():
             return paths.select("node", "ancestor")

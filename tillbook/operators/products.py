@@ -15,7 +15,8 @@ from tillbook.storage.scratch import materialize
 def product_report(sales: DataFrame) -> DataFrame:
     """Lines, units, sales and average price per product, ranked by units. It needs no costs."""
     figures = with_product_figures(totals_by(sales, "product"))
-    return with_rank(figures.select("product", "line_count", "units", "net_sales", "avg_price"), F.desc("units"), by_name())
+    report = figures.select("product", "line_count", "units", "net_sales", "avg_price")
+    return with_rank(report, F.desc("units"), by_name())
 
 
 def product_scorecard(ledger: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def product_scorecard(ledger: DataFrame) -> DataFrame:
     """
     lines = as_totals(clean_figures(ledger)).withColumns(dict.fromkeys(("first_day", "last_day"), F.col("sale_day")))
     merged = [*merged_measures(), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
-    figures = with_product_figures(fold_spellings(lines.groupBy("product").agg(*merged)).groupBy("product").agg(*merged))
+    spellings = fold_spellings(lines.groupBy("product").agg(*merged))
+    figures = with_product_figures(spellings.groupBy("product").agg(*merged))
     products = materialize(
         figures.select("product", "line_count", "units", "net_sales", "profit", "margin_pct", "first_day", "last_day")
     )
@@ -84,11 +86,13 @@ def profit_change_breakdown(ledger: DataFrame) -> DataFrame:
 
     year_before = F.lag(F.struct("sale_year", "units", "sales", "cost_of_sales", "profit"))
     pairs = years.withColumn("before", year_before.over(Window.partitionBy("product").orderBy("sale_year")))
+    more_units = F.col("units") - F.col("before.units")
+    # Adding to 0.0 and subtracting from it keep "no effect" from showing as -0.0.
     return pairs.where(F.col("before.sale_year") == F.col("sale_year") - 1).select(
         "product",
         "sale_year",
         (F.col("profit") - F.col("before.profit")).alias("profit_change"),
-        ((F.col("units") - F.col("before.units")) * ratio("before.profit", "before.units") + 0.0).alias("volume_effect"),
+        (0.0 + more_units * ratio("before.profit", "before.units")).alias("volume_effect"),
         _effect_of_mean("sales").alias("price_effect"),
         (0.0 - _effect_of_mean("cost_of_sales")).alias("cost_effect"),
     )

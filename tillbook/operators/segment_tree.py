@@ -30,7 +30,8 @@ def custom_segment_comparison(sales: DataFrame, segments: DataFrame) -> DataFram
 
 def segment_tree_rollup(sales: DataFrame, segments: DataFrame) -> DataFrame:
     """Total each segment together with all segments below it, counting no line twice."""
-    families = ancestors(segments.select("segment_id", "parent_id").toDF("node", "parent")).toDF("member_id", "segment_id")
+    links = segments.select("segment_id", "parent_id").toDF("node", "parent")
+    families = ancestors(links).toDF("member_id", "segment_id")
     return _family_totals(sales, segments, families).select(
         "segment_id", "family_size", "line_count", "units", F.col("sales").alias("net_sales")
     )
@@ -40,7 +41,9 @@ def _family_totals(sales: DataFrame, segments: DataFrame, families: DataFrame) -
     """Per ``segment_id`` of ``families``, the totals of the products in any of its ``member_id`` segments."""
     products = materialize(totals_by(sales, "product").where(F.col("product").isNotNull()))
     members = families.join(segments.withColumnRenamed("segment_id", "member_id"), "member_id")
-    shapes = members.groupBy("segment_id").agg(F.count("*").alias("family_size"), F.count_if("inverted").alias("inversions"))
+    shapes = members.groupBy("segment_id").agg(
+        F.count("*").alias("family_size"), F.count_if("inverted").alias("inversions")
+    )
 
     mentions = (
         fold_spellings(members.select("segment_id", "member_id", "inverted", F.explode("products").alias("product")))

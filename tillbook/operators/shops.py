@@ -21,7 +21,9 @@ def shop_period_rollup(sales: DataFrame, shops: DataFrame) -> DataFrame:
     levels = ["district", "shop_id", "month_start"]
     months = totals_by(sales, "shop_id", month_start=month_start("sale_day"))
 
-    grain = F.when(F.grouping("month_start") == 0, "month").when(F.grouping("shop_id") == 0, "shop").otherwise("district")
+    grain = (
+        F.when(F.grouping("month_start") == 0, "month").when(F.grouping("shop_id") == 0, "shop").otherwise("district")
+    )
     subtotals = (
         months.join(shops.select("shop_id", "district"), "shop_id", "left")
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
@@ -36,11 +38,9 @@ def shop_period_rollup(sales: DataFrame, shops: DataFrame) -> DataFrame:
 def segment_weekday_mix(sales: DataFrame, segments: Sequence[Segment] = CLOTHING) -> DataFrame:
     """The lines of each shop and segment with one column per weekday, and the busiest day's share."""
     columns = [name.lower() for name in WEEKDAYS]
-    counts = (
-        tag_segments(dated(sales).withColumn("weekday", F.weekday("sale_day")), segments)
-        .groupBy("shop_id", "segment")
-        .agg(*(total(F.when(F.col("weekday") == day, F.col("line_count"))).alias(name) for day, name in enumerate(columns)))
-    )
+    tagged = tag_segments(dated(sales).withColumn("weekday", F.weekday("sale_day")), segments)
+    lines_on = {name: F.when(F.col("weekday") == day, F.col("line_count")) for day, name in enumerate(columns)}
+    counts = tagged.groupBy("shop_id", "segment").agg(*(total(lines).alias(name) for name, lines in lines_on.items()))
     most = F.greatest(*columns)
     return counts.withColumns(
         {

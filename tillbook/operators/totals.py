@@ -6,6 +6,7 @@ summary or from a stream's state. Spark computes only the measures that the repo
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,20 +40,25 @@ def as_totals(sales: DataFrame) -> DataFrame:
         return sales
     if "line_profit" not in sales.columns:
         raise ValueError("Expected cleaned lines or totals: pass the ledger through clean_sales first")
+    return sales.withColumns(_line_measures("line_id" in sales.columns))
+
+
+@cache
+def _line_measures(has_line_id: bool) -> dict[str, Column]:
     measures = {name: value for name, (_, value) in _SUMS.items()}
-    measures["first_line_id"] = "line_id" if "line_id" in sales.columns else "bigint(NULL)"
-    measures["sale_day"] = "date(invoice_date)"
-    return sales.withColumns({name: F.expr(value) for name, value in measures.items()})
+    measures |= {"first_line_id": "line_id" if has_line_id else "bigint(NULL)", "sale_day": "date(invoice_date)"}
+    return {name: F.expr(value) for name, value in measures.items()}
 
 
-def merged_measures(only_where: str | None = None) -> list[Column]:
+@cache
+def merged_measures(only_where: str | None = None) -> tuple[Column, ...]:
     """The aggregates that merge totals, optionally only the rows that meet a SQL condition.
 
     Sums are exact, skip nulls and are 0 over nothing.
     """
     chosen = f"FILTER (WHERE {only_where})" if only_where else ""
     sums = (F.expr(f"coalesce(sum({name}) {chosen}, 0) AS {name}") for name in SUMS)
-    return [*sums, F.expr(f"min(first_line_id) {chosen} AS first_line_id")]
+    return *sums, F.expr(f"min(first_line_id) {chosen} AS first_line_id")
 
 
 def totals_by(sales: DataFrame, *keys: str, **derived_keys: Column) -> DataFrame:

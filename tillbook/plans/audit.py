@@ -75,7 +75,8 @@ COST_OUTLIERS_SQL = f"""
 WITH {sql.LINES},
 costed AS (SELECT *, (unit_cost * 100)::BIGINT AS cents FROM lines WHERE unit_cost > 0),
 usual AS (SELECT product, median(cents) AS median_cents FROM costed GROUP BY product HAVING count(*) >= 10)
-SELECT line_id, product, unit_cost::DOUBLE AS unit_cost, median_cents / 100 AS median_cost, cents / median_cents AS cost_ratio
+SELECT line_id, product, unit_cost::DOUBLE AS unit_cost,
+       median_cents / 100 AS median_cost, cents / median_cents AS cost_ratio
 FROM costed JOIN usual USING (product) WHERE cents > 3 * median_cents OR 3 * cents < median_cents"""
 
 
@@ -99,7 +100,8 @@ def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INVOICE_NUMBER_GAPS_SQL = r"""
 WITH numbers AS (
-    SELECT DISTINCT regexp_replace(invoice_id, '-\d+$', '') AS series, regexp_extract(invoice_id, '\d+$')::BIGINT AS number
+    SELECT DISTINCT regexp_replace(invoice_id, '-\d+$', '') AS series,
+                    regexp_extract(invoice_id, '\d+$')::BIGINT AS number
     FROM invoice_lines WHERE regexp_matches(invoice_id, '-\d{1,18}$'))
 SELECT series, previous + 1 AS first_missing, number - 1 AS last_missing, number - previous - 1 AS missing_count
 FROM (SELECT *, lag(number) OVER (PARTITION BY series ORDER BY number) AS previous FROM numbers)

@@ -29,8 +29,9 @@ FROM legacy_ledger"""
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ledger, stored as a table and read back."""
     stored = store_clean_ledger(read_ledger(spark, data_dir), scratch_folder(spark, "clean"))
-    keys, amounts = ["line_id", "invoice_id", "shop_id", "product", "invoice_date"], ["unit_price", "unit_cost", "units"]
-    return as_doubles(stored.select(*keys, *amounts, "line_total", "unit_profit", "line_profit"))
+    content = ["product", "invoice_date", "unit_price", "unit_cost", "units"]
+    figures = ["line_total", "unit_profit", "line_profit"]
+    return as_doubles(stored.select("line_id", "invoice_id", "shop_id", *content, *figures))
 
 
 CLEAN_SALES_SQL = f"""
@@ -58,11 +59,11 @@ def parse_invoice_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_texts.date_format_report(ledger, LEGACY_DATE_FORMATS)
 
 
+_FITS = " ".join(f"WHEN {sql.read_date('raw_date', name)} IS NOT NULL THEN '{name}'" for name in LEGACY_DATE_FORMATS)
+
 PARSE_INVOICE_DATE_SQL = f"""
-SELECT raw_date, {sql.LEGACY_DATE} AS invoice_date,
-       CASE {" ".join(f"WHEN {sql.read_date('raw_date', name)} IS NOT NULL THEN '{name}'" for name in LEGACY_DATE_FORMATS)}
-       END AS date_format,
-       line_count
+SELECT raw_date, {sql.read_any_date("raw_date", LEGACY_DATE_FORMATS)} AS invoice_date,
+       CASE {_FITS} END AS date_format, line_count
 FROM (SELECT fecha_factura AS raw_date, count(*) AS line_count FROM legacy_ledger GROUP BY ALL)"""
 
 
@@ -89,7 +90,8 @@ def add_line_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ADD_LINE_TOTAL_SQL = """
-SELECT line_id, abs(unit_price)::DOUBLE AS unit_price, abs(units) AS units, abs(unit_price * units)::DOUBLE AS line_total
+SELECT line_id, abs(unit_price)::DOUBLE AS unit_price, abs(units) AS units,
+       abs(unit_price * units)::DOUBLE AS line_total
 FROM invoice_lines"""
 
 

@@ -25,7 +25,8 @@ text_lines AS (
 files AS (
     SELECT delivery_id, shop_id, file_name, delivered_at, len(fields) AS width, places,
            CASE WHEN content = '' THEN 'empty_file'
-                WHEN [len(found) FOR found IN places] IS DISTINCT FROM [1, 1, 1, 1, 1, 1] THEN 'bad_header' END AS reason
+                WHEN [len(found) FOR found IN places] IS DISTINCT FROM [1, 1, 1, 1, 1, 1] THEN 'bad_header'
+           END AS reason
     FROM (SELECT *, [[place FOR place IN range(1, len(fields) + 1) IF fields[place] IN names]
                      FOR names IN {[list(names) for names in SPANISH_NAMES.items()]}] AS places
           FROM texts JOIN text_lines USING (delivery_id) WHERE line_no = 1)),

@@ -64,7 +64,8 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         if report == "average_sale":
             rows = rows.selectExpr("NULL AS key", "*")
         key, *measures, _ = rows.columns
-        return dashboard.chart_series(rows.withColumn("report", F.lit(report)), key, measures, ["file_format", "report"])
+        named = rows.withColumn("report", F.lit(report))
+        return dashboard.chart_series(named, key, measures, by=["file_format", "report"])
 
     return reduce(DataFrame.union, map(figures, dashboard.REPORT_SCHEMAS)).withColumnRenamed("series", "measure")
 
@@ -83,7 +84,8 @@ WITH {sql.LINES}, {_REPORTS}, figures(report, label, measure, value) AS (
     UNION ALL SELECT 'profit_by_product', product, unnest(['profit', 'rank']), unnest([profit, rank])
               FROM profit_by_product
     UNION ALL SELECT 'net_sales_by_product', product, 'net_sales', net_sales FROM net_sales_by_product
-    UNION ALL SELECT 'segment_comparison', segment, unnest(['total_cost', 'net_sales', 'profit', 'avg_cost', 'avg_price']),
+    UNION ALL SELECT 'segment_comparison', segment,
+                     unnest(['total_cost', 'net_sales', 'profit', 'avg_cost', 'avg_price']),
                      unnest([total_cost, net_sales, profit, avg_cost, avg_price]) FROM segment_comparison)
 SELECT unnest(['parquet', 'json', 'csv']) AS file_format, * FROM figures"""
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.numbers import as_doubles
 from tillbook.models import costs, elasticity, entry_errors, forecast, garments, seasons
+from tillbook.operators.cleaning import clean_sales
 from tillbook.operators.totals import spelling_totals
 from tillbook.plans import sql_fragments as sql
 from tillbook.sources.tables import read_ledger, read_table
@@ -17,7 +18,7 @@ LEARN_COSTS_BEFORE = date(2022, 10, 1)
 
 def forecast_weekly_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's units forecast for the last eight weeks of 2022, beside what was really sold."""
-    return forecast.forecast_weekly_units(read_ledger(spark, data_dir), FIRST_FORECAST_WEEK)
+    return forecast.forecast_weekly_units(clean_sales(read_ledger(spark, data_dir)), FIRST_FORECAST_WEEK)
 
 
 def classify_product_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_ELASTICITY_SQL = f"""
 WITH {sql.LINES}, logs AS (
-    SELECT *, ln(units) AS y, ln(unit_price) AS x FROM lines WHERE raw_price > 0 AND raw_units > 0 AND product IS NOT NULL)
+    SELECT *, ln(units) AS y, ln(unit_price) AS x
+    FROM lines WHERE raw_price > 0 AND raw_units > 0 AND product IS NOT NULL)
 SELECT product, count(*) AS line_count, regr_slope(y, x) AS elasticity, regr_intercept(y, x) AS intercept,
        corr(y, x) ** 2 AS r_squared
 FROM logs GROUP BY product HAVING count(*) >= 30 AND count(DISTINCT unit_price) > 1 AND count(DISTINCT units) > 1"""

@@ -46,7 +46,8 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCT_ABC_CLASSES_SQL = f"""
 WITH {sql.LINES}, {sql.PRODUCTS}, running AS (
-    SELECT *, row_number() OVER best_first AS rank, sum(net_sales) OVER best_first AS so_far, sum(net_sales) OVER () AS overall
+    SELECT *, row_number() OVER best_first AS rank,
+           sum(net_sales) OVER best_first AS so_far, sum(net_sales) OVER () AS overall
     FROM products WINDOW best_first AS (ORDER BY net_sales DESC, product NULLS LAST))
 SELECT product, net_sales::DOUBLE AS net_sales, rank, so_far::DOUBLE / nullif(overall, 0)::DOUBLE AS cumulative_share,
        CASE WHEN (so_far - net_sales) * 100 < overall * 80 THEN 'A'
@@ -78,7 +79,8 @@ def warehouse_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WAREHOUSE_PRODUCT_REPORT_SQL = f"""
 WITH ledger AS (
-    SELECT l_orderkey AS line_id, p_name AS product, NULL::VARCHAR AS invoice_date, {sql.money("p_retailprice")} AS unit_price,
+    SELECT l_orderkey AS line_id, p_name AS product, NULL::VARCHAR AS invoice_date,
+           {sql.money("p_retailprice")} AS unit_price,
            NULL::DECIMAL(18, 2) AS unit_cost, try_cast(trunc(l_quantity) AS BIGINT) AS units
     FROM lineitem LEFT JOIN part ON p_partkey = l_partkey),
 lines AS {sql.cleaned("ledger")}, {sql.PRODUCTS}
@@ -95,7 +97,8 @@ def custom_segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOM_SEGMENT_COMPARISON_SQL = f"""
 WITH {sql.LINES}, {_MEMBERS}
-SELECT segment_id, segment_name, count(line_id) AS line_count, coalesce(sum(unit_cost * units), 0)::DOUBLE AS total_cost,
+SELECT segment_id, segment_name, count(line_id) AS line_count,
+       coalesce(sum(unit_cost * units), 0)::DOUBLE AS total_cost,
        {sql.SALES}::DOUBLE AS net_sales, {sql.PROFIT}::DOUBLE AS profit,
        avg(unit_cost) AS avg_cost, avg(unit_price) AS avg_price
 FROM product_segments LEFT JOIN members USING (segment_id) LEFT JOIN lines USING (product)
@@ -113,10 +116,12 @@ WITH RECURSIVE {sql.LINES}, {_MEMBERS},
 families(head, segment_id) AS (
     SELECT segment_id, segment_id FROM product_segments
     UNION
-    SELECT head, child.segment_id FROM families JOIN product_segments AS child ON child.parent_id = families.segment_id),
+    SELECT head, child.segment_id
+    FROM families JOIN product_segments AS child ON child.parent_id = families.segment_id),
 sizes AS (SELECT head, count(*) AS family_size FROM families GROUP BY head),
 reached AS (SELECT DISTINCT head, product FROM families JOIN members USING (segment_id))
-SELECT head AS segment_id, family_size, count(line_id) AS line_count, {sql.UNITS} AS units, {sql.SALES}::DOUBLE AS net_sales
+SELECT head AS segment_id, family_size, count(line_id) AS line_count,
+       {sql.UNITS} AS units, {sql.SALES}::DOUBLE AS net_sales
 FROM sizes LEFT JOIN reached USING (head) LEFT JOIN lines USING (product) GROUP BY head, family_size"""
 
 

@@ -168,3 +168,15 @@ def segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEGMENT_COMPARISON_SQL = f"{_MAIN_LEDGER} FROM ({REPORT_SELECTS['segment_comparison']})"
+
+
+def segment_comparison_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper-body against lower-body clothing, with cost and sales added up line by line."""
+    return segments.segment_comparison(spelling_totals(read_ledger(spark, data_dir)), totals="line")
+
+
+SEGMENT_COMPARISON_BY_LINE_SQL = f"""
+{_MAIN_LEDGER}, {sql.CLOTHING_LINES}, by_line AS (
+    SELECT segment, sum(unit_cost * units) AS cost, sum(line_total) AS sales FROM clothing_lines GROUP BY segment)
+SELECT pooled.* REPLACE (coalesce(cost, 0)::DOUBLE AS total_cost, coalesce(sales, 0)::DOUBLE AS net_sales)
+FROM ({REPORT_SELECTS["segment_comparison"]}) AS pooled LEFT JOIN by_line USING (segment)"""

@@ -1,8 +1,8 @@
 """DuckDB building blocks for the SQL statements that stand beside the queries."""
 
-from tillbook.functions.dates import LEGACY_DATE_FORMATS
 from tillbook.functions.text import ascii_forms
 
+_ISO_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-ddTHH:mm:ss")
 _STRPTIME_FIELDS = {"yyyy": "%Y", "mm": "%M", "MM": "%m", "dd": "%d", "HH": "%H", "ss": "%S"}
 
 
@@ -13,7 +13,7 @@ def quoted(text: str) -> str:
 def folded(name: str) -> str:
     """The folded form of a name, looked up character by character."""
     characters, forms = quoted("".join(ascii_forms())), quoted("·".join(ascii_forms().values()))
-    to_ascii = f"lambda c: CASE WHEN unicode(c) < 128 THEN c ELSE string_split({forms}, '·')[instr({characters}, c)] END"
+    to_ascii = f"lambda c: if(unicode(c) < 128, c, string_split({forms}, '·')[instr({characters}, c)])"
     plain = f"coalesce(array_to_string(list_transform(string_split({name}, ''), {to_ascii}), ''), {name}[:0])"
     return rf"regexp_replace(lower({plain}), '^[\x09-\x0d\x1c-\x20]+|[\x09-\x0d\x1c-\x20]+$', '', 'g')"
 
@@ -23,7 +23,8 @@ def read_date(text: str, date_format: str) -> str:
     for field, code in _STRPTIME_FIELDS.items():
         date_format = date_format.replace(field, code)
     parsed = f"try_strptime({text}, '{date_format}')"
-    return f"CASE WHEN strftime({parsed}, '{date_format}') = {text} AND year({parsed}) BETWEEN 1 AND 9999 THEN {parsed} END"
+    fits = f"strftime({parsed}, '{date_format}') = {text} AND year({parsed}) BETWEEN 1 AND 9999"
+    return f"CASE WHEN {fits} THEN {parsed} END"
 
 
 def read_any_date(text: str, formats: tuple[str, ...]) -> str:
@@ -35,7 +36,7 @@ def money(number: str) -> str:
     return f"try_cast(round(try_cast({number}::VARCHAR AS DECIMAL(38, 20)), 2) AS DECIMAL(18, 2))"
 
 
-def cleaned(source: str, date_formats: tuple[str, ...] = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-ddTHH:mm:ss")) -> str:
+def cleaned(source: str, date_formats: tuple[str, ...] = _ISO_FORMATS) -> str:
     """A subquery with the cleaned lines of ``source``, their raw values and their calendar keys."""
     return f"""(
         SELECT *, unit_price * units AS line_total, (unit_price - unit_cost) * units AS line_profit,
@@ -79,5 +80,3 @@ CLOTHING_LINES = """clothing_lines AS (
     SELECT 'upper' AS segment, * FROM lines WHERE product NOT IN ('pantalon', 'falda')
     UNION ALL
     SELECT 'lower', * FROM lines WHERE product IN ('pantalon', 'falda', 'vestido'))"""
-
-LEGACY_DATE = read_any_date("raw_date", LEGACY_DATE_FORMATS)

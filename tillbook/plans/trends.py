@@ -54,7 +54,8 @@ YEAR_OVER_YEAR_SALES_SQL = f"""
 SELECT now.segment, now.iso_year, now.week, now.exact::DOUBLE AS sales, prior.exact::DOUBLE AS prior_sales,
        100 * (now.exact - prior.exact)::DOUBLE / nullif(prior.exact, 0)::DOUBLE AS growth_pct
 FROM weeks AS now
-LEFT JOIN weeks AS prior ON prior.segment = now.segment AND prior.week = now.week AND prior.iso_year = now.iso_year - 1"""
+LEFT JOIN weeks AS prior
+  ON prior.segment = now.segment AND prior.week = now.week AND prior.iso_year = now.iso_year - 1"""
 
 
 def daily_running_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def _merged_select(before: str = "infinity") -> str:
     content = "line_id, invoice_id, product, invoice_date, unit_price, unit_cost, units, shop_id"
     return f"""
         WITH winners AS (
-            SELECT * FROM line_corrections WHERE change_kind IN ('upsert', 'delete') AND changed_at < TIMESTAMP '{before}'
+            SELECT * FROM line_corrections
+            WHERE change_kind IN ('upsert', 'delete') AND changed_at < TIMESTAMP '{before}'
             QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY changed_at DESC, correction_id DESC) = 1)
         SELECT {content}, correction_id FROM winners WHERE change_kind = 'upsert'
         UNION ALL
@@ -108,7 +109,8 @@ WITH versions AS (
 weeks AS (
     SELECT shop_id, week_start,
            count(*) FILTER (published) AS published_lines, count(*) FILTER (NOT published) AS current_lines,
-           coalesce(sum(line_total) FILTER (published), 0) AS was, coalesce(sum(line_total) FILTER (NOT published), 0) AS now
+           coalesce(sum(line_total) FILTER (published), 0) AS was,
+           coalesce(sum(line_total) FILTER (NOT published), 0) AS now
     FROM {sql.cleaned("versions")} WHERE invoice_date < TIMESTAMP '{PUBLISHED_AT}' GROUP BY shop_id, week_start)
 SELECT shop_id, week_start, published_lines, current_lines,
        was::DOUBLE AS published_sales, now::DOUBLE AS current_sales, (now - was)::DOUBLE AS difference
@@ -118,10 +120,11 @@ FROM weeks WHERE published_lines <> current_lines OR was <> now"""
 def consolidate_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the main, CSV and older ledgers as one cleaned ledger, and return its control totals."""
     records = scratch_table(parse_deliveries(read_table(spark, data_dir, "ledger_files")))
+    legacy = bind_sales(read_table(spark, data_dir, "legacy_ledger"))
     ledgers = {
         "main": clean_sales(read_ledger(spark, data_dir)),
         "csv": clean_sales(current_lines(records)),
-        "legacy": clean_sales(bind_sales(read_table(spark, data_dir, "legacy_ledger")), date_formats=LEGACY_DATE_FORMATS),
+        "legacy": clean_sales(legacy, date_formats=LEGACY_DATE_FORMATS),
     }
     return as_doubles(control_totals(store_consolidated_ledger(ledgers, scratch_folder(spark, "consolidated"))))
 

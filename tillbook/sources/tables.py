@@ -12,7 +12,8 @@ TABLE_SCHEMAS = {
         "precio_venta double, precio_coste double, unidades_vendidas int, nota string"
     ),
     "line_corrections": (
-        f"correction_id bigint, line_id bigint, change_kind string, changed_at timestamp_ntz, {RAW_LINE}, shop_id bigint"
+        "correction_id bigint, line_id bigint, change_kind string, changed_at timestamp_ntz, "
+        f"{RAW_LINE}, shop_id bigint"
     ),
     "product_renames": "rename_id bigint, old_name string, new_name string, decided_on date",
     "product_labels": "label_id bigint, product string, garment_class string, labelled_on date",

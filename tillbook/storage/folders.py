@@ -2,7 +2,8 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -47,3 +48,12 @@ class Folder:
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file in the listing that Spark holds for a scan, including the empty files it skips."""
+    spark = scan.sparkSession
+    listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    paths = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    # The listing writes a path without a host as scheme:///path, and a scan's rows as scheme:/path.
+    return DataFrame(paths.toDF(), spark).select(F.regexp_replace("value", r"\A(\w+):///", "$1:/").alias("path"))

@@ -9,9 +9,10 @@ from tillbook.storage.scratch import materialize
 from tillbook.storage.store import Table, Transaction
 from tillbook.streaming.job import StoreJob
 
-WEEKS_IN_WINDOW = 4
-
+# The days from the start of a window to each of its Mondays.
+_WEEK_OFFSETS = (0, 7, 14, 21)
 _DAYS_PER_PARTITION = 91
+
 WEEKLY_UNITS = Table(
     "weekly_units",
     "product string, week_start date, units bigint",
@@ -35,29 +36,27 @@ class SlidingBestSellers(StoreJob):
         lines = clean_sales(batch.where(F.col("product").isNotNull()))
         news = materialize(product_weeks(lines).select("product", "week_start", "units"))
         mondays = {row[0] for row in news.select(F.unix_date("week_start")).distinct().collect()}
-        reach = 7 * (WEEKS_IN_WINDOW - 1)
-
-        def units_in(days: set[int]) -> tuple[DataFrame, set[int]]:
-            partitions = {day // _DAYS_PER_PARTITION for day in days}
-            return news.unionByName(self.store.read(WEEKLY_UNITS, partitions)), partitions
-
-        updated, partitions = units_in(mondays)
-        change.replace(WEEKLY_UNITS, updated.groupBy("product", "week_start").agg(F.sum("units").alias("units")), partitions)
-
-        nearby, _ = units_in({monday + shift for monday in mondays for shift in (-reach, reach)})
-        is_touched = F.unix_date("window_start").isin([monday - back for monday in mondays for back in range(0, reach + 1, 7)])
-        window_starts = F.array(*(F.date_sub("week_start", 7 * back) for back in range(WEEKS_IN_WINDOW)))
+        if not mondays:
+            return
+        windows = {monday - offset for monday in mondays for offset in _WEEK_OFFSETS}
+        touched = {monday // _DAYS_PER_PARTITION for monday in mondays}
+        covered = {(start + offset) // _DAYS_PER_PARTITION for start in windows for offset in _WEEK_OFFSETS}
+
+        updated = _units_by("week_start", news.unionByName(self.store.read(WEEKLY_UNITS, touched)))
+        change.replace(WEEKLY_UNITS, updated, touched)
+
+        is_touched = F.expr(f"unix_date(window_start) IN ({', '.join(map(str, windows))})")
+        window_start = F.explode(F.array(*(F.date_sub("week_start", offset) for offset in _WEEK_OFFSETS)))
+        in_windows = news.unionByName(self.store.read(WEEKLY_UNITS, covered)).withColumn("window_start", window_start)
         place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("units"), "product"))
-        leaders = (
-            nearby.withColumn("window_start", F.explode(window_starts))
-            .where(is_touched)
-            .groupBy("window_start", "product")
-            .agg(F.sum("units").alias("units"))
-            .withColumn("rank", place)
-            .where(F.col("rank") <= self._places)
-        )
+        ranked = _units_by("window_start", in_windows.where(is_touched)).withColumn("rank", place)
+        leaders = ranked.where(F.col("rank") <= self._places)
         change.replace(RANKINGS, leaders.unionByName(self.rankings().where(~is_touched)))
 
     def rankings(self) -> DataFrame:
         """Each window's leading products by units; ties go to the smaller name."""
         return self.store.read(RANKINGS)
+
+
+def _units_by(period: str, sales: DataFrame) -> DataFrame:
+    return sales.groupBy(period, "product").agg(F.sum("units").alias("units"))

@@ -33,8 +33,9 @@ class CorrectedProductTotals(StoreJob):
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         lines = self.ledger.stage_merge(change, batch)
         difference = as_totals(clean_sales(lines.added)).unionByName(negated(clean_sales(lines.removed)))
-        change.replace(TOTALS, add_totals(self.store.read(TOTALS), difference, "product").where(F.col("line_count") > 0))
+        totals = add_totals(self.store.read(TOTALS), difference, "product")
+        change.replace(TOTALS, totals.where(F.col("line_count") > 0))
 
     def totals(self) -> DataFrame:
         """One row per product that still has a line."""
-        return self.store.read(TOTALS).select("product", "line_count", "units", F.col("sales").alias("net_sales"), "profit")
+        return self.store.read(TOTALS).selectExpr("product", "line_count", "units", "sales AS net_sales", "profit")

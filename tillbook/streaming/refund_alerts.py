@@ -16,7 +16,9 @@ _LINE = "line_id bigint, invoice_id string, product string, received_at timestam
 
 ALERTS = Table("alerts", f"{_LINE}, refund_value decimal(38,2)")
 PENDING = Table("pending_refunds", f"{ALERTS.schema}, price decimal(18,2)")
-RECENT_SALES = Table("recent_sales", f"{_LINE}, unit_price decimal(18,2)", partition="floor(unix_date(date(received_at)) / 7)")
+RECENT_SALES = Table(
+    "recent_sales", f"{_LINE}, unit_price decimal(18,2)", partition="floor(unix_date(date(received_at)) / 7)"
+)
 
 
 class RefundAlerts(StoreJob):
@@ -40,7 +42,8 @@ class RefundAlerts(StoreJob):
             return
         remembered, pending = self.store.read(RECENT_SALES), self.store.read(PENDING)
         new_sales = batch.where(is_sale()).select(remembered.columns)
-        new_refunds = with_refund_key(batch.where(is_refund())).withColumn("refund_value", F.col("unit_price") * F.col("units"))
+        value = F.col("unit_price") * F.col("units")
+        new_refunds = with_refund_key(batch.where(is_refund())).withColumn("refund_value", value)
 
         refunds = materialize(new_refunds.select(pending.columns).union(pending))
         unmatched = self._unmatched(refunds, refundable_sales(new_sales.union(remembered), refunds))
@@ -69,9 +72,13 @@ class RefundAlerts(StoreJob):
         periods = (
             sales.withColumn("ahead", F.explode(F.lit([0, 1])))
             .groupBy(*REFUND_KEY, (period + ahead).alias("period"))
-            .agg(F.min(F.when(ahead == 0, received)).alias("first"), F.max(F.when(ahead == 1, received)).alias("last_before"))
+            .agg(
+                F.min(F.when(ahead == 0, received)).alias("first"),
+                F.max(F.when(ahead == 1, received)).alias("last_before"),
+            )
         )
-        looked_up = lookup_join(refunds.withColumn("period", period), materialize(periods), [*REFUND_KEY, "period"], "left")
+        keys = [*REFUND_KEY, "period"]
+        looked_up = lookup_join(refunds.withColumn("period", period), materialize(periods), keys, "left")
         horizon = F.make_dt_interval(F.lit(self._horizon.days))
         is_matched = (F.col("first") <= received) | (F.col("last_before") >= received - horizon)
         return looked_up.where(~F.coalesce(is_matched, F.lit(False)))

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import as_instant, local_time
+from tillbook.functions.dates import local_time
 from tillbook.schema import LEDGER_COLUMNS, RAW_LINE
 from tillbook.sources.tables import TABLE_SCHEMAS
 from tillbook.storage.scratch import materialize
@@ -21,34 +21,33 @@ RECENT = Table("recently_seen", f"shop_id bigint, {RAW_LINE}, received_at timest
 class ResendFilter(StoreJob):
     """Takes raw lines in order of ``received_at``, then ``line_id``.
 
-    A line is a resend if an identical one came at most ``horizon`` before it, even if that was a
-    resend itself. Identical lines thus form sessions, and the first line of each is kept. Spark's
-    streaming deduplication measures from the first copy instead, and its streaming sessions would
-    hold every line back until the session ends. So sessions are formed per batch, together with
-    the last sighting of each line that can still have a resend.
-    """
+    A line is a resend if an identical one came at most 24 hours before it, even if that was a
+    resend itself. Spark's streaming deduplication measures from the first copy instead, so this job
+    keeps its own table of the last sighting of each line that can still have a resend.
 
-    def __init__(self, spark: SparkSession, root: str, horizon: timedelta = timedelta(hours=24)):
-        super().__init__(spark, root)
-        self._horizon = horizon
+    Of identical lines within one calendar day only the first can be kept. Each day is therefore
+    reduced to its first and last sighting before any shuffle, however many copies it has.
+    """
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         clock = advance_clock(batch, change)
         if clock is None:
             return
-        # A remembered sighting has no line_id, so a session that it opens keeps no line.
         sightings = batch.unionByName(self.store.read(RECENT), allowMissingColumns=True)
-        session = F.session_window("instant", f"{self._horizon.total_seconds()} seconds")
-        runs = materialize(
-            sightings.withColumn("instant", as_instant("received_at"))
-            # Leading with a hash lets Spark's sort tell most lines apart without comparing their texts.
-            .groupBy(F.xxhash64(*_CONTENT).alias("digest"), *_CONTENT, session)
+        # Leading with a hash lets Spark's sorts tell most lines apart without comparing their texts.
+        days = (
+            sightings.withColumns({"digest": F.xxhash64(*_CONTENT), "day": F.col("received_at").cast("date")})
+            .groupBy("digest", *_CONTENT, "day")
             .agg(F.min(F.struct("received_at", "line_id")).alias("first"), F.max("received_at").alias("last"))
-            .select(*_CONTENT, "first.*", "last")
         )
-        change.append(KEPT, runs.where(F.col("line_id").isNotNull()))
-        still_open = runs.where(F.col("last") >= local_time(clock - self._horizon))
-        change.replace(RECENT, still_open.withColumn("received_at", F.col("last")))
+        previous = F.lag("last").over(Window.partitionBy("digest", *_CONTENT).orderBy("day"))
+        days = materialize(days.select(*_CONTENT, "first.*", "last", previous.alias("previous")))
+
+        # A remembered sighting has no line_id, so it is not kept again.
+        follows_pause = F.col("previous").isNull() | (F.col("received_at") > F.expr("previous + INTERVAL 24 HOURS"))
+        change.append(KEPT, days.where(follows_pause & F.col("line_id").isNotNull()))
+        recent = days.where(F.col("last") >= local_time(clock - timedelta(hours=24)))
+        change.replace(RECENT, recent.withColumn("received_at", F.col("last")))
 
     def kept_lines(self) -> DataFrame:
         """The lines that are no resends, whole and unchanged."""

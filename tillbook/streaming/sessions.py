@@ -9,7 +9,10 @@ from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import add_line_total, fix_negatives
 from tillbook.streaming.job import StreamJob
 
-_SESSION = "invoice_id string, first_received timestamp_ntz, last_received timestamp_ntz, line_count bigint, sales decimal(38,2)"
+_SESSION = (
+    "invoice_id string, first_received timestamp_ntz, last_received timestamp_ntz, "
+    "line_count bigint, sales decimal(38,2)"
+)
 
 
 class InvoiceSessions(StreamJob):

@@ -17,7 +17,9 @@ WEEKS = Table(
     "shop_id bigint, week_start date, "
     "closed_lines bigint, closed_sales decimal(38,2), late_lines bigint, late_sales decimal(38,2)",
 )
-LATE_LINES = Table("late_lines", f"line_id bigint, shop_id bigint, week_start date, {CLEAN_LINE}, received_at timestamp_ntz")
+LATE_LINES = Table(
+    "late_lines", f"line_id bigint, shop_id bigint, week_start date, {CLEAN_LINE}, received_at timestamp_ntz"
+)
 
 
 class WeeklyClose(StoreJob):
@@ -49,7 +51,8 @@ class WeeklyClose(StoreJob):
             "late_sales": F.when(late, value),
         }
         contributions = lines.withColumns(figures).select("shop_id", "week_start", *figures).unionByName(self.weeks())
-        change.replace(WEEKS, contributions.groupBy("shop_id", "week_start").agg(*(total(name).alias(name) for name in figures)))
+        sums = (total(name).alias(name) for name in figures)
+        change.replace(WEEKS, contributions.groupBy("shop_id", "week_start").agg(*sums))
         change.append(LATE_LINES, normalize_product(lines.where(late)))
 
     def weeks(self) -> DataFrame:

@@ -32,7 +32,11 @@ class DeliveredLedger:
 
     def load(self, deliveries: DataFrame) -> None:
         """Parse and load those ``deliveries`` (rows with a ``csv_text``) that are not in the log yet."""
-        self._load_new(parse_deliveries(deliveries.join(self._logged_ids(), "delivery_id", "left_anti")))
+        new = deliveries.join(self._logged_ids(), "delivery_id", "left_anti")
+        # Found from the ids alone, this range lets the scan skip the texts of deliveries loaded before.
+        lowest, highest = new.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        if lowest is not None:
+            self._load_new(parse_deliveries(new.where(F.col("delivery_id").between(lowest, highest))))
 
     def load_records(self, records: DataFrame) -> None:
         """Load parsed records, such as those of a folder, leaving out the deliveries in the log."""

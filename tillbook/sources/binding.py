@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from tillbook.functions.numbers import to_money, to_units
+from tillbook.operators.joins import lookup_join
 from tillbook.schema import LEDGER_COLUMNS, SPANISH_NAMES
 
 
@@ -42,12 +43,8 @@ def bind_sales(
 
 
 def warehouse_ledger(order_lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """A ledger from a warehouse's order lines and its parts list, which record no cost.
-
-    Both sides are plain scans, so Spark picks the join by their measured sizes and splits a part
-    that dominates the orders.
-    """
-    joined = order_lines.join(parts, F.col("l_partkey") == F.col("p_partkey"), "left")
+    """A ledger from a warehouse's order lines and its parts list, which record no cost."""
+    joined = lookup_join(order_lines, parts.withColumnRenamed("p_partkey", "l_partkey"), ["l_partkey"], "left")
     columns = {
         "invoice_id": "l_orderkey",
         "product": "p_name",

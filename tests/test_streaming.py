@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, fold, frame, ledger, line, rows
 from tests.odd_tables import odd_corrections, odd_deliveries, odd_lines, write_deliveries
@@ -85,6 +86,13 @@ def test_a_closed_week_does_not_change_when_the_stream_is_out_of_order(spark, tm
     assert rows(job.weeks(), "closed_lines", "late_lines") == [(1, 2)]
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_lines(spark, tmp_path):
+    job = WeeklyClose(spark, str(tmp_path))
+    job.process(ledger(spark, [line()]), 5)
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        job.process(ledger(spark, [line()]), 0)
+
+
 def test_sliding_best_sellers(spark, tmp_path):
     windows = defaultdict(Counter)
     for each in filter(monday, IN_ORDER):

@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "--shop": {"type": int, "action": "append", "help": "publish only this shop; may be repeated"},
     "--until": {"type": datetime.fromisoformat, "required": True, "help": "time up to which the ledger is complete"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; by default catch up and stop"},
+    "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this many files, oldest first"},
     "--start-from": {"metavar": "DATA_DIR", "help": "for corrected-totals: the data folder with the ledger to correct"},
     "--output": {"help": "new folder for the whole result; by default its first rows are shown"},
 }
@@ -112,13 +113,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     job = _STREAMS[args.job](spark, args.root)
     if isinstance(job, CsvIngest | DeliveryLoader):
-        stream = stream_text_lines(spark, args.inbox)
+        stream = stream_text_lines(spark, args.inbox, args.files_per_batch)
     elif isinstance(job, CorrectedProductTotals):
-        stream = stream_table(spark, args.inbox, "line_corrections")
+        stream = stream_table(spark, args.inbox, "line_corrections", args.files_per_batch)
         if args.start_from:
             job.start_from(read_ledger(spark, args.start_from))
     else:
-        stream = stream_table(spark, args.inbox, "invoice_lines")
+        stream = stream_table(spark, args.inbox, "invoice_lines", args.files_per_batch)
 
     if isinstance(job, CsvIngest):
         job.quarantine_empty_files(args.inbox)
@@ -159,7 +160,7 @@ def _parser() -> ArgumentParser:
     add("load-deliveries", _load_deliveries, "data_dir", "root")
     add("merge-corrections", _merge_corrections, "data_dir", "root")
     add("refresh-summary", _refresh_summary, "data_dir", "root", "--until")
-    add("stream", _stream, "job", "inbox", "root", "--every", "--start-from")
+    add("stream", _stream, "job", "inbox", "root", "--every", "--files-per-batch", "--start-from")
     add("query", _query, "query", "data_dir", "--output", "--format")
     add("obsolete", _obsolete, "root")
     commands.add_parser("queries", help="List the named queries.")

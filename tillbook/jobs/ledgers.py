@@ -11,7 +11,7 @@ from tillbook.functions.numbers import total
 from tillbook.operators.approximate import monthly_sketches, sample_purchases
 from tillbook.operators.cleaning import clean_sales
 from tillbook.operators.totals import totals_by
-from tillbook.schema import CLEAN_LINE, typed_columns
+from tillbook.schema import CLEAN_LINE, conform
 from tillbook.session import run_concurrently
 from tillbook.sources.csv_ledger import rejects
 from tillbook.storage.exports import export_table, read_export
@@ -54,15 +54,10 @@ def store_consolidated_ledger(ledgers: Mapping[str, DataFrame], root: str) -> Da
 
     Each line is marked with its ``origin``, its ledger's key in ``ledgers``. No line is removed.
     """
-    marked = (
-        lines.select(
-            F.lit(origin).alias("origin"),
-            (F.col("shop_id") if "shop_id" in lines.columns else F.lit(None)).cast("long").alias("shop_id"),
-            *typed_columns(CLEAN_LINE),
-        )
-        for origin, lines in ledgers.items()
-    )
-    return _replace(reduce(DataFrame.unionByName, marked), root, "consolidated_ledger")
+    marked = (lines.withColumn("origin", F.lit(origin)) for origin, lines in ledgers.items())
+    combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    shop = "shop_id bigint, " if "shop_id" in combined.columns else ""
+    return _replace(conform(combined, f"origin string, {shop}{CLEAN_LINE}"), root, "consolidated_ledger")
 
 
 def control_totals(consolidated: DataFrame) -> DataFrame:

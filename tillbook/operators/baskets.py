@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import ratio
+from tillbook.functions.numbers import ratio, total
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.totals import fold_spellings
 from tillbook.storage.scratch import materialize, scratch_table
@@ -26,9 +26,12 @@ class _Baskets:
     def __init__(self, ledger: DataFrame, tile_size: int):
         named = fold_spellings(ledger.select("invoice_id", "product").dropna()).where(F.col("product") != "")
         self.contents = scratch_table(named.distinct())
-        sizes = materialize(self.contents.groupBy("invoice_id").agg(F.count("*").alias("size")))
-        self.count = sizes.count()
-        self._large = sizes.where(F.col("size") > tile_size)
+        sizes = self.contents.groupBy("invoice_id").agg(F.count("*").alias("size"))
+        # Only large baskets are listed by invoice. All others are counted in one row without an id.
+        listed = F.when(F.col("size") > tile_size, F.col("invoice_id")).alias("invoice_id")
+        census = materialize(sizes.groupBy(listed).agg(F.max("size").alias("size"), F.count("*").alias("baskets")))
+        self.count = census.agg(total("baskets")).first()[0]
+        self._large = census.dropna().select("invoice_id", "size")
         self._tile_size = tile_size
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 
 from tillbook.functions.dates import parse_first_format, parse_iso
 from tillbook.functions.text import fold_name
+from tillbook.schema import sql_name
 
 NEGATIVE_POLICIES = ("abs", "drop")
 
@@ -96,8 +97,9 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into it. It does
     not push one below a generator, so the columns pass through a generator of exactly one row.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(rows.columns)
+    costly = ", ".join(map(sql_name, columns))
+    generated = rows.selectExpr(f"* EXCEPT ({costly})", f"inline(array(struct({costly})))")
+    return generated.selectExpr(*map(sql_name, rows.columns))
 
 
 def where_known(rows: DataFrame, *columns: str) -> DataFrame:

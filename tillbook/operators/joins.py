@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tillbook.storage.scratch import materialize
 
@@ -23,7 +23,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure already computed ``rows`` against ``tillbook.broadcast.maxBytes``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    size = rows.select(F.sum(sum(_field_bytes(field) for field in rows.schema))).first()[0]
+    varying = (field.name for field in rows.schema if isinstance(field.dataType, StringType | ArrayType | StructType))
+    lengths = "".join(f" + zeroifnull(octet_length(string({name})))" for name in varying)
+    size = rows.selectExpr(f"sum({_FIELD_BYTES * len(rows.columns)}L{lengths})").first()[0]
     return (size or 0) <= limit
 
 
@@ -69,10 +71,3 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = counts.select(F.sum("_rows") / tasks).scalar()
     return materialize(counts.select(*keys, F.ceil(F.col("_rows") / share).alias("_tasks")).where("_tasks > 1"))
-
-
-def _field_bytes(field: StructField) -> Column:
-    fixed = F.lit(_FIELD_BYTES).cast("long")
-    if isinstance(field.dataType, StringType | ArrayType | StructType):
-        return fixed + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return fixed

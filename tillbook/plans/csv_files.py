@@ -7,7 +7,7 @@ from tillbook.functions.numbers import as_doubles
 from tillbook.jobs.ledgers import store_quarantine
 from tillbook.plans import sql_fragments as sql
 from tillbook.schema import LEDGER_COLUMNS, SPANISH_NAMES
-from tillbook.sources.csv_ledger import accepted_lines, parse_deliveries
+from tillbook.sources import csv_folder
 from tillbook.sources.tables import read_table
 from tillbook.storage.scratch import scratch_folder
 
@@ -53,7 +53,7 @@ current_lines AS (SELECT *, line_no AS line_id FROM accepted SEMI JOIN current_f
 
 def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed invoice lines of every delivery, bound by each file's own header."""
-    lines = accepted_lines(parse_deliveries(read_table(spark, data_dir, "ledger_files")))
+    lines = csv_folder.read_sales_csv(spark, read_table(spark, data_dir, "ledger_files"))
     return as_doubles(lines.select("delivery_id", "line_no", *LEDGER_COLUMNS))
 
 
@@ -66,7 +66,7 @@ FROM accepted"""
 
 def quarantine_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the files and lines that cannot be read, with reasons, and read them back."""
-    records = parse_deliveries(read_table(spark, data_dir, "ledger_files"))
+    records = csv_folder.read_csv_records(spark, read_table(spark, data_dir, "ledger_files"))
     quarantine = store_quarantine(records, scratch_folder(spark, "quarantine"))
     return quarantine.select("delivery_id", "line_no", "reason", "raw_line")
 

@@ -13,8 +13,10 @@ from tillbook.jobs.deliveries import DeliveredLedger
 from tillbook.jobs.ledgers import control_totals, store_consolidated_ledger
 from tillbook.operators import corrections
 from tillbook.operators.cleaning import clean_sales
+from tillbook.operators.dashboard import dashboard_feed
 from tillbook.plans import sql_fragments as sql
 from tillbook.plans.csv_files import CSV_RELATIONS
+from tillbook.plans.dashboards import DASHBOARD_FEED_SQL
 from tillbook.sources.binding import bind_sales
 from tillbook.sources.csv_ledger import current_lines, parse_deliveries
 from tillbook.sources.tables import read_ledger, read_table
@@ -79,13 +81,17 @@ MERGE_LINE_CORRECTIONS_SQL = f"""
 SELECT * REPLACE (unit_price::DOUBLE AS unit_price, unit_cost::DOUBLE AS unit_cost) FROM ({CORRECTED_LEDGER_SELECT})"""
 
 
-def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the product-by-day summary period by period, and read it back."""
+def _backfilled_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_ledger(spark, data_dir)
     summary = DailySummary(spark, scratch_folder(spark, "summary"))
     for end in _backfill_ends(ledger, "received_at"):
         summary.refresh(ledger, until=end)
-    return as_doubles(summary.totals().drop("cost_of_sales", "first_line_id"))
+    return summary.totals()
+
+
+def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the product-by-day summary period by period, and read it back."""
+    return as_doubles(_backfilled_summary(spark, data_dir).drop("cost_of_sales", "first_line_id"))
 
 
 REFRESH_DAILY_SUMMARY_SQL = f"""
@@ -96,6 +102,14 @@ SELECT product, sale_day, count(*) AS line_count, count(unit_price) AS price_cou
 FROM lines GROUP BY product, sale_day"""
 
 
+def dashboard_from_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard feed computed from the stored product-by-day summary alone, without the ledger."""
+    return dashboard_feed(_backfilled_summary(spark, data_dir))
+
+
+DASHBOARD_FROM_DAILY_SUMMARY_SQL = DASHBOARD_FEED_SQL
+
+
 def restate_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly shop figures published on 4 July 2022 that late lines and corrections have changed."""
     changes = read_table(spark, data_dir, "line_corrections")

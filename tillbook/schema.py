@@ -1,7 +1,6 @@
 """The standard columns of a sales ledger, and the other names under which they arrive."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 LEDGER_COLUMNS = ("invoice_id", "product", "invoice_date", "unit_price", "unit_cost", "units")
@@ -33,6 +32,12 @@ DELIVERY = "delivery_id bigint, shop_id bigint, file_name string, delivered_at t
 REJECT = f"{DELIVERY}, line_no bigint, reason string, raw_line string"
 
 
-def typed_columns(schema: str) -> list[Column]:
-    """The columns that ``schema`` names, each cast to its declared type."""
-    return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
+def sql_name(column: str) -> str:
+    """A column's name quoted for Spark, so that dots, spaces and backticks in it are taken literally."""
+    return f"`{column.replace('`', '``')}`"
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns that ``schema`` names, in its order, each cast to its declared type."""
+    fields = StructType.fromDDL(schema)
+    return rows.selectExpr(*(f"cast({each.name} AS {each.dataType.simpleString()}) AS {each.name}" for each in fields))

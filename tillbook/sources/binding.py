@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from tillbook.functions.numbers import to_money, to_units
 from tillbook.operators.joins import lookup_join
-from tillbook.schema import LEDGER_COLUMNS, SPANISH_NAMES
+from tillbook.schema import LEDGER_COLUMNS, SPANISH_NAMES, sql_name
 
 
 def bind_sales(
@@ -28,7 +28,8 @@ def bind_sales(
         ValueError: naming every required column that is missing.
     """
     sources = _find_sources(table, columns or {})
-    bound = table.select(*keep, *(_column(source).alias(name) for name, source in sources.items()))
+    renamed = (f"{'NULL' if source is None else sql_name(source)} AS {name}" for name, source in sources.items())
+    bound = table.selectExpr(*map(sql_name, keep), *renamed)
     is_dated = isinstance(bound.schema["invoice_date"].dataType, DateType | TimestampType | TimestampNTZType)
     return bound.withColumns(
         {
@@ -71,8 +72,3 @@ def _find_sources(table: DataFrame, columns: Mapping[str, str | None]) -> dict[s
     if missing:
         raise ValueError(f"The table lacks required columns: {'; '.join(missing)}")
     return sources
-
-
-def _column(name: str | None) -> Column:
-    """The column with exactly this name, dots and backticks included."""
-    return F.lit(None) if name is None else F.col(f"`{name.replace('`', '``')}`")

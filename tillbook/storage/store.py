@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schema import typed_columns
+from tillbook.schema import conform
 from tillbook.session import run_concurrently
 from tillbook.storage.folders import Folder
 
@@ -138,7 +138,7 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, shuffle: bool) -> dict[str, int]:
         """Write rows to a new folder, and return its data folders with their partitions."""
         folder = f"{table.name}/{self.version + 1:06}-{uuid.uuid4().hex}"
-        rows = rows.select(typed_columns(table.schema))
+        rows = conform(rows, table.schema)
         if table.partition is None:
             rows.write.parquet(f"{self.root}/{folder}")
             return {folder: 0}

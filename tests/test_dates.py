@@ -1,4 +1,5 @@
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,8 @@ from tests.helpers import evaluate, frame, ledger, line, rows
 from tillbook.functions import dates
 from tillbook.operators.cleaning import clean_sales, parse_invoice_date
 from tillbook.operators.date_texts import date_format_report, guess_invoice_dates, with_guessed_dates
+from tillbook.sources.binding import bind_sales
+from tillbook.sources.tables import read_table
 
 
 def test_iso_dates_are_read_strictly(spark):
@@ -102,3 +105,17 @@ def test_guessing_follows_the_habit_of_each_till(spark):
     guessed = rows(clean_sales(with_guessed_dates(ledger(spark, lines))), "invoice_date", "received_at")
     assert len(guessed) == len(lines)
     assert [pair for pair in guessed if pair[0] != pair[1]] == []
+
+
+def test_guessed_dates_follow_the_invoice_numbers_which_the_guess_does_not_use(spark, data_root):
+    legacy = bind_sales(read_table(spark, f"{data_root}/sf0.01", "legacy_ledger"))
+
+    def steps_back(dated):
+        in_order = sorted(rows(dated.select("invoice_id", "invoice_date").dropna()))
+        return sum(
+            first.split("-")[0] == second.split("-")[0] and later.date() < earlier.date()
+            for (first, earlier), (second, later) in pairwise(in_order)
+        )
+
+    by_list = steps_back(parse_invoice_date(legacy, dates.LEGACY_DATE_FORMATS))
+    assert steps_back(with_guessed_dates(legacy)) < by_list / 5

@@ -150,6 +150,7 @@ def test_planted_entry_errors_are_found_and_ordinary_oddities_are_not(spark):
         content = f"Model {model}", price, model * 3, chance.randint(1, 3), f"{day:%F}", f"T-{number // 3}"
         lines.append(line(*content, received_at=received_at))
     lines += [line("Model 1", 7, 3, units, invoice="wholesale") for units in (48, 60, 36)]
+    lines += [line("Free bag", 0, 0, units) for units in [1] * 9 + [-1]]
     lines += [line("Model 1", -7, 0, -1, "2022-01-01"), line(None, None, None, None, None, None), line("rare", 9000, 1)]
 
     mistakes = [
@@ -159,13 +160,17 @@ def test_planted_entry_errors_are_found_and_ordinary_oddities_are_not(spark):
         ("units", lambda units: units * 11),
         ("invoice_date", lambda day: day.replace("2022", "2032")),
         ("invoice_date", lambda day: day.replace("2022", "2021")),
+        ("invoice_date", lambda _: "2022-02-30"),
+        ("unit_price", lambda price: -price),
+        ("unit_price", lambda _: money(0)),
+        ("units", lambda units: -units),
     ]
     planted = {}
-    for invoice, (field, mistype) in zip(chance.sample(range(1000), 30), mistakes * 5, strict=True):
+    for invoice, (field, mistype) in zip(chance.sample(range(1000), 50), mistakes * 5, strict=True):
         lines[3 * invoice][field] = mistype(lines[3 * invoice][field])
         planted[3 * invoice + 1] = field
 
     found = detect_entry_errors(ledger(spark, lines)).collect()
     assert {row.line_id: row.field for row in found} == planted
-    assert [row.rank for row in sorted(found, key=lambda row: (-row.factor, row.line_id))] == list(range(1, 31))
+    assert [row.rank for row in sorted(found, key=lambda row: (-row.factor, row.line_id))] == list(range(1, 51))
     assert Counter(row.entered for row in found)["999.00"] == 5

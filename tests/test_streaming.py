@@ -1,5 +1,6 @@
 """The streaming jobs against brute-force answers. Every batch is read by a newly started job."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -29,12 +30,17 @@ IN_ORDER = sorted(odd_lines(), key=lambda each: (each["received_at"], each["line
 
 
 def feed(spark, folder, job_type, records, table="invoice_lines", batches=3):
-    """Deliver the records in batches. After the first, the job stops before Spark notes the batch as done."""
+    """Deliver the records in batches, each in a file that was last modified a year before the one before.
+
+    After the first batch, the job stops before Spark notes the batch as done.
+    """
     inbox = folder / "inbox"
     inbox.mkdir()
     for batch in range(batches):
         part = records[len(records) * batch // batches : len(records) * (batch + 1) // batches]
         pq.write_table(arrow_table(table, part), inbox / f"{batch}.parquet")
+        modified_at = datetime(2025 - batch, 1, 1).timestamp()
+        os.utime(inbox / f"{batch}.parquet", (modified_at, modified_at))
         job = job_type(spark, f"{folder}/job")
         job.run(stream_table(spark, str(inbox), table))
         if batch == 0:

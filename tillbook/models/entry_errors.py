@@ -1,13 +1,12 @@
 """Find the ledger lines most likely to hold a mistyped price, cost, quantity or date."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_iso
 from tillbook.functions.numbers import ratio
 from tillbook.models.levels import from_level, level_quantiles, to_level
 from tillbook.operators.cleaning import computed_once, normalize_product
-from tillbook.operators.invoices import is_refund
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordered import with_rank
 from tillbook.operators.totals import fold_spellings
@@ -17,9 +16,23 @@ from tillbook.storage.scratch import materialize
 _PRODUCT_FIELDS = ("unit_price", "unit_cost")
 _FIELDS = (*_PRODUCT_FIELDS, "units", "invoice_date")
 
+# What is wrong at any size: a minus sign that no refund explains, or a date that cannot be read.
+_MALFORMED = {
+    "unit_price": "unit_price < 0 AND units > 0",
+    "unit_cost": "unit_cost < 0",
+    "units": "units < 0 AND unit_price > 0",
+    "invoice_date": "invoice_date IS NOT NULL AND level_invoice_date IS NULL",
+}
+
+# A malformed field, or a zero where none is usual, ranks like a misplaced decimal point.
+_SLIP_FACTOR = 10.0
+
 # The share of lines, at either end, that the normal range of a field leaves out.
 _TAIL = 0.01
 
+# Zero is given a level below every real amount, so that the model can learn where it is usual.
+_NEAR_ZERO = 0.001
+
 # Delays count in months, so that a wrong year weighs about as much as a misplaced decimal point.
 _DELAY_UNIT_DAYS = 30
 
@@ -35,61 +48,50 @@ def detect_entry_errors(ledger: DataFrame, min_factor: float = 3.0, min_lines: i
     Each line comes with its worst ``field``, the value ``entered``, the ``expected`` one, and the
     ``factor`` by which it misses the normal range. ``rank`` 1 is the most suspect.
     """
-    lines = ledger.select("line_id", "invoice_id", "product", "received_at", *_FIELDS)
-    usual, normal = _learn(lines, min_lines)
-
-    def excess(field: str) -> Column:
-        if field not in normal:
-            return F.lit(None).cast("int")
-        deviation = _level(field) - F.col(f"usual_{field}") if field in _PRODUCT_FIELDS else _level(field)
-        return F.greatest(normal[field].low - deviation, deviation - normal[field].high)
-
-    excesses = {f"excess_{field}": excess(field) for field in _FIELDS}
-    measured = computed_once(lookup_join(lines, usual, ["product"], "left").withColumns(excesses), *excesses)
-    suspects = materialize(measured.where(from_level(F.greatest(*excesses)) >= min_factor))
-    suspects = _excuse_bulk_orders(suspects, lines)
-
-    usual_units = F.coalesce("other_units", F.lit(normal["units"].middle if "units" in normal else 0))
-    expected = {
-        **{field: from_level(F.col(f"usual_{field}")).cast("decimal(38,2)") for field in _PRODUCT_FIELDS},
-        "units": from_level(usual_units).cast("decimal(38,0)"),
-        "invoice_date": F.col("received_at").cast("date"),
-    }
+    lines = _with_levels(ledger.select("line_id", "invoice_id", "product", "received_at", *_FIELDS))
+    usual, normal_ranges = _learn(lines, min_lines)
 
-    def finding(field: str) -> Column:
-        return F.struct(
-            from_level(F.col(f"excess_{field}")).alias("factor"),
-            F.lit(field).alias("field"),
-            F.col(field).cast("string").alias("entered"),
-            expected[field].cast("string").alias("expected"),
-        )
+    factors = {f"factor_{field}": _factor(field, normal_ranges.get(field)) for field in _FIELDS}
+    measured = computed_once(lookup_join(lines, usual, ["product"], "left").withColumns(factors), *factors)
+    suspects = _excuse_bulk_orders(materialize(measured.where(F.greatest(*factors) >= min_factor)), ledger)
 
-    findings = normalize_product(suspects).withColumn("worst", F.greatest(*map(finding, _FIELDS)))
+    findings = normalize_product(suspects).withColumn("worst", F.greatest(*map(_finding, _FIELDS)))
     reported = findings.select(
         "line_id", "invoice_id", "product", "worst.field", "worst.entered", "worst.expected", "worst.factor"
     )
     return with_rank(reported.where(F.col("factor") >= min_factor), F.desc("factor"), "line_id")
 
 
-def _level(field: str) -> Column:
-    """The size of a field on the logarithmic grid. For a date it is the delay, negative for a future date."""
-    if field != "invoice_date":
-        return to_level(F.abs(F.col(field).cast("double")))
-    delay = F.datediff(F.col("received_at").cast("date"), parse_iso(F.col(field)).cast("date"))
-    # A refund bears the date of its sale, so it may come any time after that.
-    delay = F.when(is_refund() & (delay > 0), 0).otherwise(delay)
-    return F.when(delay < 0, -to_level(1 - delay)).otherwise(to_level(1 + delay / _DELAY_UNIT_DAYS))
+def _with_levels(lines: DataFrame) -> DataFrame:
+    """Add each field's size on the logarithmic grid. For a date it is the delay, negative for a future date."""
+    # Returned goods carry no cost, and bear the date of their sale however late they come back.
+    is_return = F.col("units") < 0
+    delay = F.col("delay")
+    levels = {
+        "level_unit_price": to_level(_size("unit_price")),
+        "level_unit_cost": F.when(is_return & (F.col("unit_cost") == 0), None).otherwise(to_level(_size("unit_cost"))),
+        "level_units": to_level(_size("units")),
+        "level_invoice_date": (
+            F.when(delay < 0, -to_level(1 - delay))
+            .when(is_return & (delay > 0), 0)
+            .otherwise(to_level(1 + delay / _DELAY_UNIT_DAYS))
+        ),
+    }
+    days = F.datediff(F.col("received_at").cast("date"), parse_iso(F.col("invoice_date")).cast("date"))
+    return lines.withColumn("delay", days).withColumns(levels).drop("delay")
 
 
-def _learn(lines: DataFrame, min_lines: int) -> tuple[DataFrame, dict]:
-    """The usual price and cost levels of each typed name, and the normal range of each field."""
-    levels = lines.select("product", *(_level(field).alias(field) for field in _FIELDS))
-    spelling = F.when(F.col("field").isin(*_PRODUCT_FIELDS), F.col("product"))
+def _size(amount: str) -> Column:
+    return F.when(F.col(amount) == 0, _NEAR_ZERO).otherwise(F.abs(F.col(amount).cast("double")))
+
+
+def _learn(lines: DataFrame, min_lines: int) -> tuple[DataFrame, dict[str, Row]]:
+    """The usual price and cost levels of each typed name, and the normal range of each field's deviation."""
+    is_by_product = F.col("field").isin(*_PRODUCT_FIELDS)
     counted = (
-        computed_once(levels, *_FIELDS)
-        .unpivot("product", list(_FIELDS), "field", "level")
+        lines.unpivot("product", [F.col(f"level_{field}").alias(field) for field in _FIELDS], "field", "level")
         .where(F.col("level").isNotNull())
-        .groupBy(spelling.alias("spelling"), "field", "level")
+        .groupBy(F.when(is_by_product, F.col("product")).alias("spelling"), "field", "level")
         .agg(F.count("*").alias("weight"))
     )
     histogram = materialize(fold_spellings(counted.withColumn("product", F.col("spelling"))))
@@ -101,19 +103,45 @@ def _learn(lines: DataFrame, min_lines: int) -> tuple[DataFrame, dict]:
     usual = compared.groupBy(F.col("spelling").alias("product")).agg(
         *(F.max(F.when(F.col("field") == field, F.col("usual"))).alias(f"usual_{field}") for field in _PRODUCT_FIELDS)
     )
-    deviation = F.col("level") - F.when(F.col("field").isin(*_PRODUCT_FIELDS), F.col("usual")).otherwise(0)
-    deviations = compared.withColumn("level", deviation).dropna(subset="level")
-    ranges = level_quantiles(deviations, ["field"], low=_TAIL, middle=0.5, high=1 - _TAIL)
+    deviations = compared.withColumn("level", F.col("level") - F.when(is_by_product, F.col("usual")).otherwise(0))
+    ranges = level_quantiles(deviations.dropna(subset="level"), ["field"], low=_TAIL, high=1 - _TAIL)
     return materialize(usual), {row.field: row for row in ranges.collect()}
 
 
-def _excuse_bulk_orders(suspects: DataFrame, lines: DataFrame) -> DataFrame:
-    """Count a quantity as excessive only as far as it also exceeds the others on its invoice."""
-    invoices = suspects.where(F.col("excess_units") > 0).select("invoice_id").distinct()
-    quantities = lookup_join(lines.select("line_id", "invoice_id", "units"), invoices, ["invoice_id"])
-    level = _level("units")
+def _factor(field: str, normal: Row | None) -> Column:
+    """How many times a field lies outside its ``normal`` range; 1 or less inside it, null if that is unknown."""
+    malformed = F.when(F.expr(_MALFORMED[field]), _SLIP_FACTOR)
+    if normal is None:
+        return malformed
+    deviation = F.col(f"level_{field}") - (F.col(f"usual_{field}") if field in _PRODUCT_FIELDS else 0)
+    factor = from_level(F.greatest(normal.low - deviation, deviation - normal.high))
+    if field != "invoice_date":
+        factor = F.when((F.col(field) == 0) & (factor > _SLIP_FACTOR), _SLIP_FACTOR).otherwise(factor)
+    return F.greatest(factor, malformed)
+
+
+def _excuse_bulk_orders(suspects: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Count a quantity as excessive only as far as it also differs from the others on its invoice."""
+    invoices = suspects.where(F.col("factor_units") > 1).select("invoice_id").distinct()
+    quantities = lookup_join(ledger.select("line_id", "invoice_id", "units"), invoices, ["invoice_id"])
+    level = to_level(F.abs(F.col("units").cast("double")))
     per_invoice = quantities.groupBy("invoice_id").agg(F.sum(level).alias("levels"), F.count(level).alias("lines"))
-    other_units = ratio(F.col("levels") - level, F.col("lines") - 1)
-    return lookup_join(suspects, materialize(per_invoice), ["invoice_id"], "left").withColumns(
-        {"other_units": other_units, "excess_units": F.least("excess_units", F.abs(level - other_units))}
+
+    others = ratio(F.col("levels") - F.zeroifnull(level), F.col("lines") - level.isNotNull().cast("int"))
+    excused = F.least("factor_units", from_level(F.abs(level - others)))
+    factor = F.when(F.expr(_MALFORMED["units"]), F.col("factor_units")).otherwise(excused)
+    with_others = lookup_join(suspects, materialize(per_invoice), ["invoice_id"], "left")
+    return with_others.withColumns({"usual_units": others, "factor_units": factor})
+
+
+def _finding(field: str) -> Column:
+    if field == "invoice_date":
+        expected = F.col("received_at").cast("date")
+    else:
+        expected = from_level(F.col(f"usual_{field}")).cast("decimal(38,0)" if field == "units" else "decimal(38,2)")
+    return F.struct(
+        F.col(f"factor_{field}").alias("factor"),
+        F.lit(field).alias("field"),
+        F.col(field).cast("string").alias("entered"),
+        expected.cast("string").alias("expected"),
     )

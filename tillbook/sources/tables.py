@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.schema import DELIVERY, RAW_LINE
 
@@ -38,7 +39,10 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear anywhere under ``inbox`` as rows of the table ``name``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return inbox_reader(spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(inbox)
+
+
+def inbox_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of every new file in a folder. By default Spark would skip those last modified over a week ago."""
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

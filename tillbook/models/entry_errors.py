@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import parse_iso
 from tillbook.functions.numbers import ratio
 from tillbook.models.levels import from_level, level_quantiles, to_level
-from tillbook.operators.cleaning import computed_once, normalize_product
+from tillbook.operators.cleaning import normalize_product
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordered import with_rank
 from tillbook.operators.totals import fold_spellings
@@ -51,9 +51,11 @@ def detect_entry_errors(ledger: DataFrame, min_factor: float = 3.0, min_lines: i
     lines = _with_levels(ledger.select("line_id", "invoice_id", "product", "received_at", *_FIELDS))
     usual, normal_ranges = _learn(lines, min_lines)
 
-    factors = {f"factor_{field}": _factor(field, normal_ranges.get(field)) for field in _FIELDS}
-    measured = computed_once(lookup_join(lines, usual, ["product"], "left").withColumns(factors), *factors)
-    suspects = _excuse_bulk_orders(materialize(measured.where(F.greatest(*factors) >= min_factor)), ledger)
+    excesses = {f"excess_{field}": _excess(field, normal_ranges.get(field)) for field in _FIELDS}
+    measured = lookup_join(lines, usual, ["product"], "left").withColumns(excesses)
+    is_suspect = (F.greatest(*excesses) >= to_level(F.lit(min_factor))) | F.expr(" OR ".join(_MALFORMED.values()))
+    factors = {f"factor_{field}": _factor(field) for field in _FIELDS}
+    suspects = _excuse_bulk_orders(materialize(measured.where(is_suspect)).withColumns(factors), ledger)
 
     findings = normalize_product(suspects).withColumn("worst", F.greatest(*map(_finding, _FIELDS)))
     reported = findings.select(
@@ -108,13 +110,17 @@ def _learn(lines: DataFrame, min_lines: int) -> tuple[DataFrame, dict[str, Row]]
     return materialize(usual), {row.field: row for row in ranges.collect()}
 
 
-def _factor(field: str, normal: Row | None) -> Column:
-    """How many times a field lies outside its ``normal`` range; 1 or less inside it, null if that is unknown."""
-    malformed = F.when(F.expr(_MALFORMED[field]), _SLIP_FACTOR)
+def _excess(field: str, normal: Row | None) -> Column:
+    """By how many levels a field lies outside its ``normal`` range; negative inside it, null if that is unknown."""
     if normal is None:
-        return malformed
+        return F.lit(None).cast("int")
     deviation = F.col(f"level_{field}") - (F.col(f"usual_{field}") if field in _PRODUCT_FIELDS else 0)
-    factor = from_level(F.greatest(normal.low - deviation, deviation - normal.high))
+    return F.greatest(normal.low - deviation, deviation - normal.high)
+
+
+def _factor(field: str) -> Column:
+    factor = from_level(F.col(f"excess_{field}"))
+    malformed = F.when(F.expr(_MALFORMED[field]), _SLIP_FACTOR)
     if field != "invoice_date":
         factor = F.when((F.col(field) == 0) & (factor > _SLIP_FACTOR), _SLIP_FACTOR).otherwise(factor)
     return F.greatest(factor, malformed)

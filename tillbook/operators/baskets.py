@@ -15,7 +15,7 @@ from tillbook.operators.joins import lookup_join
 from tillbook.operators.totals import fold_spellings
 from tillbook.storage.scratch import materialize, scratch_table
 
-# The number of products that a task holds of any one basket, twice over at most.
+# A basket with more products than this is cut into tiles of about this many.
 TILE_SIZE = 512
 _BITS_IN_MASK = 63
 
@@ -61,6 +61,7 @@ class _Baskets:
             details = products.select(F.col("id").alias(f"{side}_id"), F.struct("*").alias(side))
             pairs = lookup_join(pairs, details, [f"{side}_id"])
 
+        # The structs begin with the name, so they compare by it.
         first, second = F.least("x", "y"), F.greatest("x", "y")
         return pairs.select(
             first["product"].alias("product_a"),

@@ -83,7 +83,7 @@ def negated(sales: DataFrame) -> DataFrame:
 
 
 def fold_spellings(rows: DataFrame) -> DataFrame:
-    """Fold the names of rows that are grouped by typed name, and keep the fold above the grouping."""
+    """Fold ``product`` here and only here: a later filter cannot copy the fold into an earlier step."""
     return computed_once(normalize_product(rows), "product")
 
 

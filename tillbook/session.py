@@ -15,10 +15,6 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Names are ASCII by the time they are lower-cased, so loading ICU's tables is wasted time.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Keeps streaming state off the heap, which a backlog of open sessions could otherwise exhaust.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs here run many small queries, whose planning these keep short.

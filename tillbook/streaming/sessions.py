@@ -20,6 +20,7 @@ class InvoiceSessions(StreamJob):
 
     Lines of one invoice form a session while each comes at most ``gap`` after the one before.
     Open sessions live in Spark's state store, and each is appended to a table once it is finished.
+    All sessions of a batch pass through that state, so feed a large backlog in several batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap: str = "30 minutes", lateness: str = "5 minutes"):

@@ -11,6 +11,7 @@ from tillbook.storage.scratch import materialize
 BROADCAST_LIMIT_SETTING = "tillbook.broadcast.maxBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _FIELD_BYTES = 16
+_HOT_KEYS_PER_TASK = 4
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,21 +54,34 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.drop("_tasks").join(copies.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_counted(rows: DataFrame, counted: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Inner-join ``rows`` with an already computed summary that has one row per key and its ``count`` of rows.
+
+    Keys with a noticeable share of one task's rows are joined by broadcast, so their rows are never
+    brought together. There are fewer than `_HOT_KEYS_PER_TASK` of them for each task. The other keys
+    are shuffled. ``rows`` is read twice, so it should be cheap to read.
+    """
+    share = counted.select(F.sum(count) / (_HOT_KEYS_PER_TASK * shuffle_tasks(rows))).scalar()
+    hot = F.broadcast(counted.where(F.col(count) > share))
+    return rows.join(hot, list(keys)).unionByName(rows.join(hot, list(keys), "left_anti").join(counted, list(keys)))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all tasks ahead of a step that costs far more than their size suggests.
 
     Left to itself, Spark sizes tasks by bytes and would give all of them to one.
     """
-    return rows.repartition(_shuffle_tasks(rows), *keys)
+    return rows.repartition(shuffle_tasks(rows), *keys)
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks over which the session deals a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more than one task's share of the rows, of which there are fewer than tasks."""
-    tasks = _shuffle_tasks(rows)
+    tasks = shuffle_tasks(rows)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = counts.select(F.sum("_rows") / tasks).scalar()
     return materialize(counts.select(*keys, F.ceil(F.col("_rows") / share).alias("_tasks")).where("_tasks > 1"))

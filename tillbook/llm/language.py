@@ -52,6 +52,9 @@ class ContextTree:
         remaining[0] = 1 - distinct[0] / _ALPHABET
         self._escape_bits = np.log2(mass / distinct * remaining)
 
+    def __len__(self) -> int:
+        return len(self._grams)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits for the last byte of each of some equally long grams, given the bytes before it."""
         bits, waiting = np.zeros(len(grams)), np.arange(len(grams))

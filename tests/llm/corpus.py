@@ -54,8 +54,8 @@ def long_text():
 
 def documents(spark, texts, ids=None, langs=None):
     ids, langs = ids or range(len(texts)), langs or [None] * len(texts)
-    records = [(*each, "test", None if each[1] is None else len(each[1])) for each in zip(ids, texts, langs, strict=True)]
-    return frame(spark, DOCUMENTS, records)
+    records = zip(ids, texts, langs, strict=True)
+    return frame(spark, DOCUMENTS, [(*each, "test", None if each[1] is None else len(each[1])) for each in records])
 
 
 def with_clashes(rows, *names):

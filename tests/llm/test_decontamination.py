@@ -18,11 +18,11 @@ CASES = {
     "other case, punctuation and line breaks": (ORIGINAL.upper().replace(" ", " \n").replace(".", ";"), "1", 0),
     "lower case": (ORIGINAL.lower(), "1", 0),
     "other numbers, names and units": (
-        QUESTION.format("Mary Jane", "2.5 miles", "Ömer", "Mary Jane", "twenty-one", "Ömer", "Ömer", "1,000", "Ömer"),
+        QUESTION.format("Mary Jane", "2.5 miles", "Éva", "Mary Jane", "twenty-one", "Éva", "Éva", "1,000", "Éva"),
         "1",
         1,
     ),
-    "a name replaced in different ways": (QUESTION.format("Eve", "9 m", "Tom", "Ida", "8", "Sam", "Max", "7", "Joe"), "", 0),
+    "one name made several": (QUESTION.format("Eve", "9 m", "Tom", "Ida", "8", "Sam", "Max", "7", "Joe"), "", 0),
     "two names made one": (QUESTION.format("Eve", "9 m", "Eve", "Eve", "8", "Eve", "Eve", "7", "Eve"), "", 0),
     "only the start": ("Anna walks 5 km with Boris. Then Anna gives up.", "", 0),
     "an item shorter than a window": (f"Say: {SHORT}?", "2", 0),
@@ -83,7 +83,8 @@ def test_odd_rows(spark, benchmark):
     docs = with_clashes(documents(spark, texts, ids), "row_key", "key", "items", "contaminated")
     verdicts = [(doc_id, ORIGINAL in (text or "")) for doc_id, text in zip(ids, texts, strict=True)]
     assert_same_rows(rows(contamination_report(docs, benchmark), "doc_id", "contaminated"), verdicts)
-    assert_same_rows(rows(drop_contaminated(docs, benchmark)), [row for row in rows(docs) if ORIGINAL not in str(row[1])])
+    clean = [row for row, (_, contaminated) in zip(rows(docs), verdicts, strict=True) if not contaminated]
+    assert_same_rows(rows(drop_contaminated(docs, benchmark)), clean)
 
 
 def test_an_item_without_an_id_counts(spark):

@@ -21,7 +21,8 @@ def brute_force(texts, percent):
     sets = list(map(shingles, texts))
     pairs = combinations(enumerate(sets), 2)
     links = [(x, y) for (x, a), (y, b) in pairs if a and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))]
-    return [(node, len(sets[node]), root, node == root, 1) for node, root in components(range(len(sets)), links).items()]
+    smallest = components(range(len(sets)), links)
+    return [(node, len(sets[node]), root, node == root, 1) for node, root in smallest.items()]
 
 
 def edited(chance, base, edits):
@@ -81,7 +82,8 @@ def test_against_brute_force(spark, as_if_large, percent, block_documents):
 
 def test_odd_texts(spark):
     long = long_text()
-    texts = [*ODD_TEXTS * 2, "Two\tWORDS", "two words", "words two", "É", "é", long, long[900:], long[: len(long) // 2]]
+    texts = [*ODD_TEXTS * 2, "Two\tWORDS", "two words", "words two", "É", "é"]
+    texts += [long, long[900:], long[: len(long) // 2]]
     docs = with_clashes(documents(spark, texts), "node", "component", "kept", "fingerprint", "text_hash")
     assert_same_rows(rows(near_duplicates(docs)), brute_force(texts, 80))
 

@@ -70,7 +70,8 @@ def test_the_likelihood_and_its_gradient_against_brute_force_and_at_the_optimum(
 def test_unseen_documents_are_told_apart_without_a_shuffle(spark, model):
     docs, labels = labelled(spark, 2, 150)
     scored = with_quality(docs, model)
-    assert all(round(score) == label for score, label in rows(scored.join(labels, "doc_id"), "quality_score", "quality"))
+    outcomes = rows(scored.join(labels, "doc_id"), "quality_score", "quality")
+    assert all(round(score) == label for score, label in outcomes)
     assert "Exchange" not in plan_of(scored)
 
 

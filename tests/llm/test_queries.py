@@ -55,7 +55,8 @@ def test_held_out_quality(spark, data_dir, docs):
     scored = queries.quality_scores(spark, data_dir).collect()
     assert {row.doc_id: row.held_out for row in scored} == {key: zlib.crc32(b"%d" % key) % 3 == 1 for key in docs}
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        right = [row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean(right) > 0.9
 
 
 def test_shards_are_balanced(spark, data_dir, docs):

@@ -80,7 +80,7 @@ def test_digests_identifiers_and_words_are_left_alone(scanner):
 def test_spans_count_code_points_and_are_redacted(spark, ranks):
     text = f'😀 token = "{"ab12" * 7}" and q8Zr2LxT0vNw7KpB3mYc5HdG.'
     scanned = with_secrets(documents(spark, [text, "nothing", None, "AKIA" + "A" * 16]), ranks)
-    assert [tuple(span) for span in scanned.first().secrets] == [("assign", 11, 39), ("hex", 11, 39), ("random", 45, 69)]
+    assert list(map(tuple, scanned.first().secrets)) == [("assign", 11, 39), ("hex", 11, 39), ("random", 45, 69)]
     redacted = ['😀 token = "[SECRET]" and [SECRET].', "nothing", None, "[SECRET]"]
     assert rows(scanned, redacted_text()) == [(each,) for each in redacted]
     assert "Exchange" not in plan_of(scanned)

@@ -62,7 +62,8 @@ def fit_quality_model(
     sample = F.broadcast(bounded_sample(agreed, "doc_id", max_documents, agreed.count()))
     chosen = docs.select("doc_id", "text").join(sample, "doc_id")
     labelled = chosen.select(F.xxhash64("doc_id", "text").alias("ticket"), "label", whole_text())
-    lines = scratch_table(map_batches(labelled, _label_lines, "ticket long, place long, label int, features array<float>"))
+    schema = "ticket long, place long, label int, features array<float>"
+    lines = scratch_table(map_batches(labelled, _label_lines, schema))
     table = lines.orderBy(F.floor(F.col("place") / _TRAINING_CHAIN_LINES), "ticket", "place").limit(max_lines).toArrow()
     if not len(table):
         return QualityModel(np.zeros(1), 0.0, 0.0)

@@ -64,7 +64,8 @@ def vector_duplicates(
 
     place = partial(_place, pivots=PerWorker(vectors.sparkSession, lambda: pivots), radius=radius)
     schema = f"node long, embedding {dict(usable.dtypes)['embedding']}, home long, visits array<long>"
-    placed = scratch_table(map_batches(usable.groupBy("node").agg(F.max("embedding").alias("embedding")), place, schema))
+    distinct = usable.groupBy("node").agg(F.max("embedding").alias("embedding"))
+    placed = scratch_table(map_batches(distinct, place, schema))
     links = scratch_table(_compared_links(placed, threshold, block_rows).unionByName(_ball_links(placed)))
 
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, plan_of, rows, settings
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import join_counted, lookup_join
 from tillbook.operators.ordered import by_name, weighted_median, with_preceding, with_rank
+from tillbook.storage.scratch import materialize
 
 _CHANCE = random.Random(7)
 SKEWED = [
@@ -64,5 +65,20 @@ def test_a_large_lookup_spreads_hot_keys_over_tasks(spark, skewed, as_if_large):
     assert tasks["hot"] > 3 and tasks[None] > 3 and tasks["key 1"] == 1
 
 
+def test_identical_rows_are_spread_too(spark, as_if_large):
+    copies = spark.range(0, 6000, numPartitions=48).select(F.when(F.col("id") >= 0, "hot").alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        joined = lookup_join(copies, frame(spark, "key string, note int", [("hot", 1)]), ["key"])
+        loads = [load for _, load in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 6000 and max(loads) <= 2000
+
+
+def test_a_counted_join_leaves_the_rows_of_hot_keys_where_they_are(skewed, as_if_large):
+    counted = materialize(skewed.groupBy("key").count())
+    joined = join_counted(skewed.repartition(5, "id"), counted, ["key"], "count")
+    assert_same_rows(rows(joined), rows(skewed.join(counted, "key")))
+    assert len({task for key, task in rows(joined, "key", F.spark_partition_id()) if key == "hot"}) == 5
+
+
 def test_a_small_lookup_leaves_the_rows_in_place(spark, skewed):
     assert "hashpartitioning" not in plan_of(lookup_join(skewed, frame(spark, "key string", [("hot",)]), ["key"]))

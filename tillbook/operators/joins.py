@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tillbook.schema import sql_name
 from tillbook.storage.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "tillbook.broadcast.maxBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _FIELD_BYTES = 16
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 _HOT_KEYS_PER_TASK = 4
 
 
@@ -24,7 +26,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure already computed ``rows`` against ``tillbook.broadcast.maxBytes``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    varying = (field.name for field in rows.schema if isinstance(field.dataType, StringType | ArrayType | StructType))
+    varying = (field.name for field in rows.schema if isinstance(field.dataType, _VARYING_TYPES))
     lengths = "".join(f" + zeroifnull(octet_length(string({name})))" for name in varying)
     size = rows.selectExpr(f"sum({_FIELD_BYTES * len(rows.columns)}L{lengths})").first()[0]
     return (size or 0) <= limit
@@ -39,17 +41,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join distinct ``rows`` with an already computed ``lookup`` that has few rows for any key.
+    """Join ``rows`` with an already computed ``lookup`` that has few rows for any key.
 
     A lookup that is measured to be small is broadcast, so the rows stay where they are. A larger
     one is joined by a shuffle in which each key that would overfill a task is spread over several.
+    A row's salt depends on its content and its partition, so even identical rows are spread, and a
+    task that is run again deals them the same way.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     tasks = F.coalesce("_tasks", F.lit(1))
-    salted = null_safe_join(rows, hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), tasks))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(sql_name, rows.columns)), tasks)
+    salted = null_safe_join(rows, hot_keys, keys, "left").withColumn("_salt", salt)
     copies = lookup.join(hot_keys, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return salted.drop("_tasks").join(copies.drop("_tasks"), [*keys, "_salt"], how).drop("_salt")
 

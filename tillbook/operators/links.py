@@ -1,13 +1,14 @@
 """Following links between rows to any depth, in a number of passes that is logarithmic in the depth.
 
-Each pass is written to the shared folder, so a lost executor costs at most one pass. Every join has
-a written table or a plain shuffle on both sides, which lets Spark broadcast a side by its measured
-size and split a node that very many others point to.
+Each pass is written to the shared folder, so a lost executor costs at most one pass. A node that very
+many others point to is never joined in one task: components salt it, and in chains every join has a written
+table or a plain shuffle on both sides, which lets Spark split it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup_join
 from tillbook.storage.scratch import scratch_table
 
 _JUMPS_PER_PASS = 4
@@ -40,8 +41,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
 
 def replace_by_end(rows: DataFrame, column: str, ends: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by its end in the result of `chain_ends`, if it has one."""
-    joined = rows.join(ends.toDF(column, "_end"), column, "left")
+    """Replace each node in ``column`` by its end in the computed ``ends`` (``node``, ``end``), if it has one."""
+    joined = lookup_join(rows, ends.toDF(column, "_end"), [column], "left")
     return joined.withColumn(column, F.coalesce("_end", column)).select(rows.columns)
 
 
@@ -58,7 +59,7 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = scratch_table(downward.where(F.col("node") != F.col("target")).distinct())
         if edges.isEmpty():
             return nodes
-        ends = chain_ends(edges.groupBy("node").agg(F.min("target").alias("target")))
+        ends = _roots(edges.groupBy("node").agg(F.min("target").alias("end")))
         nodes = replace_by_end(nodes, "component", ends)
         edges = replace_by_end(replace_by_end(edges, "node", ends), "target", ends)
 
@@ -82,3 +83,13 @@ def ancestors(links: DataFrame) -> DataFrame:
         reach *= 2
         if paths.where(F.col("distance") == reach).isEmpty():
             return paths.select("node", "ancestor")
+
+
+def _roots(parents: DataFrame) -> DataFrame:
+    """`chain_ends` for links without cycles, where each pass simply doubles the distance."""
+    ends = scratch_table(parents)
+    while True:
+        further = scratch_table(replace_by_end(ends.withColumn("before", F.col("end")), "end", ends))
+        if further.where(F.col("end") != F.col("before")).isEmpty():
+            return ends
+        ends = further.drop("before")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows, settings
 from tillbook.storage import scratch
+from tillbook.storage.key_ranges import MAX_RANGES, key_ranges
 from tillbook.storage.store import Store, Table
 
 NUMBERS = Table("numbers", "n bigint", partition="n % 3")
@@ -36,6 +37,30 @@ def test_a_replacement_touches_only_its_partitions(spark, tmp_path):
     assert [folder.rsplit("/", 1)[1] for folder in reopened.obsolete_folders()] == ["part=1", "part=2"]
 
 
+@pytest.mark.parametrize("table", [LOG, NUMBERS])
+def test_appends_do_not_pile_up_folders(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr("tillbook.storage.store.FOLDERS_PER_MERGE", 3)
+    folders = []
+    for run in range(10):
+        store = Store(spark, str(tmp_path))
+        with store.transaction() as change:
+            change.append(table, numbers(spark, 3 * run))
+        folders.append(len({path.rsplit("/", 1)[0] for path in store.read(table).inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert stored(store, table) == list(range(0, 30, 3))
+
+
+@pytest.mark.parametrize("count", [0, 150, 3000])
+def test_ranges_cover_their_keys_once(spark, tmp_path, count):
+    keys = [-(2**63), 2**63 - 1, *range(0, 2 * count, 2)][:count]
+    table, store = Table("sorted", "n bigint", key="n"), Store(spark, str(tmp_path))
+    with store.transaction() as change:
+        change.append(table, numbers(spark, 2**62, *keys))
+    ranges = key_ranges(numbers(spark, None, *keys, *keys))
+    assert len(ranges) <= MAX_RANGES
+    assert sorted(rows(store.read_ranges(table, ranges))) == [(key,) for key in sorted(keys)]
+
+
 def test_a_failed_write_commits_nothing(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.transaction() as change:

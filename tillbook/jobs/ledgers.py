@@ -14,7 +14,7 @@ from tillbook.operators.totals import totals_by
 from tillbook.schema import CLEAN_LINE, conform
 from tillbook.session import run_concurrently
 from tillbook.sources.csv_ledger import rejects
-from tillbook.storage.exports import export_table, read_export
+from tillbook.storage.exports import replace_table
 
 
 def store_clean_ledger(ledger: DataFrame, root: str, strict: bool = False) -> DataFrame:
@@ -30,23 +30,23 @@ def store_clean_ledger(ledger: DataFrame, root: str, strict: bool = False) -> Da
         raise ValueError(f"Unreadable invoice date: {example.invoice_date!r}")
 
     tables = {"clean_ledger": clean_sales(ledger), "unreadable_dates": unreadable}
-    writes = [partial(_replace, rows, root, table) for table, rows in tables.items()]
+    writes = [partial(replace_table, rows, root, table) for table, rows in tables.items()]
     return run_concurrently(ledger.sparkSession, writes)[0]
 
 
 def store_quarantine(records: DataFrame, root: str) -> DataFrame:
     """Write the rejects among parsed CSV records to the table ``quarantine``, and return that table."""
-    return _replace(rejects(records), root, "quarantine")
+    return replace_table(rejects(records), root, "quarantine")
 
 
 def store_sampled_ledger(ledger: DataFrame, root: str, rate: float = 0.1, seed: int = 0) -> DataFrame:
     """Write the cleaned lines of a sample of whole purchases to ``sampled_ledger``, and return that table."""
-    return _replace(clean_sales(sample_purchases(ledger, rate, seed)), root, "sampled_ledger")
+    return replace_table(clean_sales(sample_purchases(ledger, rate, seed)), root, "sampled_ledger")
 
 
 def store_monthly_sketches(lines: DataFrame, root: str) -> DataFrame:
     """Write the distinct-count sketches of cleaned lines to ``monthly_sketches``, and return that table."""
-    return _replace(monthly_sketches(lines), root, "monthly_sketches")
+    return replace_table(monthly_sketches(lines), root, "monthly_sketches")
 
 
 def store_consolidated_ledger(ledgers: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -57,7 +57,7 @@ def store_consolidated_ledger(ledgers: Mapping[str, DataFrame], root: str) -> Da
     marked = (lines.withColumn("origin", F.lit(origin)) for origin, lines in ledgers.items())
     combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
     shop = "shop_id bigint, " if "shop_id" in combined.columns else ""
-    return _replace(conform(combined, f"origin string, {shop}{CLEAN_LINE}"), root, "consolidated_ledger")
+    return replace_table(conform(combined, f"origin string, {shop}{CLEAN_LINE}"), root, "consolidated_ledger")
 
 
 def control_totals(consolidated: DataFrame) -> DataFrame:
@@ -68,9 +68,3 @@ def control_totals(consolidated: DataFrame) -> DataFrame:
         F.count("product").alias("product_count"),
         *(total(name).alias(name) for name in ("units", "sales", "profit")),
     )
-
-
-def _replace(rows: DataFrame, root: str, table: str) -> DataFrame:
-    path = f"{root}/{table}"
-    export_table(rows, path, replace=True)
-    return read_export(rows.sparkSession, path, rows.schema)

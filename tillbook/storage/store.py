@@ -7,10 +7,12 @@ follow the latest commit, so they see all of a run or none of it. A store has on
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,20 @@ from pyspark.sql import functions as F
 from tillbook.schema import conform
 from tillbook.session import run_concurrently
 from tillbook.storage.folders import Folder
+from tillbook.storage.key_ranges import range_filters
 
 # Rows for no more partitions than this are cheaper to write where they are than to shuffle first.
 FEW_PARTITIONS = 4
 
+# This many folders of a partition that have been merged equally often are merged again, into one.
+FOLDERS_PER_MERGE = 8
+
+# A page is the least that a reader can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 _COMMITS = "_commits"
 _PARTITION = "part"
+_MERGE_MARK = "-m"
 
 
 @dataclass(frozen=True)
@@ -31,12 +41,14 @@ class Table:
     """A stored table. ``partition`` is an integer SQL expression that is never null.
 
     A partition is the unit that an update rewrites, so it should follow what changes together,
-    and it should have no more values than a file system can comfortably hold folders.
+    and it should have no more values than a file system can comfortably hold folders. Files are
+    sorted by the bigint column ``key``, if there is one, so that ranges of it can be read cheaply.
     """
 
     name: str
     schema: str
     partition: str | None = None
+    key: str | None = None
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions to which ``rows`` belong."""
@@ -93,14 +105,14 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its partitions. Later commits do not change what is returned."""
-        paths = [
-            f"{self.root}/{folder}"
-            for folder, partition in self._folders(table).items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return self.spark.sql(f"SELECT CAST(NULL AS STRUCT<{table.schema}>) AS empty WHERE false").select("empty.*")
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        folders = self._folders(table)
+        return self._scan(table, [folder for folder in folders if partitions is None or folders[folder] in partitions])
+
+    def read_ranges(
+        self, table: Table, ranges: list[tuple[int, int]], partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows whose key lies in the given `key_ranges`. Pages that hold none of them are not read."""
+        return reduce(DataFrame.union, map(self.read(table, partitions).where, range_filters(table.key, ranges)))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -118,6 +130,8 @@ class Store:
             }
         for (table, *_), folders in zip(change.writes, written, strict=True):
             tables.setdefault(table.name, {}).update(folders)
+        for table in {table for table, *_ in change.writes}:
+            tables[table.name] = self._compacted(table, tables[table.name])
 
         state = {"version": self.version + 1, "notes": change.notes, "tables": tables}
         self._folder.create_text(f"{_COMMITS}/{state['version']:012}.json", json.dumps(state))
@@ -135,21 +149,41 @@ class Store:
     def _folders(self, table: Table) -> dict[str, int]:
         return self._state["tables"].get(table.name, {})
 
-    def _write(self, table: Table, rows: DataFrame, shuffle: bool) -> dict[str, int]:
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self.spark.sql(f"SELECT CAST(NULL AS STRUCT<{table.schema}>) AS empty WHERE false").select("empty.*")
+        return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _compacted(self, table: Table, folders: dict[str, int]) -> dict[str, int]:
+        """Merge what appends pile up. The folders, and a row's rewrites, then grow with the logarithm of the runs."""
+        for merges in count():
+            alike = {folder: partition for folder, partition in folders.items() if _times_merged(folder) == merges}
+            piles = Counter(alike.values())
+            piled = {folder for folder, partition in alike.items() if piles[partition] >= FOLDERS_PER_MERGE}
+            if not piled:
+                return folders
+            is_wide = len({folders[folder] for folder in piled}) > FEW_PARTITIONS
+            merged = self._write(table, self._scan(table, piled), is_wide, merges + 1)
+            folders = {folder: folders[folder] for folder in folders if folder not in piled} | merged
+
+    def _write(self, table: Table, rows: DataFrame, shuffle: bool, merges: int = 0) -> dict[str, int]:
         """Write rows to a new folder, and return its data folders with their partitions."""
-        folder = f"{table.name}/{self.version + 1:06}-{uuid.uuid4().hex}"
-        rows = conform(rows, table.schema)
-        if table.partition is None:
-            rows.write.parquet(f"{self.root}/{folder}")
-            return {folder: 0}
-
-        rows = rows.withColumn(_PARTITION, F.expr(table.partition))
-        if shuffle:
-            rows = rows.hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
-        return self._partition_folders(folder)
+        folder = f"{table.name}/{self.version + 1:06}-{uuid.uuid4().hex}{_MERGE_MARK * merges}"
+        rows, partition = conform(rows, table.schema), [_PARTITION] if table.partition else []
+        if partition:
+            rows = rows.withColumn(_PARTITION, F.expr(table.partition))
+            rows = rows.hint("rebalance", _PARTITION) if shuffle else rows
+        writer = rows.write
+        if table.key:
+            writer = rows.sortWithinPartitions(*partition, table.key).write.options(**_SMALL_PAGES)
+        writer.parquet(f"{self.root}/{folder}", partitionBy=partition)
+        return self._partition_folders(folder) if partition else {folder: 0}
 
     def _partition_folders(self, folder: str) -> dict[str, int]:
         prefix = f"{_PARTITION}="
         names = [name for name in self._folder.entries(folder) if name.startswith(prefix)]
         return {f"{folder}/{name}": int(name.removeprefix(prefix)) for name in names}
+
+
+def _times_merged(folder: str) -> int:
+    return folder.split("/")[1].count(_MERGE_MARK)

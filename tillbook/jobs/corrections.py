@@ -1,20 +1,21 @@
 """A stored raw ledger into which the back office's corrections are merged."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.corrections import has_known_kind, winning_corrections
+from tillbook.operators.corrections import has_known_kind, latest_versions, winning_corrections
 from tillbook.operators.joins import broadcast_if_small
-from tillbook.schema import LEDGER_COLUMNS
+from tillbook.schema import LEDGER_COLUMNS, conform
 from tillbook.sources.tables import TABLE_SCHEMAS
+from tillbook.storage.key_ranges import key_ranges
 from tillbook.storage.scratch import materialize
 from tillbook.storage.store import FEW_PARTITIONS, Store, Table, Transaction
 
 # A stored line has the columns of the correction that last changed it, which are null until one does.
 _VERSIONED_LINE = TABLE_SCHEMAS["line_corrections"]
-OVERRIDES = Table("overrides", _VERSIONED_LINE)
 QUARANTINE = Table("quarantine", _VERSIONED_LINE)
 
 _MAX_PARTITIONS = 16384
@@ -32,18 +33,19 @@ class LineChanges:
 class CorrectedLedger:
     """The ledger in ``store``, partitioned by ranges of ``line_id``.
 
-    Corrections are scattered, so rewriting every partition that a run touches would rewrite most
-    of the ledger each time. Corrected lines are therefore kept apart, as overrides that a reader
-    broadcasts, and are written into their partitions once there are more than ``max_overrides``.
+    A merge costs about what its corrections do. Files are sorted by ``line_id``, so it reads only the
+    pages with its lines. The corrected lines are appended to their partition's overrides, which a reader
+    puts in place of the stored ones. A partition is rewritten only once its own overrides exceed
+    ``override_share`` of its lines.
 
     A deleted line stays as a tombstone, which keeps an older upsert that arrives late from reviving
     it. So corrections may be merged in any order and any number of times.
     """
 
-    def __init__(self, store: Store, lines_per_partition: int = 20_000_000, max_overrides: int = 2_000_000):
+    def __init__(self, store: Store, lines_per_partition: int = 20_000_000, override_share: float = 0.1):
         self.store = store
         self._lines_per_partition = lines_per_partition
-        self._max_overrides = max_overrides
+        self._override_share = override_share
 
     def start_from(self, ledger: DataFrame) -> None:
         """Store the uncorrected ledger, unless an earlier run has done so."""
@@ -61,7 +63,12 @@ class CorrectedLedger:
 
     def lines(self) -> DataFrame:
         """The remaining lines, uncleaned, each with the ``correction_id`` that last changed it."""
-        return _live(self._overridden(self.store.read(self._table(self.store.notes))))
+        stored, overrides = map(self.store.read, self._tables(self.store.notes))
+        return _live(_overridden(stored, overrides))
+
+    def overrides(self) -> DataFrame:
+        """The corrections that are not yet written into their partitions."""
+        return self.store.read(self._tables(self.store.notes)[1])
 
     def quarantine(self) -> DataFrame:
         return self.store.read(QUARANTINE)
@@ -72,41 +79,64 @@ class CorrectedLedger:
         partitions = min(count // self._lines_per_partition + 1, _MAX_PARTITIONS)
         span = highest - lowest if count else 0
         change.notes["ids_per_partition"] = min(max(span // partitions + 1, self._lines_per_partition), _MAX_ID)
+        table, _ = self._tables(change.notes)
+        change.notes.update(line_counts=_partition_sizes(table, ledger), override_counts={})
 
         untouched = ledger.withColumns(dict.fromkeys(("correction_id", "change_kind", "changed_at"), F.lit(None)))
-        change.append(self._table(change.notes), untouched, shuffle=partitions > FEW_PARTITIONS)
+        change.append(table, untouched, shuffle=partitions > FEW_PARTITIONS)
 
     def stage_merge(self, change: Transaction, corrections: DataFrame) -> LineChanges:
         """`merge` as part of a larger transaction, which can then act on the changed lines."""
-        table = self._table(self.store.notes)
-        stored, overrides = self.store.read(table, table.partitions_of(corrections)), self.store.read(OVERRIDES)
+        tables = self._tables(self.store.notes)
+        corrections = materialize(conform(corrections, _VERSIONED_LINE))
+        ranges, partitions = key_ranges(corrections.select("line_id")), tables[0].partitions_of(corrections)
+        stored, overrides = (self.store.read_ranges(table, ranges, partitions) for table in tables)
+
         applied = stored.where(F.col("correction_id").isNotNull()).union(overrides)
-        winners = winning_corrections(corrections.select(applied.columns).union(applied))
+        winners = winning_corrections(corrections.union(applied))
         news = materialize(winners.join(applied, ["correction_id", "line_id"], "left_anti"))
-
-        all_overrides = news.unionByName(overrides)
-        latest = winning_corrections(all_overrides)
-        if all_overrides.count() <= self._max_overrides:
-            change.replace(OVERRIDES, latest)
-        else:
-            touched = table.partitions_of(all_overrides)
-            kept = self.store.read(table, touched).join(all_overrides, "line_id", "left_anti")
-            change.replace(table, kept.unionByName(latest), touched)
-            change.drop(OVERRIDES)
+        self._stage_overrides(change, news)
 
         unknown = corrections.where(~has_known_kind()).distinct()
         change.append(QUARANTINE, unknown.join(self.quarantine(), "correction_id", "left_anti"))
-        replaced = self._overridden(stored).join(broadcast_if_small(news.select("line_id")), "line_id", "left_semi")
-        return LineChanges(removed=_live(replaced), added=_live(news))
-
-    def _overridden(self, stored: DataFrame) -> DataFrame:
-        overrides = self.store.read(OVERRIDES)
-        return stored.join(F.broadcast(overrides.select("line_id")), "line_id", "left_anti").unionByName(overrides)
 
-    def _table(self, notes: dict) -> Table:
+        versions = stored.union(overrides).join(broadcast_if_small(news.select("line_id")), "line_id", "left_semi")
+        return LineChanges(removed=_live(latest_versions(versions)), added=_live(news))
+
+    def _stage_overrides(self, change: Transaction, news: DataFrame) -> None:
+        """Append the new versions of lines, and rewrite the partitions that then have too many overrides."""
+        ledger, overrides = self._tables(change.notes)
+        sizes, added = Counter(change.notes.get("line_counts")), _partition_sizes(ledger, news)
+        counts = Counter(change.notes.get("override_counts")) + added
+        due = {int(partition) for partition, count in counts.items() if count > self._override_share * sizes[partition]}
+        is_due = F.expr(ledger.partition).isin(due)
+        change.append(overrides, news.where(~is_due), shuffle=len(added) > FEW_PARTITIONS)
+        if due:
+            pending = self.store.read(overrides, due).unionByName(news.where(is_due))
+            change.replace(ledger, _overridden(self.store.read(ledger, due), pending), due)
+            change.drop(overrides, due)
+        for partition in map(str, due):
+            # Any override may have been a new line.
+            sizes[partition] += counts.pop(partition)
+        change.notes.update(line_counts=sizes, override_counts=counts)
+
+    def _tables(self, notes: dict) -> list[Table]:
+        """The ledger and its overrides."""
         if "ids_per_partition" not in notes:
             raise ValueError(f"No ledger is stored at {self.store.root}: call start_from first")
-        return Table("ledger", _VERSIONED_LINE, f"pmod(line_id div {notes['ids_per_partition']}, {_MAX_PARTITIONS})")
+        partition = f"pmod(line_id div {notes['ids_per_partition']}, {_MAX_PARTITIONS})"
+        return [Table(name, _VERSIONED_LINE, partition, key="line_id") for name in ("ledger", "overrides")]
+
+
+def _partition_sizes(table: Table, rows: DataFrame) -> Counter[str]:
+    """The rows in each partition, which is named by text so that the counts can be committed as JSON."""
+    sizes = rows.groupBy(F.expr(table.partition)).count().collect()
+    return Counter({str(partition): size for partition, size in sizes})
+
+
+def _overridden(stored: DataFrame, overrides: DataFrame) -> DataFrame:
+    untouched = stored.join(broadcast_if_small(overrides.select("line_id")), "line_id", "left_anti")
+    return untouched.unionByName(latest_versions(overrides))
 
 
 def _live(versions: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import local_time
 from tillbook.operators.cleaning import clean_sales
-from tillbook.operators.totals import MEASURES_SCHEMA, add_totals, as_totals
+from tillbook.operators.totals import MEASURES_SCHEMA, add_totals, totals_by
+from tillbook.storage.scratch import materialize
 from tillbook.storage.store import Store, Table
 
 SUMMARY = Table(
@@ -42,7 +43,7 @@ class DailySummary:
         if since is not None:
             new_lines = new_lines.where(F.col("received_at") >= local_time(since))
 
-        news = as_totals(clean_sales(new_lines))
+        news = materialize(totals_by(clean_sales(new_lines), "product", "sale_day"))
         months = SUMMARY.partitions_of(news)
         with self.store.transaction() as change:
             change.replace(SUMMARY, add_totals(self.store.read(SUMMARY, months), news, "product", "sale_day"), months)

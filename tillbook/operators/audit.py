@@ -72,6 +72,18 @@ def repeated_lines(ledger: DataFrame) -> DataFrame:
     )
 
 
+def with_original(lines: DataFrame) -> DataFrame:
+    """Add ``original_id``: the smallest ``line_id`` among a line's copies in the sense of `repeated_lines`.
+
+    The ``lines`` must be computed already, with their names folded and dates read but their signs untouched.
+    """
+    keyed = lines.withColumn("content", F.struct(*LEDGER_COLUMNS))
+    groups = keyed.dropna(subset="invoice_id").groupBy("content")
+    repeated = groups.agg(F.min("line_id").alias("original_id"), F.count("*").alias("copies")).where("copies > 1")
+    marked = lookup_join(keyed, materialize(repeated.drop("copies")), ["content"], "left")
+    return marked.select(*lines.columns, F.coalesce("original_id", "line_id").alias("original_id"))
+
+
 def below_cost_sales(ledger: DataFrame) -> DataFrame:
     """The products ever sold below cost: how often, the money lost, and the worst line."""
     lines = clean_figures(ledger).withColumn("line_loss", F.when(F.col("line_profit") < 0, -F.col("line_profit")))

@@ -9,6 +9,7 @@ from tillbook.functions.dates import local_time, week_start
 from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import clean_figures, computed_once
 from tillbook.operators.joins import broadcast_if_small
+from tillbook.schema import LEDGER_COLUMNS
 from tillbook.storage.scratch import materialize
 
 
@@ -17,15 +18,27 @@ def has_known_kind() -> Column:
     return F.coalesce(F.col("change_kind").isin("upsert", "delete"), F.lit(False))
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """Each line's latest upsert or delete; ties go to the greater ``correction_id``.
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Each line's latest version; ties go to the greater ``correction_id``, and an uncorrected one is the oldest.
 
-    Spark keeps one correction per line in each task before the shuffle, so a line that is corrected
+    Spark keeps one version per line in each task before the shuffle, so a line that is corrected
     over and over costs no more than any other.
     """
     latest_first = Window.partitionBy("line_id").orderBy(F.desc("changed_at"), F.desc("correction_id"))
-    ranked = corrections.where(has_known_kind()).withColumn("_place", F.row_number().over(latest_first))
-    return ranked.where(F.col("_place") == 1).drop("_place")
+    return versions.withColumn("_place", F.row_number().over(latest_first)).where(F.col("_place") == 1).drop("_place")
+
+
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """Each line's latest upsert or delete."""
+    return latest_versions(corrections.where(has_known_kind()))
+
+
+def apply_corrections(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The raw lines that remain when each line's winning correction has replaced, added or removed it."""
+    columns = ["line_id", *LEDGER_COLUMNS, "shop_id"]
+    winners = materialize(winning_corrections(corrections))
+    untouched = ledger.join(broadcast_if_small(winners.select("line_id")), "line_id", "left_anti")
+    return untouched.select(columns).union(winners.where(F.col("change_kind") == "upsert").select(columns))
 
 
 def restate_weekly_sales(ledger: DataFrame, corrections: DataFrame, cutoff: datetime) -> DataFrame:

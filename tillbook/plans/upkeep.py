@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import LEGACY_DATE_FORMATS, local_time
 from tillbook.functions.numbers import as_doubles
+from tillbook.jobs import month_end
 from tillbook.jobs.corrections import CorrectedLedger
 from tillbook.jobs.daily_summary import DailySummary
 from tillbook.jobs.deliveries import DeliveredLedger
@@ -154,3 +155,28 @@ FROM (SELECT 'main' AS origin, * FROM {sql.cleaned("invoice_lines")}
       UNION ALL BY NAME SELECT 'csv' AS origin, * FROM {sql.cleaned("current_lines")}
       UNION ALL BY NAME SELECT 'legacy' AS origin, * FROM {sql.cleaned("legacy", LEGACY_DATE_FORMATS)})
 GROUP BY origin, month_start"""
+
+
+def close_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the ledger, and reconcile each shop's net sales per month with the sales that the reports show."""
+    ledger, changes = read_ledger(spark, data_dir), read_table(spark, data_dir, "line_corrections")
+    return as_doubles(month_end.close_monthly_sales(ledger, changes, scratch_folder(spark, "month-end")))
+
+
+CLOSE_MONTHLY_SALES_SQL = f"""
+WITH corrected AS ({CORRECTED_LEDGER_SELECT}), {sql.LINES}, judged AS (
+    SELECT shop_id, month_start, line_total, 'reported' AS kind FROM lines
+    UNION ALL
+    SELECT shop_id, month_start, line_total,
+           CASE WHEN invoice_id IS NOT NULL AND line_id > min(line_id) OVER copies THEN 'copy'
+                WHEN raw_price < 0 AND raw_units < 0 THEN 'refund' ELSE 'sale' END
+    FROM {sql.cleaned("corrected")}
+    WINDOW copies AS (PARTITION BY invoice_id, product, invoice_date, raw_price, unit_cost, raw_units))
+SELECT shop_id, month_start, coalesce(sum(line_total) FILTER (kind = 'reported'), 0)::DOUBLE AS reported_sales,
+       coalesce(sum(if(kind = 'reported', -line_total, line_total)), 0)::DOUBLE AS correction_effect,
+       coalesce(sum(line_total) FILTER (kind = 'copy'), 0)::DOUBLE AS copy_sales,
+       coalesce(sum(line_total) FILTER (kind = 'refund'), 0)::DOUBLE AS refund_value,
+       count(*) FILTER (kind IN ('sale', 'refund')) AS closed_lines,
+       coalesce(sum(CASE kind WHEN 'sale' THEN line_total WHEN 'refund' THEN -line_total END), 0)::DOUBLE
+           AS closed_sales
+FROM judged GROUP BY shop_id, month_start"""

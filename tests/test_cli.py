@@ -21,6 +21,13 @@ def test_one_csv_file_becomes_a_dashboard(spark, tmp_path):
     assert rows(published.read("sales_by_weekday")) == [("Monday", 1, 1)]
 
 
+def test_a_strict_dashboard_names_the_date_that_it_cannot_read(tmp_path):
+    (tmp_path / "sales.csv").write_text(f"{HEADER}\nT1,Polo,01/21/2023,60,20,5\n")
+    with pytest.raises(ValueError, match="01/21/2023"):
+        cli.main(["dashboard", f"{tmp_path}/sales.csv", f"{tmp_path}/out", "My shop", "--strict"])
+    assert not (tmp_path / "out").exists()
+
+
 def test_queries_are_listed_shown_and_never_written_over_anything(odd_dir, tmp_path, capsys):
     cli.main(["queries"])
     cli.main(["query", "average_sale", odd_dir])

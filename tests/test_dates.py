@@ -67,12 +67,6 @@ def test_calendar_keys_around_new_year(spark):
     assert rows(keys) == [(*day.isocalendar()[:2], day - timedelta(day.weekday()), f"{day:%A}") for day in days]
 
 
-def test_instants_ignore_daylight_saving(spark):
-    moments = [datetime(2021, 3, 14, 2, 30, 0, 7), datetime(2021, 11, 7, 1, 30), datetime(1960, 1, 1)]
-    micros = evaluate(spark, "timestamp_ntz", moments, lambda _: F.unix_micros(dates.as_instant("value")))
-    assert micros == [(moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in moments]
-
-
 def test_guessing_reads_the_common_forms(spark):
     day = datetime(2021, 8, 21)
     forms = [

@@ -6,8 +6,22 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
-
-from tests.helpers import arrow_table, assert_matches_sql, assert_same_rows, fold, frame, ledger, line, rows
+from pyspark.sql import functions as F
+
+from tests.helpers import (
+    HEADER,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    fold,
+    frame,
+    ledger,
+    line,
+    results_of,
+    rows,
+    rows_scanned,
+    settings,
+)
 from tests.odd_tables import odd_corrections, odd_deliveries, odd_lines, write_deliveries
 from tillbook import clean_sales
 from tillbook.functions.numbers import as_doubles
@@ -174,6 +188,16 @@ def test_a_refund_waits_for_a_sale_of_the_same_instant_and_looks_back_thirty_day
     assert sorted(rows(job.alerts(), "product")) == [("too late",), ("too old",)]
 
 
+def test_a_few_refunds_read_few_of_the_remembered_sales(spark, tmp_path):
+    job, invoices = RefundAlerts(spark, str(tmp_path)), F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>")
+    job.process(ledger(spark, [line()]).withColumn("invoice_id", F.explode(invoices)), 0)
+    with results_of(job.store, "read_ranges") as reads:
+        job.process(ledger(spark, [line("polo", -10, 0, -1, invoice=each) for each in ("7", "99999", "unknown")]), 1)
+    job.finish()
+    assert rows(job.alerts(), "invoice_id") == [("unknown",)]
+    assert 0 < sum(map(rows_scanned, reads)) <= 4000
+
+
 def test_invoice_sessions(spark, tmp_path):
     sessions = defaultdict(list)
     for each in IN_ORDER:
@@ -193,6 +217,22 @@ def test_invoice_sessions(spark, tmp_path):
     assert 0 < job.open_sessions().count() < job.finished_sessions().count()
 
 
+def test_a_backlog_out_of_order_loses_no_line(spark, tmp_path):
+    job = feed(spark, tmp_path, InvoiceSessions, sorted(IN_ORDER, key=lambda each: each["shop_id"] or 0))
+    invoiced = [each for each in IN_ORDER if each["invoice_id"] is not None]
+    late, sessions = [row.asDict() for row in job.late_lines().collect()], job.sessions().collect()
+    assert late and all(each in invoiced for each in late)
+    assert len(late) + sum(session.line_count for session in sessions) == len(invoiced)
+    assert sum(map(value, late)) + sum(session.sales for session in sessions) == sum(map(value, invoiced))
+
+
+def test_a_line_just_on_time_still_bridges_two_sessions(spark, tmp_path):
+    job, start = InvoiceSessions(spark, str(tmp_path)), datetime(2021, 11, 7, 0, 45)
+    for batch, seconds in enumerate([[0, 35 * 60], [30 * 60, 30 * 60 - 1]]):
+        job.process(ledger(spark, [line(received_at=start + timedelta(seconds=each)) for each in seconds]), batch)
+    assert rows(job.sessions(), "line_count") == [(3,)] and job.late_lines().count() == 1
+
+
 def test_corrected_product_totals(spark, odd_dir, tmp_path):
     lines = {each["line_id"]: each for each in odd_lines()}
     corrections = odd_corrections(odd_lines())
@@ -227,7 +267,6 @@ def test_csv_ingest_and_delivery_loader(spark, odd_dir, tmp_path):
     for some in (deliveries[:20], deliveries[20:]):
         write_deliveries(inbox, some)
         ingest, loader = CsvIngest(spark, f"{tmp_path}/ingest"), DeliveryLoader(spark, f"{tmp_path}/loader")
-        ingest.quarantine_empty_files(str(inbox))
         ingest.run(stream_text_lines(spark, str(inbox)))
         loader.run(stream_text_lines(spark, str(inbox)))
 
@@ -235,3 +274,26 @@ def test_csv_ingest_and_delivery_loader(spark, odd_dir, tmp_path):
     assert_same_rows(rows(ingest.lines()), rows(clean_sales(accepted_lines(records))))
     assert_same_rows(rows(ingest.quarantine()), rows(rejects(records)))
     assert_matches_sql(as_doubles(loader.ledger.file_totals()), sql_statement("load_csv_deliveries"), odd_dir)
+
+
+def test_a_running_stream_reports_unread_files_and_leaves_the_callers_settings_alone(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    arrivals = [{"a.csv": f"{HEADER}\nA,x", "_b.csv": HEADER}, {"c 1.csv": ""}, {"d.csv": "\N{BYTE ORDER MARK}"}]
+    job = CsvIngest(spark, f"{tmp_path}/job")
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        before = spark.conf.getAll
+        query = job.start(stream_text_lines(spark, str(inbox)), every="100 milliseconds")
+        try:
+            for files in arrivals:
+                for name, text in reversed(files.items()):
+                    (tmp_path / "draft").write_text(text, "utf-8")
+                    (tmp_path / "draft").rename(inbox / name)
+                query.processAllAvailable()
+                assert spark.conf.getAll == before
+        finally:
+            query.stop()
+
+    reported = sorted((os.path.basename(row.file_name), row.reason) for row in job.quarantine().collect())
+    assert reported == [("_b.csv", "hidden_file"), ("c 1.csv", "empty_file"), ("d.csv", "empty_file")]
+    assert job.lines().count() == 1

@@ -11,6 +11,7 @@ from tillbook.jobs.corrections import CorrectedLedger
 from tillbook.jobs.daily_summary import DailySummary
 from tillbook.jobs.deliveries import DeliveredLedger
 from tillbook.jobs.ledgers import store_clean_ledger
+from tillbook.jobs.month_end import close_monthly_sales
 from tillbook.plans.catalog import QUERIES
 from tillbook.session import build_session
 from tillbook.sources.csv_folder import stream_text_lines
@@ -68,7 +69,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Read a CSV ledger or a folder of them, and publish its reports and feed."""
-    publishing.publish_csv_dashboard(spark, args.inbox, args.destination, args.name, args.format, args.guess_dates)
+    published = publishing.publish_csv_dashboard(
+        spark, args.inbox, args.destination, args.name, args.format, args.guess_dates, args.strict
+    )
+    if undated := published.read("unreadable_dates").count():
+        print(f"Lines left out of the weekly and weekday charts for their date: {undated}.")
+        print(f"See {published.path('unreadable_dates')}" + ("" if args.guess_dates else ", or try --guess-dates"))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -109,6 +115,12 @@ def _refresh_summary(spark: SparkSession, args: Namespace) -> None:
     DailySummary(spark, args.root).refresh(read_ledger(spark, args.data_dir), args.until)
 
 
+def _close_months(spark: SparkSession, args: Namespace) -> None:
+    """Write the corrected ledger without copies, and reconcile its net sales with the reports."""
+    corrections = read_table(spark, args.data_dir, "line_corrections")
+    close_monthly_sales(read_ledger(spark, args.data_dir), corrections, args.root)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     job = _STREAMS[args.job](spark, args.root)
@@ -122,7 +134,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         stream = stream_table(spark, args.inbox, "invoice_lines", args.files_per_batch)
 
     if isinstance(job, CsvIngest):
-        job.quarantine_empty_files(args.inbox)
+        job.quarantine_hidden_files(args.inbox)
     job.run(stream, args.every)
 
 
@@ -152,7 +164,7 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("dashboard", _dashboard, "inbox", "destination", "name", "--format", "--guess-dates")
+    add("dashboard", _dashboard, "inbox", "destination", "name", "--format", "--guess-dates", "--strict")
     add("publish", _publish, "data_dir", "destination", "name", "--format")
     add("widgets", _widgets, "data_dir", "destination", "name")
     add("shop-dashboards", _shop_dashboards, "data_dir", "destination", "--shop")
@@ -160,6 +172,7 @@ def _parser() -> ArgumentParser:
     add("load-deliveries", _load_deliveries, "data_dir", "root")
     add("merge-corrections", _merge_corrections, "data_dir", "root")
     add("refresh-summary", _refresh_summary, "data_dir", "root", "--until")
+    add("close-months", _close_months, "data_dir", "root")
     add("stream", _stream, "job", "inbox", "root", "--every", "--files-per-batch", "--start-from")
     add("query", _query, "query", "data_dir", "--output", "--format")
     add("obsolete", _obsolete, "root")

@@ -86,11 +86,6 @@ def weekday_name(weekday: Column | str) -> Column:
     return F.get(F.lit(list(WEEKDAYS)), weekday)
 
 
-def as_instant(column: str) -> Column:
-    """A time without zone read as UTC. Watermarks and session windows take only zoned times."""
-    return F.expr(f"timestamp_micros(({column} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND)")
-
-
 def local_time(moment: datetime) -> Column:
     """A literal time without zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.schema import DELIVERY, RAW_LINE
+from tillbook.session import own_session
 
 TABLE_SCHEMAS = {
     "invoice_lines": f"line_id bigint, {RAW_LINE}, shop_id bigint, received_at timestamp_ntz",
@@ -44,5 +45,17 @@ def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: in
 
 def inbox_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader of every new file in a folder. By default Spark would skip those last modified over a week ago."""
-    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    reader = folder_session(spark).readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def folder_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for reading a folder of many files."""
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        # By default, looking up a list of files takes a task for every file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # Files are then split in the same way by every scan, even if executors come and go in between.
+        "spark.sql.files.minPartitionNum": spark.conf.get("spark.sql.files.minPartitionNum", None) or cores,
+    }
+    return own_session(spark, settings)

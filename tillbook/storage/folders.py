@@ -13,6 +13,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._io = spark._jvm.org.apache.hadoop.io.IOUtils
+        self._name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(self.path).getFileSystem(configuration)
 
@@ -22,6 +23,18 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._locate(name)))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._locate(name))
+
+    def find(self, pattern: str) -> list[str]:
+        """The URIs of the files at any depth whose names fit a glob ``pattern``, those that Spark hides included."""
+        found, level = [], self.path
+        while self._files.globStatus(self._hadoop_path(level)):
+            fitting = self._files.globStatus(self._hadoop_path(level), self._name_filter(pattern)) or []
+            found += [entry.getPath().toUri().toString() for entry in fitting if entry.isFile()]
+            level += "/*"
+        return found
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:
@@ -55,5 +68,4 @@ def listed_files(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
     paths = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    # The listing writes a path without a host as scheme:///path, and a scan's rows as scheme:/path.
-    return DataFrame(paths.toDF(), spark).select(F.regexp_replace("value", r"\A(\w+):///", "$1:/").alias("path"))
+    return DataFrame(paths.toDF(), spark).toDF("path")

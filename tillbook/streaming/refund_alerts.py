@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import local_time
 from tillbook.operators.invoices import REFUND_KEY, is_refund, is_sale, refundable_sales, with_refund_key
 from tillbook.operators.joins import lookup_join
+from tillbook.storage.key_ranges import key_ranges
 from tillbook.storage.scratch import materialize
 from tillbook.storage.store import Table, Transaction
 from tillbook.streaming.job import StoreJob, advance_clock
@@ -17,7 +18,10 @@ _LINE = "line_id bigint, invoice_id string, product string, received_at timestam
 ALERTS = Table("alerts", f"{_LINE}, refund_value decimal(38,2)")
 PENDING = Table("pending_refunds", f"{ALERTS.schema}, price decimal(18,2)")
 RECENT_SALES = Table(
-    "recent_sales", f"{_LINE}, unit_price decimal(18,2)", partition="floor(unix_date(date(received_at)) / 7)"
+    "recent_sales",
+    f"{_LINE}, unit_price decimal(18,2), invoice_hash bigint",
+    partition="floor(unix_date(date(received_at)) / 7)",
+    key="invoice_hash",
 )
 
 
@@ -28,8 +32,9 @@ class RefundAlerts(StoreJob):
     or up to ``horizon_days`` later. Sales are remembered by week of receipt and forgotten a week at
     a time. A refund at the stream's very latest instant stays pending, as its sale may yet come.
 
-    A stream-stream join would pair every refund with every sale of its key. Here the sales are
-    first reduced to two times per key and period, so each refund makes a single lookup.
+    Remembered sales are sorted by the hash of their invoice, and a batch reads only the pages on which
+    its refunds' invoices can be. A stream-stream join would then pair every refund with every sale of its
+    key. Here the sales are first reduced to two times per key and period, so each refund makes one lookup.
     """
 
     def __init__(self, spark: SparkSession, root: str, horizon_days: int = 30):
@@ -40,12 +45,13 @@ class RefundAlerts(StoreJob):
         clock = advance_clock(batch, change)
         if clock is None:
             return
-        remembered, pending = self.store.read(RECENT_SALES), self.store.read(PENDING)
-        new_sales = batch.where(is_sale()).select(remembered.columns)
+        batch, pending = batch.withColumn("invoice_hash", F.xxhash64("invoice_id")), self.store.read(PENDING)
         value = F.col("unit_price") * F.col("units")
         new_refunds = with_refund_key(batch.where(is_refund())).withColumn("refund_value", value)
 
         refunds = materialize(new_refunds.select(pending.columns).union(pending))
+        remembered = self.store.read_ranges(RECENT_SALES, key_ranges(refunds.select(F.xxhash64("invoice_id"))))
+        new_sales = batch.where(is_sale() & F.col("invoice_id").isNotNull()).select(remembered.columns)
         unmatched = self._unmatched(refunds, refundable_sales(new_sales.union(remembered), refunds))
         is_settled = F.col("received_at") < local_time(clock)
         change.append(ALERTS, unmatched.where(is_settled))

@@ -1,41 +1,81 @@
 """Assemble arriving lines into purchases, closing an invoice once it has been quiet for a while."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.functions.dates import as_instant
+from tillbook.functions.dates import local_time
 from tillbook.functions.numbers import total
 from tillbook.operators.cleaning import add_line_total, fix_negatives
-from tillbook.streaming.job import StreamJob
+from tillbook.sources.tables import TABLE_SCHEMAS
+from tillbook.storage.scratch import materialize
+from tillbook.storage.store import Table, Transaction
+from tillbook.streaming.job import StoreJob, advance_clock, read_clock
 
-_SESSION = (
+FINISHED = Table(
+    "finished_sessions",
     "invoice_id string, first_received timestamp_ntz, last_received timestamp_ntz, "
-    "line_count bigint, sales decimal(38,2)"
+    "line_count bigint, sales decimal(38,2)",
 )
+OPEN = Table("open_sessions", FINISHED.schema)
+LATE_LINES = Table("late_lines", TABLE_SCHEMAS["invoice_lines"])
 
 
-class InvoiceSessions(StreamJob):
+class InvoiceSessions(StoreJob):
     """Takes raw lines in order of ``received_at``, give or take ``lateness``.
 
-    Lines of one invoice form a session while each comes at most ``gap`` after the one before.
-    Open sessions live in Spark's state store, and each is appended to a table once it is finished.
-    All sessions of a batch pass through that state, so feed a large backlog in several batches.
+    Lines of one invoice form a session while each comes at most ``gap`` after the one before. A session
+    is appended to a table once no line that is on time can still join it.
+
+    A line is late if an earlier batch had one that was received more than ``lateness`` after it. Its session
+    may be finished, so it goes to a table of its own. A watermark would discard it instead. Every line with an
+    invoice id is thus in exactly one session or among the late lines.
     """
 
-    def __init__(self, spark: SparkSession, root: str, gap: str = "30 minutes", lateness: str = "5 minutes"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        gap: timedelta = timedelta(minutes=30),
+        lateness: timedelta = timedelta(minutes=5),
+    ):
         super().__init__(spark, root)
         self._gap = gap
         self._lateness = lateness
-        self._table = f"{self.root}/sessions"
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        sessions = (
-            add_line_total(fix_negatives(stream))
-            .withColumn("instant", as_instant("received_at"))
-            .withWatermark("instant", self._lateness)
-            .where(F.col("invoice_id").isNotNull())
-            .groupBy("invoice_id", F.session_window("instant", self._gap))
+
+    def apply(self, batch: DataFrame, change: Transaction) -> None:
+        is_late = _before(F.col("received_at") + self._lateness, read_clock(change))
+        lines = batch.where(F.col("invoice_id").isNotNull()).withColumn("late", is_late)
+        sessions = materialize(self._joined(self._pieces(lines)))
+        clock = advance_clock(sessions.withColumnRenamed("last_received", "received_at"), change)
+
+        is_finished = _before(F.col("last_received") + (self._gap + self._lateness), clock)
+        change.append(FINISHED, sessions.where(~F.col("late") & is_finished))
+        change.replace(OPEN, sessions.where(~F.col("late") & ~is_finished))
+        if not sessions.where("late").isEmpty():
+            change.append(LATE_LINES, lines.where("late"))
+
+    def finished_sessions(self) -> DataFrame:
+        return self.store.read(FINISHED)
+
+    def open_sessions(self) -> DataFrame:
+        return self.store.read(OPEN)
+
+    def sessions(self) -> DataFrame:
+        """All sessions so far, finished or not."""
+        return self.finished_sessions().unionByName(self.open_sessions())
+
+    def late_lines(self) -> DataFrame:
+        """The lines that came too late for a session, whole and unchanged."""
+        return self.store.read(LATE_LINES)
+
+    def _pieces(self, lines: DataFrame) -> DataFrame:
+        """The open sessions, and the new lines summed per period as long as the gap, which shrinks a busy invoice."""
+        period = F.call_function("div", F.col("received_at") - local_time(datetime.min), F.lit(self._gap))
+        pieces = (
+            add_line_total(fix_negatives(lines))
+            .groupBy("invoice_id", "late", period.alias("period"))
             .agg(
                 F.min("received_at").alias("first_received"),
                 F.max("received_at").alias("last_received"),
@@ -43,22 +83,23 @@ class InvoiceSessions(StreamJob):
                 total("line_total").alias("sales"),
             )
         )
-        return sessions.drop("session_window").writeStream.format("parquet").option("path", self._table)
+        return pieces.drop("period").unionByName(self.open_sessions().withColumn("late", F.lit(False)))
 
-    def finished_sessions(self) -> DataFrame:
-        return self.spark.read.schema(_SESSION).parquet(self._table)
-
-    def open_sessions(self) -> DataFrame:
-        """The sessions that were not finished after the last batch, read from the query's state."""
-        state = self.spark.read.format("statestore").load(self.checkpoint)
-        return state.select(
-            "key.invoice_id",
-            F.col("value.min").alias("first_received"),
-            F.col("value.max").alias("last_received"),
-            F.col("value.count").alias("line_count"),
-            F.coalesce("value.sum", F.lit(0)).alias("sales"),
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        """Join the pieces of an invoice that are at most the gap apart. The calendar bounds their number."""
+        in_order = Window.partitionBy("invoice_id", "late").orderBy("first_received")
+        reached = F.max("last_received").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            pieces.withColumn("follows_pause", F.col("first_received") > reached + self._gap)
+            .withColumn("session", F.count_if("follows_pause").over(in_order))
+            .groupBy("invoice_id", "late", "session")
+            .agg(
+                F.min("first_received").alias("first_received"),
+                F.max("last_received").alias("last_received"),
+                *(F.sum(name).alias(name) for name in ("line_count", "sales")),
+            )
         )
 
-    def sessions(self) -> DataFrame:
-        """All sessions so far, finished or not. Read it between runs."""
-        return self.finished_sessions().unionByName(self.open_sessions())
+
+def _before(time: Column, clock: datetime | None) -> Column:
+    return time < local_time(clock or datetime.min)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import local_time, week_start
 from tillbook.functions.numbers import total
-from tillbook.operators.cleaning import clean_figures, normalize_product, where_known
+from tillbook.operators.cleaning import clean_figures, normalize_product
 from tillbook.schema import CLEAN_LINE
+from tillbook.storage.scratch import materialize
 from tillbook.storage.store import Table, Transaction
 from tillbook.streaming.job import StoreJob, advance_clock, read_clock
 
@@ -36,24 +37,30 @@ class WeeklyClose(StoreJob):
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         seen_at = F.greatest("received_at", local_time(read_clock(change) or datetime.min))
-        lines = (
-            where_known(clean_figures(batch), "invoice_date")
-            .withColumn("week_start", week_start(F.col("invoice_date").cast("date")))
-            .withColumn("late", F.datediff(seen_at.cast("date"), "week_start") >= self._days_open)
+        lines = clean_figures(batch).withColumn("week_start", week_start(F.col("invoice_date").cast("date")))
+        is_late = F.datediff(seen_at.cast("date"), "week_start") >= self._days_open
+        # One pass over the batch adds up the lines that are on time and keeps the late ones whole.
+        groups = materialize(
+            lines.groupBy("shop_id", "week_start", F.when(is_late, F.struct(*lines.columns)).alias("late_line")).agg(
+                F.count("*").alias("lines"),
+                total("line_total").alias("sales"),
+                F.max("received_at").alias("received_at"),
+            )
         )
-        advance_clock(batch, change)
+        advance_clock(groups, change)
 
-        late, value = F.col("late"), F.col("line_total")
+        late = F.col("late_line").isNotNull()
         figures = {
-            "closed_lines": (~late).cast("long"),
-            "closed_sales": F.when(~late, value),
-            "late_lines": late.cast("long"),
-            "late_sales": F.when(late, value),
+            f"{timing}_{measure}": F.when(applies, F.col(measure))
+            for timing, applies in (("closed", ~late), ("late", late))
+            for measure in ("lines", "sales")
         }
-        contributions = lines.withColumns(figures).select("shop_id", "week_start", *figures).unionByName(self.weeks())
+        dated = groups.dropna(subset="week_start").withColumns(figures)
+        contributions = dated.select("shop_id", "week_start", *figures).unionByName(self.weeks())
         sums = (total(name).alias(name) for name in figures)
         change.replace(WEEKS, contributions.groupBy("shop_id", "week_start").agg(*sums))
-        change.append(LATE_LINES, normalize_product(lines.where(late)))
+        late_lines = groups.where(late).select(F.inline(F.array_repeat("late_line", F.col("lines").cast("int"))))
+        change.append(LATE_LINES, normalize_product(late_lines))
 
     def weeks(self) -> DataFrame:
         """On-time and late lines and sales per shop and week, weeks that are still open included."""

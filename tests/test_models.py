@@ -45,6 +45,20 @@ def test_the_forecast_beats_last_year(spark, data_dir):
     assert abs(predicted - actual).sum() < 0.8 * abs(last_year - actual).sum()
 
 
+def test_mistyped_years_do_not_pass_for_history(spark, data_dir):
+    def forecast(lines):
+        result = forecast_weekly_units(clean_sales(lines), CUTOFF)
+        return np.array(rows(result, "actual_units", "last_year_units", "forecast_units")).T
+
+    one_year = read_ledger(spark, data_dir).where("received_at >= TIMESTAMP_NTZ '2021-11-01'")
+    actual, last_year, predicted = forecast(one_year)
+    assert abs(predicted - actual).sum() < abs(last_year - actual).sum()
+
+    well_dated = one_year.where("invoice_date >= '2021-11-01'")
+    mistyped = well_dated.union(ledger(spark, [line(day="2012-11-05")]))
+    assert forecast(mistyped)[2].sum() == pytest.approx(forecast(well_dated)[2].sum(), rel=0.01)
+
+
 def test_the_forecast_repeats_a_yearly_peak_ignores_one_offs_and_never_sees_the_future(spark):
     def week(number, lines):
         return [line(units=2, day=str(CUTOFF + timedelta(weeks=number)))] * lines

@@ -5,6 +5,7 @@ import operator
 from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
+from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ _PRIOR_LINES = 30
 # A week is a one-off if it has more than this many times the lines of a typical week around it.
 _SPIKE_FACTOR = 3
 
+# With no more than this share of a typical week's lines, a week holds only strays, such as mistyped years.
+_THIN_SHARE = 0.1
+
 
 def forecast_weekly_units(sales: DataFrame, first_week: date, weeks: int = 8) -> DataFrame:
     """Forecast ``weeks`` weeks from the Monday ``first_week``, from the sales dated before it only.
@@ -71,7 +75,6 @@ def _histories(sales: DataFrame, first_week: date, weeks: int) -> DataFrame:
         .groupBy("product")
         .agg(
             F.map_from_entries(entries).alias("history"),
-            F.min(week).alias("earliest"),
             F.bool_or(week.between(-_LEVEL_WEEKS, -1)).alias("on_sale"),
             ratio(past_units, past_lines).alias("units_per_line"),
         )
@@ -81,11 +84,12 @@ def _histories(sales: DataFrame, first_week: date, weeks: int) -> DataFrame:
 def _with_past_seasons(histories: DataFrame, weeks: int) -> DataFrame:
     """Add the lines of the forecast's weeks in earlier years (``season``), and of the weeks before (``lead_in``).
 
-    A year counts only if the ledger covers its lead-in. A spike counts only if every year had it.
+    A year counts only if the ledger covers those weeks. A spike counts only if every year had it.
     """
-    earliest = histories.agg(F.min("earliest")).first()[0] or 0
+    # One row for each week of the history.
+    volumes = dict(histories.select(F.explode("history")).groupBy("key").agg(F.sum("value.line_count")).collect())
     starts = [-year * _WEEKS_IN_YEAR for year in range(1, _YEARS_BACK + 1)]
-    starts = [start for start in starts if earliest <= start - _LEVEL_WEEKS]
+    starts = [start for start in starts if _is_covered(volumes, start, weeks)]
 
     season, lead_in = F.array_repeat(F.lit(0), weeks), F.lit(0)
     years = [_weekly_lines(start, weeks) for start in starts]
@@ -96,6 +100,14 @@ def _with_past_seasons(histories: DataFrame, weeks: int) -> DataFrame:
     return histories.withColumns({"season": season, "lead_in": lead_in})
 
 
+def _is_covered(volumes: dict[int, int], start: int, weeks: int) -> bool:
+    """Whether the ledger was being kept in a past season and its lead-in, but for one closed week at most."""
+    lead_in = [volumes.get(week, 0) for week in range(start - _LEVEL_WEEKS, start)]
+    season = median(volumes.get(week, 0) for week in range(start, start + weeks))
+    recent = median(volumes.get(week, 0) for week in range(-_LEVEL_WEEKS, 0))
+    return min(sorted(lead_in)[1], season) > _THIN_SHARE * max(median(lead_in), season, recent)
+
+
 def _in_week(measure: str, week: Column) -> Column:
     return F.coalesce(F.try_element_at("history", week)[measure], F.lit(0))
 

@@ -2,7 +2,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from tests.helpers import assert_same_rows, ledger, line, rows
+from pyspark.sql import functions as F
+
+from tests.helpers import assert_same_rows, ledger, line, results_of, rows, settings
+from tillbook.operators import baskets
 from tillbook.operators.baskets import frequent_product_sets, products_bought_together
 
 _CHANCE = random.Random(11)
@@ -10,9 +13,9 @@ _NAMES = [f"item {letter}" for letter in "abcdefghijkl"]
 BASKETS = [sorted(_CHANCE.sample(_NAMES, size)) for size in [12, 12, 11, 10, 10, 9, 9, 8] + [1, 2, 3, 4] * 5]
 
 
-def shopping(spark, baskets):
+def shopping(spark, bought):
     lines = [
-        line(name, invoice=f"T-{number}") for number, names in enumerate(baskets) for name in [*names, names[0].upper()]
+        line(name, invoice=f"T-{number}") for number, names in enumerate(bought) for name in [*names, names[0].upper()]
     ]
     return ledger(spark, [*lines, line(None), line(" ", invoice="no basket"), line("item a", invoice=None)])
 
@@ -35,3 +38,25 @@ def test_sets_of_every_size_are_found(spark):
     assert max(size for _, size, _, _ in expected) >= 5
     found = frequent_product_sets(shopping(spark, BASKETS), min_baskets=2, min_support=0.15, tile_size=5)
     assert_same_rows(rows(found), expected)
+
+
+def task_loads(spread_rows):
+    return [load for _, load in rows(spread_rows.groupBy(F.spark_partition_id()).count())]
+
+
+def test_one_large_basket_is_shared_out_although_spark_would_merge_small_tasks(spark):
+    names = [f"item {number:03}" for number in range(200)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}), results_of(baskets, "spread") as spreads:
+        assert products_bought_together(shopping(spark, [names]), min_baskets=1, tile_size=16).count() == 200 * 199 / 2
+        loads = task_loads(spreads[0])
+    assert len(loads) > 12 and max(loads) < sum(loads) / 4
+
+
+def test_in_a_large_basket_sets_grow_only_by_frequent_partners_and_in_many_tasks(spark):
+    names = [f"item {number:03}" for number in range(300)]
+    outfits = [names[start : start + 3] for start in range(0, 300, 3)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}), results_of(baskets, "_grow") as passes:
+        found = frequent_product_sets(shopping(spark, [names, *outfits]), min_baskets=2, min_support=0, tile_size=16)
+        loads = task_loads(passes[0])
+    assert sorted(rows(found.where("set_size > 2"), "products", "baskets")) == [(outfit, 2) for outfit in outfits]
+    assert sum(loads) == 300 and len(loads) > 12

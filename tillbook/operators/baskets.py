@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import ratio, total
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.cleaning import computed_once
+from tillbook.operators.joins import lookup_join, spread
 from tillbook.operators.totals import fold_spellings
 from tillbook.storage.scratch import materialize, scratch_table
 
@@ -71,6 +72,31 @@ class _Baskets:
             second["baskets"].alias("baskets_b"),
         ).where(F.col("baskets") >= min_baskets)
 
+    def partners_present(self, partners: DataFrame) -> DataFrame:
+        """For each product in each basket, the ``rest``: those of its ``partners`` that are there too.
+
+        A small basket is compared with its products' partners as one array. A large one is never gathered.
+        Each of its products looks its own partners up in it, so it costs no more than there are frequent pairs.
+        """
+        marked = lookup_join(self.contents, self._large, ["invoice_id"], "left")
+        small, large = (marked.where(test).drop("size") for test in ("size IS NULL", "size IS NOT NULL"))
+
+        kinds = small.groupBy("invoice_id").agg(F.sort_array(F.collect_list("product")).alias("basket"))
+        kinds = kinds.where(F.size("basket") > 2).groupBy("basket").agg(F.count("*").alias("copies"))
+        in_small = lookup_join(kinds.withColumn("product", F.explode("basket")), partners, ["product"]).select(
+            "product", F.array_intersect("partners", "basket").alias("rest"), "copies"
+        )
+
+        wanted = lookup_join(spread(large, "invoice_id", "product"), partners, ["product"])
+        wanted = wanted.select("invoice_id", "product", F.explode("partners").alias("partner"))
+        in_large = (
+            wanted.join(large.withColumnRenamed("product", "partner"), ["invoice_id", "partner"], "left_semi")
+            .groupBy("invoice_id", "product")
+            .agg(F.sort_array(F.collect_list("partner")).alias("rest"))
+            .select("product", "rest", F.lit(1))
+        )
+        return in_small.union(in_large)
+
     def _count_pairs(self, contents: DataFrame) -> DataFrame:
         """Count the baskets that each two product ids share.
 
@@ -84,8 +110,9 @@ class _Baskets:
             .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
         )
         tile, other = F.col("tile"), F.col("other")
-        two_tiles = F.least(tile, other).alias("low"), F.greatest(tile, other).alias("high")
-        meetings = placed.groupBy("invoice_id", *two_tiles).agg(
+        meeting = ("invoice_id", "low", "high")
+        placed = spread(placed.withColumns({"low": F.least(tile, other), "high": F.greatest(tile, other)}), *meeting)
+        meetings = placed.groupBy(*meeting).agg(
             F.collect_list(F.when(tile <= other, F.col("id"))).alias("low_ids"),
             F.collect_list(F.when(tile >= other, F.col("id"))).alias("high_ids"),
         )
@@ -110,30 +137,23 @@ def frequent_product_sets(
 ) -> DataFrame:
     """The sets of two or more products in at least ``min_baskets`` baskets and ``min_support`` of all.
 
-    Sets grow by one product per pass, and only inside the baskets in which they are already
-    frequent. Baskets are first cut down to the products of frequent pairs. There are no more of
-    those than the mean basket size over ``min_support``, however large the ledger.
+    Sets grow by one product per pass, and only inside the baskets in which they are already frequent.
+    A set carries the ``rest`` of its basket that can still join it: the later products that are frequent
+    partners of all its members. These rows are spread over the tasks before each pass.
     """
     baskets = _Baskets(ledger, tile_size)
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.count))
-    as_set = F.array("product_a", "product_b").alias("products")
-    pairs = materialize(baskets.frequent_pairs(needed).select(as_set, "baskets"))
-
-    paired_products = pairs.select(F.explode("products").alias("product")).distinct()
-    distinct_baskets = (
-        lookup_join(baskets.contents, paired_products, ["product"])
-        .groupBy("invoice_id")
-        .agg(F.sort_array(F.collect_list("product")).alias("rest"))
-        .where(F.size("rest") > 2)
-        .groupBy("rest")
-        .agg(F.count("*").alias("copies"))
-    )
-    singles = _with_rest(_grow(distinct_baskets.withColumn("products", F.array().cast("array<string>"))))
+    pairs = materialize(baskets.frequent_pairs(needed))
+    later = F.sort_array(F.collect_list("product_b")).alias("partners")
+    partners = materialize(pairs.groupBy(F.col("product_a").alias("product")).agg(later))
 
-    found, candidates = [pairs], _grow(singles)
+    singles = baskets.partners_present(partners).withColumn("products", F.array("product"))
+    found, candidates = [pairs.select(F.array("product_a", "product_b").alias("products"), "baskets")], _grow(singles)
     while not found[-1].isEmpty():
-        survivors = lookup_join(candidates, found[-1].select("products"), ["products"])
-        candidates = _grow(scratch_table(_with_rest(survivors)))
+        sets = found[-1].select("products", F.element_at("products", -1).alias("product"))
+        growing = lookup_join(candidates, materialize(lookup_join(sets, partners, ["product"])), ["products"])
+        narrowed = growing.select("products", F.array_intersect("partners", "rest").alias("rest"), "copies")
+        candidates = _grow(scratch_table(computed_once(narrowed, "rest").where(F.size("rest") > 0)))
         counted = candidates.groupBy("products").agg(F.sum("copies").alias("baskets"))
         found.append(materialize(counted.where(F.col("baskets") >= needed)))
 
@@ -146,13 +166,7 @@ def frequent_product_sets(
 
 
 def _grow(occurrences: DataFrame) -> DataFrame:
-    """Extend each set by each product in the ``rest`` of its basket."""
-    grown = occurrences.select("products", "rest", "copies", F.posexplode("rest").alias("place", "added"))
+    """Extend each set by each product in the ``rest`` of its basket. Equal occurrences are extended once."""
+    distinct = occurrences.groupBy("products", "rest").agg(F.sum("copies").alias("copies"))
+    grown = spread(distinct, "rest", "products").withColumn("added", F.explode("rest"))
     return grown.withColumn("products", F.concat("products", F.array("added"))).drop("added")
-
-
-def _with_rest(grown: DataFrame) -> DataFrame:
-    """Keep of each basket only what follows the product just added, and only sets that can still grow."""
-    remaining = F.size("rest") - F.col("place") - 1
-    rest = F.slice("rest", F.col("place") + 2, remaining)
-    return grown.where(remaining > 0).select("products", rest.alias("rest"), "copies")

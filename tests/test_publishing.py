@@ -3,11 +3,12 @@ import math
 
 import pytest
 
-from tests.helpers import HEADER, SMALL_LEDGER, assert_same_rows, duck, frame, ledger, line, rows
+from tests.helpers import HEADER, SMALL_LEDGER, assert_same_rows, duck, frame, ledger, line, results_of, rows
 from tillbook.jobs import publishing
-from tillbook.operators.dashboard import REPORT_SCHEMAS
+from tillbook.operators.dashboard import REPORT_SCHEMAS, chart_series
 from tillbook.plans import dashboards, sql_fragments
 from tillbook.plans.catalog import sql_statement
+from tillbook.storage import scratch
 from tillbook.storage.exports import FILE_FORMATS, export_table, read_export
 
 
@@ -73,6 +74,33 @@ def test_from_a_folder_of_deliveries_to_a_dashboard(spark, tmp_path):
     }
 
 
+def test_lost_dates_are_reported_and_a_strict_run_publishes_nothing(spark, tmp_path):
+    def publish(file, dates, strict):
+        (tmp_path / file).write_text("\n".join([HEADER, *(f"A,Polo,{day},-10,4,2" for day in dates)]))
+        return publishing.publish_csv_dashboard(spark, f"{tmp_path}/{file}", f"{tmp_path}/out", "Sales", strict=strict)
+
+    def state():
+        lost = sorted(rows(published.read("unreadable_dates"), "line_no", "raw_date", "reason", "line_total"))
+        return lost, rows(published.read("sales_by_weekday"), "weekday", "line_count")
+
+    with results_of(scratch, "scratch_folder") as copies:
+        published = publish("a.csv", ["2023-01-02", " 01/21/2023", "NA"], strict=False)
+    first = [(3, " 01/21/2023", "unreadable", 20), (4, None, "missing", 20)], [("Monday", 1)]
+    assert state() == first and len(copies) == 1
+    with pytest.raises(ValueError, match="'2021-02-30' in line 2"):
+        publish("b.csv", ["2021-02-30"], strict=True)
+    assert state() == first
+    publish("c.csv", ["", "2023-01-03"], strict=True)
+    assert state() == ([(2, None, "missing", 20)], [("Tuesday", 1)])
+
+
+def test_chart_points_from_columns_of_any_name(spark):
+    report = frame(spark, "a string, b int, c int, d int", [("x", 1, None, 7)])
+    report = report.toDF("the `key`", "avg. price", "value", "a.b")
+    points = chart_series(report, "the `key`", ["avg. price", "value"], by=["a.b"])
+    assert rows(points) == [(7, "x", "avg. price", 1), (7, "x", "value", None)]
+
+
 def test_widget_records_hold_the_reports_in_order(spark, as_if_large, odd_dir):
     views = {
         "W1": ("product_catalog", "product", "first_line_id"),

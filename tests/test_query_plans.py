@@ -5,7 +5,8 @@ import re
 import pytest
 
 import tillbook as tb
-from tests.helpers import plan_of
+from tests.helpers import plan_of, rows
+from tillbook.jobs.ledgers import store_clean_ledger
 from tillbook.operators.dashboard import dashboard_summary
 from tillbook.plans.catalog import QUERIES
 from tillbook.sources.tables import read_ledger
@@ -51,10 +52,17 @@ def test_names_are_folded_after_aggregation_even_under_a_filter(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["filter_products", "weekly_best_and_worst", "approx_best_sellers", "price_elasticity"]
+    ("name", "selections"),
+    [("filter_products", 2), ("weekly_best_and_worst", 1), ("approx_best_sellers", 1), ("price_elasticity", 1)],
 )
-def test_filters_do_not_repeat_the_fold(spark, odd_dir, name):
-    assert plan_of(QUERIES[name](spark, odd_dir)).count("lower(") == 1
+def test_filters_do_not_repeat_the_fold(spark, odd_dir, name, selections):
+    assert plan_of(QUERIES[name](spark, odd_dir)).count("lower(") == selections
+
+
+def test_a_product_filter_reaches_the_scan_of_a_clean_ledger_and_takes_a_single_name(spark, odd_dir, tmp_path):
+    skirts = tb.filter_products(store_clean_ledger(read_ledger(spark, odd_dir), str(tmp_path)), "Falda")
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(product,falda\)", plan_of(skirts))
+    assert set(rows(skirts, "product")) == {("falda",)}
 
 
 def test_sign_filters_reach_the_scan(spark, odd_dir):

@@ -16,6 +16,7 @@ from tillbook.operators.joins import lookup_join
 from tillbook.operators.ordered import by_name, with_rank
 from tillbook.operators.segments import CLOTHING, Segment, segment_comparison
 from tillbook.operators.totals import MEASURES_SCHEMA, as_totals, fold_spellings, is_totals, totals_by
+from tillbook.schema import sql_name
 from tillbook.storage.scratch import materialize
 
 SUMMARY_KEYS = ("grain", "product", "sale_day")
@@ -86,9 +87,9 @@ def chart_series(report: DataFrame, label: str, series: Sequence[str], by: Seque
 
     The columns ``by`` are carried along unchanged.
     """
-    values = (F.col(name).cast("double") for name in series)
-    wide = report.select(*by, F.col(label).cast("string").alias("_label"), *values)
-    return wide.unpivot([*by, "_label"], list(series), "_series", "_value").toDF(*by, "label", "series", "value")
+    points = (part for name in series for part in (F.lit(name), F.col(sql_name(name)).cast("double")))
+    stacked = F.stack(F.lit(len(series)), *points).alias("series", "value")
+    return report.select(*map(sql_name, by), F.col(sql_name(label)).cast("string").alias("label"), stacked)
 
 
 def dashboard_summary(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -119,15 +120,13 @@ class Dashboard:
 
     def report(self, name: str) -> DataFrame:
         """One of the nine reports behind the widgets, with the columns of `REPORT_SCHEMAS`."""
+        if name in reports.PRODUCT_REPORTS:
+            figures = reports.with_product_figures(self._summary.where("grain = 'product'"))
+            return as_doubles(reports.PRODUCT_REPORTS[name](figures))
         compute, grain = {
-            "product_catalog": (reports.product_catalog, "product"),
-            "units_ranking": (reports.units_ranking, "product"),
-            "margin_by_product": (reports.margin_by_product, "product"),
             "weekly_growth": (reports.weekly_growth, "day"),
             "average_sale": (reports.average_sale, "day"),
             "sales_by_weekday": (reports.sales_by_weekday, "day"),
-            "profit_by_product": (reports.profit_by_product, "product"),
-            "net_sales_by_product": (reports.net_sales_by_product, "product"),
             "segment_comparison": (partial(segment_comparison, segments=self._segments), "product"),
         }[name]
         return as_doubles(compute(self._summary.where(F.col("grain") == grain)))

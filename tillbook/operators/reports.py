@@ -6,6 +6,7 @@ of its own. Where a report has ``by``, it is computed separately for each value
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,36 +41,58 @@ def with_product_figures(product_totals: DataFrame) -> DataFrame:
     )
 
 
+def _by_first_line(figures: DataFrame) -> DataFrame:
+    return figures.select("product", "first_line_id").orderBy("first_line_id", by_name())
+
+
+def _by_product(figures: DataFrame, figure: str) -> DataFrame:
+    return figures.select("product", figure).orderBy(by_name())
+
+
+def _ranked(figures: DataFrame, figure: str) -> DataFrame:
+    return with_rank(figures.select("product", figure), F.desc(figure), by_name())
+
+
+# The reports by product as views of `with_product_figures`, for totals that need no further grouping.
+PRODUCT_REPORTS = {
+    "product_catalog": _by_first_line,
+    "units_ranking": partial(_ranked, figure="units"),
+    "margin_by_product": partial(_by_product, figure="margin_pct"),
+    "profit_by_product": partial(_ranked, figure="profit"),
+    "net_sales_by_product": partial(_by_product, figure="net_sales"),
+}
+
+
 def product_catalog(sales: DataFrame) -> DataFrame:
     """The products sold, in order of first appearance; by name for a ledger without ``line_id``."""
-    return _per_product(sales, "first_line_id").orderBy("first_line_id", by_name())
+    return _by_first_line(_per_product(sales))
 
 
 def units_ranking(sales: DataFrame) -> DataFrame:
     """All products from best to worst seller by units."""
-    return with_rank(_per_product(sales, "units"), F.desc("units"), by_name())
+    return _ranked(_per_product(sales), "units")
 
 
 def product_price_stats(sales: DataFrame) -> DataFrame:
     """Each product's number of lines and its average cost, price and profit of a unit."""
-    return _per_product(sales, "line_count", "avg_cost", "avg_price", "avg_profit")
+    return _per_product(sales).select("product", "line_count", "avg_cost", "avg_price", "avg_profit")
 
 
 def margin_by_product(sales: DataFrame, basis: str = "price") -> DataFrame:
     """Each product's profit as a whole percentage of its price (``margin_pct``) or cost (``markup_pct``)."""
     if basis not in _MARGIN_COLUMNS:
         raise ValueError(f"Unknown basis {basis!r}: choose from {', '.join(_MARGIN_COLUMNS)}")
-    return _per_product(sales, _MARGIN_COLUMNS[basis]).orderBy(by_name())
+    return _by_product(_per_product(sales), _MARGIN_COLUMNS[basis])
 
 
 def profit_by_product(sales: DataFrame) -> DataFrame:
     """All products by the absolute profit they bring, greatest first."""
-    return with_rank(_per_product(sales, "profit"), F.desc("profit"), by_name())
+    return _ranked(_per_product(sales), "profit")
 
 
 def net_sales_by_product(sales: DataFrame) -> DataFrame:
     """Each product's sales value, by name. Nothing is deducted."""
-    return _per_product(sales, "net_sales").orderBy(by_name())
+    return _by_product(_per_product(sales), "net_sales")
 
 
 def weekly_sales(sales: DataFrame, chronological: bool = False) -> DataFrame:
@@ -117,8 +140,8 @@ def sales_by_weekday(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return named.withColumn("rank", F.row_number().over(seven_days).cast("long"))
 
 
-def _per_product(sales: DataFrame, *figures: str) -> DataFrame:
-    return with_product_figures(totals_by(sales, "product")).select("product", *figures)
+def _per_product(sales: DataFrame) -> DataFrame:
+    return with_product_figures(totals_by(sales, "product"))
 
 
 def _per_week(sales: DataFrame, chronological: bool, by: Sequence[str] = ()) -> tuple[DataFrame, str]:

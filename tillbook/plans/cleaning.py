@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.dates import LEGACY_DATE_FORMATS
 from tillbook.functions.numbers import as_doubles
 from tillbook.jobs.ledgers import store_clean_ledger
-from tillbook.operators import cleaning, date_texts
+from tillbook.operators import cleaning, date_texts, segments
 from tillbook.operators.naming import spelling_variants
-from tillbook.operators.segments import Segment, tag_segments
+from tillbook.operators.totals import fold_spellings
 from tillbook.plans import sql_fragments as sql
 from tillbook.sources import binding
 from tillbook.sources.tables import read_ledger, read_table
@@ -121,13 +121,12 @@ FROM lines WHERE NOT negative"""
 
 
 def filter_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two selections in one pass: trousers, skirts and dresses, and everything but trousers and skirts."""
-    selections = [
-        Segment("include", ("pantalon", "falda", "vestido")),
-        Segment("exclude", ("pantalon", "falda"), inverted=True),
-    ]
-    lines = tag_segments(cleaning.clean_sales(read_ledger(spark, data_dir)), selections, "selection")
-    return as_doubles(lines.select("selection", "line_id", "product", "line_total"))
+    """Two selections: trousers, skirts and dresses, and everything but trousers and skirts."""
+    figures = cleaning.clean_figures(read_ledger(spark, data_dir))
+    lines = fold_spellings(figures.select("line_id", "product", "line_total"))
+    included = segments.filter_products(lines, ("pantalon", "falda", "vestido"))
+    excluded = segments.filter_products(lines, ("pantalon", "falda"), exclude=True)
+    return as_doubles(included.selectExpr("'include' AS selection", "*").union(excluded.selectExpr("'exclude'", "*")))
 
 
 FILTER_PRODUCTS_SQL = f"""

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.csv_fields import MISSING_MARKS
 from tillbook.functions.numbers import as_doubles
 from tillbook.jobs.ledgers import store_quarantine
+from tillbook.operators import redeliveries
 from tillbook.plans import sql_fragments as sql
 from tillbook.schema import LEDGER_COLUMNS, SPANISH_NAMES
 from tillbook.sources import csv_folder
 from tillbook.sources.tables import read_table
-from tillbook.storage.scratch import scratch_folder
+from tillbook.storage.scratch import scratch_folder, scratch_table
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|),'
 
@@ -76,3 +77,24 @@ WITH {CSV_RELATIONS}
 SELECT delivery_id, line_no, reason, line AS raw_line FROM records WHERE reason IS NOT NULL
 UNION ALL
 SELECT delivery_id, 0, reason, NULL FROM files WHERE reason IS NOT NULL"""
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that a shop added to or removed from a file each time that it delivered it again."""
+    deliveries = redeliveries.redelivered(read_table(spark, data_dir, "ledger_files"))
+    return as_doubles(redeliveries.redelivery_changes(scratch_table(csv_folder.read_csv_records(spark, deliveries))))
+
+
+REDELIVERY_CHANGES_SQL = f"""
+WITH {CSV_RELATIONS}, successions AS (
+    SELECT delivery_id,
+           lag(delivery_id) OVER (PARTITION BY shop_id, file_name ORDER BY delivered_at, delivery_id) AS previous_id
+    FROM files WHERE reason IS NULL QUALIFY previous_id IS NOT NULL)
+SELECT successions.*, invoice_id, product, invoice_date,
+       unit_price::DOUBLE AS unit_price, unit_cost::DOUBLE AS unit_cost, units,
+       count(*) FILTER (accepted.delivery_id = previous_id) AS count_before,
+       count(*) FILTER (accepted.delivery_id <> previous_id) AS count_after
+FROM successions JOIN accepted ON accepted.delivery_id IN (successions.delivery_id, previous_id)
+GROUP BY successions.delivery_id, previous_id, invoice_id, product, invoice_date,
+         accepted.unit_price, accepted.unit_cost, units
+HAVING count_before <> count_after"""

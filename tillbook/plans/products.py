@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.numbers import as_doubles
-from tillbook.operators import baskets, products, segment_tree
+from tillbook.operators import baskets, prices, products, segment_tree
 from tillbook.operators.totals import spelling_totals
 from tillbook.plans import sql_fragments as sql
-from tillbook.sources.binding import warehouse_ledger
+from tillbook.sources.binding import warehouse_totals
 from tillbook.sources.tables import read_ledger, read_table
 
 _MEMBERS = f"""
@@ -73,8 +73,8 @@ FROM years AS now JOIN years AS was ON was.product = now.product AND was.sale_ye
 
 def warehouse_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product reports on a warehouse's own order and parts tables, which have no costs."""
-    ledger = warehouse_ledger(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part"))
-    return as_doubles(products.product_report(spelling_totals(ledger)))
+    totals = warehouse_totals(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part"))
+    return as_doubles(products.product_report(totals))
 
 
 WAREHOUSE_PRODUCT_REPORT_SQL = f"""
@@ -153,3 +153,25 @@ occurrences(products, invoice_id) AS (
     QUALIFY count(*) OVER (PARTITION BY products, product) >= greatest(10, (FROM overall) / 2000))
 SELECT products, len(products) AS set_size, count(*) AS baskets, count(*) / (FROM overall) AS support
 FROM occurrences WHERE len(products) > 1 GROUP BY products"""
+
+
+def regular_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each product had one regular price, and the discounts given in each."""
+    return as_doubles(prices.regular_price_history(read_ledger(spark, data_dir)))
+
+
+REGULAR_PRICE_HISTORY_SQL = f"""
+WITH {sql.LINES}, sales AS (
+    FROM lines WHERE raw_price > 0 AND raw_units > 0 AND month_start IS NOT NULL AND product IS NOT NULL),
+months AS (
+    SELECT product, month_start, unit_price AS regular FROM sales GROUP BY product, month_start, unit_price
+    QUALIFY row_number() OVER (PARTITION BY product, month_start ORDER BY count(*) DESC, unit_price DESC) = 1),
+periods AS (
+    SELECT product, month_start AS valid_from, regular,
+           lead(month_start) OVER (PARTITION BY product ORDER BY month_start) AS valid_to
+    FROM (FROM months QUALIFY regular IS DISTINCT FROM lag(regular) OVER (PARTITION BY product ORDER BY month_start)))
+SELECT product, valid_from, valid_to, regular::DOUBLE AS regular_price, {sql.UNITS} AS units,
+       coalesce(sum(units) FILTER (unit_price < regular), 0)::BIGINT AS discounted_units,
+       coalesce(sum((regular - unit_price) * units) FILTER (unit_price < regular), 0)::DOUBLE AS discount
+FROM periods JOIN sales USING (product) WHERE month_start >= valid_from AND coalesce(month_start < valid_to, true)
+GROUP BY product, valid_from, valid_to, regular"""

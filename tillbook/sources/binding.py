@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from tillbook.functions.numbers import to_money, to_units
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.cleaning import clean_sales
+from tillbook.operators.totals import as_totals
 from tillbook.schema import LEDGER_COLUMNS, SPANISH_NAMES, sql_name
 
 
@@ -43,18 +44,19 @@ def bind_sales(
     )
 
 
-def warehouse_ledger(order_lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """A ledger from a warehouse's order lines and its parts list, which record no cost."""
-    joined = lookup_join(order_lines, parts.withColumnRenamed("p_partkey", "l_partkey"), ["l_partkey"], "left")
-    columns = {
-        "invoice_id": "l_orderkey",
-        "product": "p_name",
-        "invoice_date": "l_shipdate",
-        "unit_price": "p_retailprice",
-        "unit_cost": None,
-        "units": "l_quantity",
-    }
-    return bind_sales(joined, columns)
+def warehouse_totals(order_lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """Totals for the product reports from a warehouse's order lines and its parts list, which record no cost.
+
+    All lines of a part have its name and price. So they are added up first, and only their sums are joined.
+    """
+    ordered = order_lines.groupBy(F.col("l_partkey").alias("p_partkey")).agg(
+        F.count("*").alias("lines"), F.sum(F.abs(to_units(F.col("l_quantity")))).alias("quantity")
+    )
+    columns = {"product": "p_name", "unit_price": "p_retailprice", "units": "quantity"}
+    unrecorded = dict.fromkeys(("invoice_id", "invoice_date", "unit_cost"))
+    bound = bind_sales(ordered.join(parts, "p_partkey", "left"), columns | unrecorded, keep=["lines"])
+    per_line = {name: F.col(name) * F.col("lines") for name in ("line_count", "price_count", "price_sum")}
+    return as_totals(clean_sales(bound)).withColumns(per_line)
 
 
 def _find_sources(table: DataFrame, columns: Mapping[str, str | None]) -> dict[str, str | None]:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -145,6 +146,27 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result):
+    """Compute a result, and count the rows that its scans of files gave."""
+    query = result._jdf.queryExecution()
+    query.toRdd().count()
+    scans = query.executedPlan().collectLeaves()
+    return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
+@contextmanager
+def results_of(owner, name):
+    """Gather what a function or method returns while the block runs."""
+    results, function = [], getattr(owner, name)
+
+    def recorded(*args, **options):
+        results.append(function(*args, **options))
+        return results[-1]
+
+    with mock.patch.object(owner, name, recorded):
+        yield results
+
+
 # A small ledger whose reports were worked out by hand.
 SMALL_LEDGER = [
     line("Pantalón", 80, 50, 2, "2023-01-01", "T01"),

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
@@ -44,6 +45,13 @@ def test_null_ids_come_first_and_repeated_rows_each_get_a_slot(spark):
     assert_same_rows(rows(placed, "doc_id", "shard", "slot"), expected)
 
 
+def test_a_hot_key_is_cut_into_several_ranges(spark, as_if_large):
+    docs = documents(spark, TEXTS, IDS).repartition(8, "doc_id")
+    placed = assign_shards(docs, 1, record_size(), ["source"])
+    slots, tasks = zip(*rows(placed, "slot", F.spark_partition_id()), strict=True)
+    assert sorted(slots) == list(range(len(TEXTS))) and len(set(tasks)) > 2
+
+
 def test_an_empty_table(spark):
     assert assign_shards(documents(spark, []), 4, record_size()).count() == 0
 

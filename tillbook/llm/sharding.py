@@ -35,8 +35,9 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order_by: Sequence
         raise ValueError("There must be at least one shard")
     weight, block, position = (f"{name}_{uuid4().hex}" for name in ("weight", "block", "position"))
     ranged = scratch_table(
-        rows.withColumn(weight, F.greatest(size.cast("long"), F.lit(1)))
-        .repartitionByRange(*order_by)
+        # The partition that a row comes from breaks ties, so even one hot key is cut into several ranges.
+        rows.withColumns({weight: F.greatest(size.cast("long"), F.lit(1)), block: F.spark_partition_id()})
+        .repartitionByRange(*order_by, block)
         .sortWithinPartitions(*order_by)
         .withColumns({block: F.spark_partition_id(), position: F.monotonically_increasing_id()})
     )

@@ -30,6 +30,7 @@ from tillbook.storage.scratch import scratch_table
 # A cell's number is the vectors' dimension times this, plus twice the pivot's number, plus 1 for a ball.
 _CELLS_PER_DIMENSION = 1 << 20
 _MIN_PIVOTS = 32
+_BLOCK_COMPONENTS = 1 << 21
 _MATRIX_ENTRIES = 1 << 19
 
 # Far more than any floating-point error, so that a vector on a border is replicated rather than lost.
@@ -44,6 +45,7 @@ def vector_duplicates(
     Returns for each row its ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id reachable by links) and ``kept`` (whether that is its own). Linked pairs are never listed:
     a tile reports counts and a spanning forest. The pivots are a sample of at most ``max_pivots`` vectors.
+    A task holds two blocks of about ``block_rows`` vectors, fewer if they are long.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors
     of different lengths do not link. A row without an id links with nothing and is kept. Rows that share an
@@ -97,7 +99,7 @@ def _compared_links(placed: DataFrame, threshold: float, block_rows: int) -> Dat
             "visits": F.when(at_home, F.col("visits")),
             "host": at_home,
             "mutual": F.col("group") % 2 == 0,
-            "weight": F.lit(1 / block_rows),
+            "weight": F.greatest(F.lit(1 / block_rows), F.size("embedding") / _BLOCK_COMPONENTS),
         }
     )
     link = partial(_link_tiles, threshold=threshold)

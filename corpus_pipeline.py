@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return documents again, with the same columns.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillbook.llm.line_dedup import drop_repeated_lines
 from tillbook.llm.minhash import Similarity, drop_near_duplicates
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.queries import read_corpus_table, training_vocabulary
+from tillbook.session import build_session
 from tillbook.storage.scratch import scratch_table
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -70,6 +73,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Keep the whole ``row`` in one column, where none of the columns that an operator adds can replace its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

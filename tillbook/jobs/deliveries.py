@@ -1,7 +1,5 @@
 """A stored ledger kept up to date from CSV deliveries, where a redelivered file replaces its lines."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from tillbook.sources.csv_ledger import accepted_lines, current_deliveries, deli
 from tillbook.storage.scratch import materialize, scratch_table
 from tillbook.storage.store import FEW_PARTITIONS, Store, Table
 
-# Each run spreads its deliveries over new chunks. A redelivery rewrites only the chunk it supersedes.
+# Runs fill one chunk of lines after another. A redelivery rewrites only the chunk that it supersedes.
 LINES = Table("lines", f"{DELIVERY}, line_no bigint, {CLEAN_LINE}, chunk bigint", partition="chunk")
 DELIVERIES = Table("deliveries", f"{DELIVERY}, reason string, chunk bigint")
 QUARANTINE = Table("quarantine", REJECT)
@@ -61,10 +59,12 @@ class DeliveredLedger:
 
     def _load_new(self, new_records: DataFrame) -> None:
         records = scratch_table(new_records)
-        chunks = math.ceil(records.count() / self._lines_per_chunk)
-        if chunks == 0:
+        before = self.store.notes.get("records", 0)
+        after = before + records.count()
+        if after == before:
             return
-        first_chunk = self.store.notes.get("chunks", 0)
+        first_chunk = before // self._lines_per_chunk
+        chunks = (after - 1) // self._lines_per_chunk - first_chunk + 1
         chunk = first_chunk + F.pmod(F.xxhash64("delivery_id"), F.lit(chunks))
 
         log = self.store.read(DELIVERIES)
@@ -79,4 +79,4 @@ class DeliveredLedger:
             change.replace(LINES, lines, superseded, shuffle=chunks + len(superseded) > FEW_PARTITIONS)
             change.append(DELIVERIES, arrived)
             change.append(QUARANTINE, rejects(records))
-            change.notes["chunks"] = first_chunk + chunks
+            change.notes["records"] = after

@@ -28,7 +28,7 @@ from tillbook.llm.arrays import Ragged, bounds_of, run_starts
 from tillbook.llm.frames import TILE, deal_tiles, in_tile_order
 from tillbook.llm.shingles import CirculantMinHash, band_count, link_sets, shingle_sets
 from tillbook.llm.tasks import PerWorker, key_runs, map_batches, text_slices, whole_groups, whole_text
-from tillbook.operators.joins import join_counted, lookup_join
+from tillbook.operators.joins import broadcast_if_small, join_counted, lookup_join
 from tillbook.operators.links import with_component
 from tillbook.storage.scratch import scratch_table
 
@@ -90,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row, with all its columns, of each component of `near_duplicates`. Rows without an id all stay."""
     affected = scratch_table(near_duplicates(docs, similarity).where("NOT kept OR n_rows > 1").select("doc_id", "kept"))
     same_id = docs["doc_id"] == affected["doc_id"]
-    single, repeated = docs.join(affected, same_id, "left_anti"), affected.where("kept")
+    single, repeated = docs.join(broadcast_if_small(affected), same_id, "left_anti"), affected.where("kept")
     if repeated.isEmpty():
         return single
     chosen = F.max_by(F.struct("*"), F.xxhash64(whole_text())).alias("row")
@@ -112,9 +112,8 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each class with its ``component``, already computed."""
     members = scratch_table(_group_members(classes, similarity))
-    texts = scratch_table(
-        texts.join(members, "node", "left_semi").groupBy("node").agg(F.max_by("text", F.xxhash64("text")).alias("text"))
-    )
+    candidates = texts.join(broadcast_if_small(members.select("node")), "node", "left_semi")
+    texts = scratch_table(candidates.groupBy("node").agg(F.max_by("text", F.xxhash64("text")).alias("text")))
     crowds = scratch_table(members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 1"))
     members = lookup_join(members, crowds, ["group"], "left")
 
@@ -148,7 +147,7 @@ def _deal_blocks(members: DataFrame) -> DataFrame:
 
 def _verified_links(dealt: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges between the ``label`` values of linked nodes, enough to connect all that each tile connects."""
-    tiles = in_tile_order(dealt.select(*TILE, "node", "label").join(texts, "node"))
+    tiles = in_tile_order(texts.join(broadcast_if_small(dealt.select(*TILE, "node", "label")), "node"))
     verify = partial(_verify, width=similarity.shingle_words, threshold=_exact(similarity.threshold))
     return map_batches(tiles, verify, "node long, target long")
 
@@ -168,7 +167,8 @@ def _of_divided_groups(members: DataFrame) -> DataFrame:
 
 def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members whose component shares enough shingles with the others for them to link with one of those."""
-    labelled = texts.join(members.select("node", "component").distinct(), "node").sortWithinPartitions("component")
+    nodes = scratch_table(members.select("node", "component").distinct())
+    labelled = texts.join(broadcast_if_small(nodes), "node").sortWithinPartitions("component")
     explode = partial(_component_shingles, width=similarity.shingle_words)
     shingles = map_batches(labelled, explode, "component long, shingle long").distinct()
     holders = shingles.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*").alias("holders"))

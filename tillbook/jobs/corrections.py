@@ -92,15 +92,17 @@ class CorrectedLedger:
         ranges, partitions = key_ranges(corrections.select("line_id")), tables[0].partitions_of(corrections)
         stored, overrides = (self.store.read_ranges(table, ranges, partitions) for table in tables)
 
-        applied = stored.where(F.col("correction_id").isNotNull()).union(overrides)
-        winners = winning_corrections(corrections.union(applied))
+        is_corrected, named = F.col("correction_id").isNotNull(), broadcast_if_small(corrections.select("line_id"))
+        applied = materialize(stored.where(is_corrected).union(overrides).join(named, "line_id", "left_semi"))
+        winners = winning_corrections(corrections.unionByName(applied))
         news = materialize(winners.join(applied, ["correction_id", "line_id"], "left_anti"))
         self._stage_overrides(change, news)
 
         unknown = corrections.where(~has_known_kind()).distinct()
         change.append(QUARANTINE, unknown.join(self.quarantine(), "correction_id", "left_anti"))
 
-        versions = stored.union(overrides).join(broadcast_if_small(news.select("line_id")), "line_id", "left_semi")
+        changed = broadcast_if_small(news.select("line_id"))
+        versions = stored.where(~is_corrected).unionByName(applied).join(changed, "line_id", "left_semi")
         return LineChanges(removed=_live(latest_versions(versions)), added=_live(news))
 
     def _stage_overrides(self, change: Transaction, news: DataFrame) -> None:

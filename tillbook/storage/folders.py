@@ -27,11 +27,14 @@ class Folder:
         return self._files.exists(self._locate(name))
 
     def find(self, pattern: str) -> list[str]:
-        """The URIs of the files at any depth whose names fit a glob ``pattern``, those that Spark hides included."""
+        """The URIs of the files in the folder whose names fit a glob ``pattern``, those that Spark hides included."""
+        return _file_uris(self._files.listStatus(self._hadoop_path(self.path), self._name_filter(pattern)))
+
+    def find_at_any_depth(self, pattern: str) -> list[str]:
+        """`find`, in all subfolders too. As for Spark's readers, the path may also be a file or a glob."""
         found, level = [], self.path
         while self._files.globStatus(self._hadoop_path(level)):
-            fitting = self._files.globStatus(self._hadoop_path(level), self._name_filter(pattern)) or []
-            found += [entry.getPath().toUri().toString() for entry in fitting if entry.isFile()]
+            found += _file_uris(self._files.globStatus(self._hadoop_path(level), self._name_filter(pattern)) or [])
             level += "/*"
         return found
 
@@ -69,3 +72,7 @@ def listed_files(scan: DataFrame) -> DataFrame:
     listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
     paths = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(paths.toDF(), spark).toDF("path")
+
+
+def _file_uris(entries) -> list[str]:
+    return [entry.getPath().toUri().toString() for entry in entries if entry.isFile()]

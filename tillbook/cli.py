@@ -11,7 +11,7 @@ from tillbook.jobs.corrections import CorrectedLedger
 from tillbook.jobs.daily_summary import DailySummary
 from tillbook.jobs.deliveries import DeliveredLedger
 from tillbook.jobs.ledgers import store_clean_ledger
-from tillbook.jobs.month_end import close_monthly_sales
+from tillbook.jobs.month_end import MonthEndClose
 from tillbook.plans.catalog import QUERIES
 from tillbook.session import build_session
 from tillbook.sources.csv_folder import stream_text_lines
@@ -118,7 +118,7 @@ def _refresh_summary(spark: SparkSession, args: Namespace) -> None:
 def _close_months(spark: SparkSession, args: Namespace) -> None:
     """Write the corrected ledger without copies, and reconcile its net sales with the reports."""
     corrections = read_table(spark, args.data_dir, "line_corrections")
-    close_monthly_sales(read_ledger(spark, args.data_dir), corrections, args.root)
+    MonthEndClose(spark, args.root).close(read_ledger(spark, args.data_dir), corrections)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

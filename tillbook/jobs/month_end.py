@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
@@ -11,33 +11,57 @@ from tillbook.operators.audit import with_original
 from tillbook.operators.cleaning import clean_figures, normalize_product, parse_invoice_date
 from tillbook.operators.corrections import apply_corrections
 from tillbook.operators.invoices import is_refund
-from tillbook.session import run_concurrently
-from tillbook.storage.exports import replace_table
-from tillbook.storage.scratch import scratch_table
+from tillbook.schema import CLEAN_LINE
+from tillbook.storage.scratch import materialize, scratch_table
+from tillbook.storage.store import Store, Table
 
+CLOSED = Table("closed_ledger", f"line_id bigint, shop_id bigint, {CLEAN_LINE}, is_refund boolean")
+COPIES = Table("removed_copies", f"{CLOSED.schema}, original_id bigint")
+RECONCILIATION = Table(
+    "reconciliation",
+    "shop_id bigint, month_start date, reported_sales decimal(38,2), correction_effect decimal(38,2), "
+    "copy_sales decimal(38,2), refund_value decimal(38,2), closed_lines bigint, closed_sales decimal(38,2)",
+)
 
-def close_monthly_sales(ledger: DataFrame, corrections: DataFrame, root: str) -> DataFrame:
-    """Write three tables under ``root`` in place of the earlier ones, and return the last.
 
-    - ``closed_ledger``: the corrected and cleaned lines without their copies, each marked ``is_refund`` or not.
-    - ``removed_copies``: the other lines, each with the ``original_id`` of the line that it repeats.
-    - ``reconciliation``: the result of `reconcile`, from the two tables as they were written.
+class MonthEndClose:
+    """The latest close, stored under ``root``."""
 
-    Raises:
-        RuntimeError: if the written lines do not add up for some shop and month.
-    """
-    corrected = scratch_table(normalize_product(parse_invoice_date(apply_corrections(ledger, corrections))))
-    lines = clean_figures(with_original(corrected).withColumn("is_refund", F.coalesce(is_refund(), F.lit(False))))
-    is_copy = F.col("original_id") != F.col("line_id")
-    tables = {"closed_ledger": lines.where(~is_copy).drop("original_id"), "removed_copies": lines.where(is_copy)}
-    writes = [partial(replace_table, rows, root, table) for table, rows in tables.items()]
-    closed, copies = run_concurrently(ledger.sparkSession, writes)
-
-    months = replace_table(reconcile(ledger, corrected, closed, copies), root, "reconciliation")
-    faults = months.where("closed_sales != reported_sales + correction_effect - copy_sales - 2 * refund_value")
-    if fault := faults.first():
-        raise RuntimeError(f"The closed ledger at {root} does not reconcile: {fault.asDict()}")
-    return months
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = Store(spark, root)
+
+    def close(self, ledger: DataFrame, corrections: DataFrame) -> None:
+        """Store a new close in place of the earlier one, and reconcile its lines as they were written.
+
+        Raises:
+            RuntimeError: if they do not add up for some shop and month. There is then no reconciliation.
+        """
+        corrected = scratch_table(normalize_product(parse_invoice_date(apply_corrections(ledger, corrections))))
+        lines = clean_figures(with_original(corrected).withColumn("is_refund", F.coalesce(is_refund(), F.lit(False))))
+        is_copy = F.col("original_id") != F.col("line_id")
+        with self.store.transaction() as change:
+            change.replace(CLOSED, lines.where(~is_copy))
+            change.replace(COPIES, lines.where(is_copy))
+            change.drop(RECONCILIATION)
+
+        months = materialize(reconcile(ledger, corrected, self.closed_ledger(), self.removed_copies()))
+        faults = months.where("closed_sales != reported_sales + correction_effect - copy_sales - 2 * refund_value")
+        if fault := faults.first():
+            raise RuntimeError(f"The closed ledger at {self.store.root} does not reconcile: {fault.asDict()}")
+        with self.store.transaction() as change:
+            change.append(RECONCILIATION, months)
+
+    def closed_ledger(self) -> DataFrame:
+        """The corrected and cleaned lines without their copies, each marked ``is_refund`` or not."""
+        return self.store.read(CLOSED)
+
+    def removed_copies(self) -> DataFrame:
+        """The other lines, each with the ``original_id`` of the line that it repeats."""
+        return self.store.read(COPIES)
+
+    def reconciliation(self) -> DataFrame:
+        """The result of `reconcile`."""
+        return self.store.read(RECONCILIATION)
 
 
 def reconcile(reported: DataFrame, corrected: DataFrame, closed: DataFrame, copies: DataFrame) -> DataFrame:

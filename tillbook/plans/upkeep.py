@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import LEGACY_DATE_FORMATS, local_time
 from tillbook.functions.numbers import as_doubles
-from tillbook.jobs import month_end
 from tillbook.jobs.corrections import CorrectedLedger
 from tillbook.jobs.daily_summary import DailySummary
 from tillbook.jobs.deliveries import DeliveredLedger
 from tillbook.jobs.ledgers import control_totals, store_consolidated_ledger
+from tillbook.jobs.month_end import MonthEndClose
 from tillbook.operators import corrections
 from tillbook.operators.cleaning import clean_sales
 from tillbook.operators.dashboard import dashboard_feed
@@ -159,8 +159,9 @@ GROUP BY origin, month_start"""
 
 def close_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the ledger, and reconcile each shop's net sales per month with the sales that the reports show."""
-    ledger, changes = read_ledger(spark, data_dir), read_table(spark, data_dir, "line_corrections")
-    return as_doubles(month_end.close_monthly_sales(ledger, changes, scratch_folder(spark, "month-end")))
+    job = MonthEndClose(spark, scratch_folder(spark, "month-end"))
+    job.close(read_ledger(spark, data_dir), read_table(spark, data_dir, "line_corrections"))
+    return as_doubles(job.reconciliation())
 
 
 CLOSE_MONTHLY_SALES_SQL = f"""

@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "a",
     "\x00",
     "\x00" * 16,
-    "École ÉCOLE école ́alone İstanbul ΟΔΟΣ ẞ",
-    "no break and\u0085other\x1cspaces",
-    "😀 emoji 👩‍👩‍👧 and 𝔣𝔯𝔞𝔨𝔱𝔲𝔯",
+    "École ÉCOLE e\u0301cole \u0301alone İstanbul ΟΔΟΣ ẞ",
+    "no\u00a0break and\u0085other\x1cspaces",
+    "😀 emoji 👩\u200d👩\u200d👧 and 𝔣𝔯𝔞𝔨𝔱𝔲𝔯",
     "没有空格的一句话。还有一句。",
     "it's they'll <|endoftext|> x<|startoftext|>y",
     "sixteen-letters!a sixteen-letters!b sixteen-letters!",

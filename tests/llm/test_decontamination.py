@@ -81,9 +81,9 @@ def test_odd_rows(spark, benchmark):
     texts = [*ODD_TEXTS, f"{long_text()} {ORIGINAL}", ORIGINAL, ORIGINAL, "clean", ORIGINAL, "clean"]
     ids = [*range(len(ODD_TEXTS)), 100, 101, 101, 101, None, None]
     docs = with_clashes(documents(spark, texts, ids), "row_key", "key", "items", "contaminated")
-    verdicts = [(doc_id, ORIGINAL in (text or "")) for doc_id, text in zip(ids, texts, strict=True)]
-    assert_same_rows(rows(contamination_report(docs, benchmark), "doc_id", "contaminated"), verdicts)
-    clean = [row for row, (_, contaminated) in zip(rows(docs), verdicts, strict=True) if not contaminated]
+    expected = [(doc_id, ORIGINAL in (text or "")) for doc_id, text in zip(ids, texts, strict=True)]
+    assert_same_rows(rows(contamination_report(docs, benchmark), "doc_id", "contaminated"), expected)
+    clean = [row for row, (_, contaminated) in zip(rows(docs), expected, strict=True) if not contaminated]
     assert_same_rows(rows(drop_contaminated(docs, benchmark)), clean)
 
 

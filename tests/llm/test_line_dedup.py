@@ -28,7 +28,7 @@ def results(stripped):
 
 def corpus(seed, count):
     chance = random.Random(seed)
-    shared = ["", "École", "école", " x", "x", *(sentence(chance, 3) for _ in range(70))]
+    shared = ["", "École", "école", "\u00a0x", "x", *(sentence(chance, 3) for _ in range(70))]
     forms = [str, str, str.upper, " \t{}\r".format, lambda _: sentence(chance)]
     lines = ([chance.choice(forms)(chance.choice(shared)) for _ in range(chance.randint(1, 8))] for _ in range(count))
     return ["\n".join([*some, *["Home"] * (number % 3)]) for number, some in enumerate(lines)]

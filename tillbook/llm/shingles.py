@@ -42,7 +42,8 @@ class CirculantMinHash:
 
     The first permutation breaks up any structure in a set. Coordinate ``k`` is the set's least value under
     the second, shifted circularly by ``k``. So a shingle's values for all coordinates lie side by side in one
-    table, and are copied instead of computed.
+    table, and are copied instead of computed. Shingles are hashed into the permutations' `_UNIVERSE`. Sets that
+    fill much of it look more alike than they are, which only adds candidates.
     """
 
     def __init__(self, bands: int):

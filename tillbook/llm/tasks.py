@@ -18,6 +18,8 @@ from tillbook.llm.arrays import bounds_of, run_starts
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Tasks carry this subpackage's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
@@ -72,12 +74,14 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Give each partition's batches to ``compute``, which yields lists of columns in the order of ``schema``."""
+    _limit_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in compute(batches)), schema)
 
 
 def with_text_results(docs: DataFrame, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from texts, in place of any of the same names."""
+    _limit_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -90,5 +94,11 @@ def with_text_results(docs: DataFrame, compute: Callable[[pa.Array], Sequence],
     return docs.drop(*struct.names).select("*", F.inline(F.array(text_results(whole_text()))))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit. Spark's default is 64 MB, of which a task holds several copies."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
+
+
 def _batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), schema=fields)

@@ -6,7 +6,7 @@ last return documents again, with the same columns.
 
 from argparse import ArgumentParser
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import drop_contaminated
@@ -28,8 +28,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     others together. A document that named no language gets the recognised one. If none names one, all go.
     """
     judged = with_language(_set_aside(docs), fit_language_model(docs))
-    row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
-    return judged.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).withColumn("row", row).select("row.*")
+    recognised = judged.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
+    return _put_back(recognised, "lang", F.coalesce("row.lang", "lang_pred"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +37,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     stripped = drop_repeated_lines(_set_aside(docs), min_documents=10)
     changed = F.col("n_dropped") > 0
     length = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
-    return stripped.where(~changed | F.col("text").rlike(r"\S")).withColumn("row", row).select("row.*")
+    return _put_back(stripped.where(~changed | F.col("text").rlike(r"\S")), "n_chars", length)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,8 +81,14 @@ def main() -> None:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Keep the whole ``row`` in one column, where none of the columns that an operator adds can replace its own."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """Keep all but the text in the one column ``row``, where no column that an operator adds can replace any."""
+    return docs.withColumn("row", F.struct("*").withField("text", F.lit(""))).select("doc_id", "text", "row")
+
+
+def _put_back(judged: DataFrame, column: str, value: Column) -> DataFrame:
+    """The rows that were set aside, with the present text and a new ``value`` in one other column."""
+    row = F.col("row").withField("text", F.col("text")).withField(column, value)
+    return judged.select(row.alias("row")).select("row.*")
 
 
 if __name__ == "__main__":

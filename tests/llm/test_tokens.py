@@ -9,6 +9,8 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, prose
 from tillbook.llm import tokens
 
+FRAGMENTS = [*"aAsSIK'.,! \n\x00\u0301\u0307\u00a0Σςßéıяŉ1", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "Endoftext|>"]
+
 
 def both_ways(name):
     library = Tokenizer.from_file(tokens.vocabulary_path(name))
@@ -31,8 +33,8 @@ def test_odd_texts_get_the_ids_of_the_library_also_from_the_cache(compare):
     compare(ODD_TEXTS[:0:-1])
 
 
-@settings(deadline=None)
-@given(texts=st.lists(st.text(max_size=30) | st.text("aA' sΣ\n\x00́ .1", max_size=60), min_size=1, max_size=5))
+@settings(deadline=None, max_examples=500)
+@given(texts=st.lists(st.text(max_size=30) | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_the_library(compare, texts):
     compare(texts)
 

@@ -109,19 +109,21 @@ def utf16_units(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(b"".join(encoded), "<u2"), bounds_of([len(each) // 2 for each in encoded]))
 
 
-def runs(kinds: np.ndarray, bounds: np.ndarray) -> Spans:
-    """The longest stretches of one kind other than 0 that stay within a row."""
+def runs(kinds: np.ndarray, bounds: np.ndarray, cuts: np.ndarray | None = None) -> Spans:
+    """The longest stretches of one kind other than 0 that stay within a row and cross none of the ``cuts``."""
     edges = np.append(run_starts(kinds), True)
     edges[bounds] = True
+    if cuts is not None:
+        edges[cuts] = True
     inside = kinds != 0
     starts = np.flatnonzero(edges[:-1] & inside)
     return Spans(starts, np.flatnonzero(edges[1:] & inside) + 1, np.searchsorted(starts, bounds))
 
 
-def words_of(texts: Ragged) -> Spans:
-    """The stretches between ASCII white space."""
+def words_of(texts: Ragged, cuts: np.ndarray | None = None) -> Spans:
+    """The stretches between ASCII white space, and between any further ``cuts``."""
     codes = texts.values
-    return runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)), texts.bounds)
+    return runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)), texts.bounds, cuts)
 
 
 def eight_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

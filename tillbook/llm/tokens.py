@@ -1,9 +1,10 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import unicodedata
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,19 +12,22 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillbook.llm.arrays import Ragged, bounds_of, eight_bytes, mix, ranges, utf8_bytes, words_of
+from tillbook.llm.arrays import Ragged, Spans, bounds_of, eight_bytes, mix, ranges, utf8_bytes, words_of
 from tillbook.llm.tasks import PerWorker
 
 # How ids travel in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_SLOT_BITS = 22
+_CACHE_SLOT_BITS = 21
 _CACHED_WORD_BYTES = 16
-_CACHED_IDS = 1 << 24
-_WORDS_PER_CALL = 256
+_CACHED_IDS = 1 << 23
+_LOWER_CASE_BIT = 0x20
 
-# Shows whether a tokenizer treats a text as the sum of its words.
-_PROBE = " It's 12\t3, ́a\r\n\n(b) . ΑΣ\x0bc\x0c  d "
+# Latin, Greek and Cyrillic small letters. None combines with another, so they can be normalised one by one.
+_SMALL_LETTERS = frozenset(letter for letter in map(chr, range(0x500)) if unicodedata.category(letter) == "Ll")
+
+# Shows whether a tokenizer treats a text as the sum of its `_plain_words`.
+_PROBE = " It's 12\t3, \u0301a\r\n\n(b) . ΑΣ\x0bc\x0c  Quick, unheardof U.S.A., e.g.x done.'s Été... THE End, d "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -50,21 +54,26 @@ class Vocabulary:
 class DocumentEncoder:
     """Gives the library's ids without added special tokens, followed by the end id.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. The library is
-    then asked only for the words that are not in a cache of fixed size, which is several times faster.
+    If the tokenizer drops white space, lower-cases and keeps punctuation apart, a text's ids are those of its
+    words in a row. The library is then asked only for the words that are not in a cache of fixed size, which
+    is several times faster. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spellings = {ord(letter): self._spelling(letter) for letter in _SMALL_LETTERS}
         self._end_id = end_id
-        self._by_word = self._ids(_PROBE) == self._ask(_PROBE.split()).values.tolist()
         self._forget()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, "".join(sorted(_SMALL_LETTERS)), *added, *map(str.capitalize, added)])
+        self._by_word = self._encode_words(pa.array([probe])).values.tolist() == self._ids(probe)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._by_word:
-            ids = self._encode_words(utf8_bytes(texts))
+            ids = self._encode_words(texts)
         else:
             each = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
             ids = Ragged(np.concatenate(each), bounds_of([len(ids) for ids in each]))
@@ -73,13 +82,17 @@ class DocumentEncoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _ask(self, words: list[str]) -> Ragged:
-        ids, counts = [], []
-        for some in batched(words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
-        return Ragged(np.array(ids, ID_TYPE), bounds_of(counts))
+    def _spelling(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter is not None else letter
+
+    def _word_ids(self, word: str) -> list[int]:
+        """A word of small letters goes straight to the model. Normalising and splitting would cost twice as much."""
+        if _SMALL_LETTERS.issuperset(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
+        return self._ids(word)
 
     def _forget(self) -> None:
         # A slot holds a word's bytes in two numbers, and in a third where its ids start in the pool and their count.
@@ -87,17 +100,17 @@ class DocumentEncoder:
         self._pool = np.empty(_CACHED_IDS, ID_TYPE)
         self._pooled = 0
 
-    def _encode_words(self, texts: Ragged) -> Ragged:
+    def _encode_words(self, texts: pa.Array) -> Ragged:
         if self._pooled >= _CACHED_IDS:
             self._forget()
-        words = words_of(texts)
-        head, tail = (eight_bytes(texts.values, words.starts + skip, words.ends) for skip in (0, 8))
+        data, words = _plain_words(texts)
+        head, tail = (eight_bytes(data, words.starts + skip, words.ends) for skip in (0, 8))
         slots = (mix(head, tail) >> (64 - _CACHE_SLOT_BITS)).view(np.int64)
         cached_head, cached_tail, places = self._slots.take(slots, axis=0).T
         too_long = words.ends - words.starts > _CACHED_WORD_BYTES
 
         missed = np.flatnonzero((cached_head != head) | (cached_tail != tail) | too_long)
-        places[missed] = self._learn(texts.values.tobytes(), words.starts[missed], words.ends[missed])
+        places[missed] = self._learn(data.tobytes(), words.starts[missed], words.ends[missed])
         new = missed[~too_long[missed]]
         self._slots[slots[new]] = np.stack([head[new], tail[new], places[new]], axis=1)
 
@@ -109,9 +122,25 @@ class DocumentEncoder:
         distinct: dict[bytes, int] = {}
         spans = zip(starts.tolist(), ends.tolist())
         numbers = [distinct.setdefault(data[start:end], len(distinct)) for start, end in spans]
-        ids = self._ask([word.decode() for word in distinct])
+        each = [self._word_ids(word.decode()) for word in distinct]
+        ids = Ragged(np.fromiter(chain.from_iterable(each), ID_TYPE), bounds_of(list(map(len, each))))
         first, self._pooled = self._pooled, self._pooled + len(ids.values)
         if self._pooled > len(self._pool):
             self._pool.resize(self._pooled, refcheck=False)
         self._pool[first : self._pooled] = ids.values
         return ((first + ids.bounds[:-1]) << 32 | ids.sizes)[np.array(numbers, np.int64)]
+
+
+def _plain_words(texts: pa.Array) -> tuple[np.ndarray, Spans]:
+    """The bytes and their words, which lose their opening capital and the full stop or comma after a letter."""
+    data = utf8_bytes(texts)
+    marks = np.flatnonzero((data.values[1:] == ord(".")) | (data.values[1:] == ord(","))) + 1
+    words = words_of(data, marks[_is_letter(data.values[marks - 1])])
+    lowered = data.values.copy()
+    lowered[words.starts[_is_letter(lowered[words.starts])]] |= _LOWER_CASE_BIT
+    return lowered, words
+
+
+def _is_letter(codes: np.ndarray) -> np.ndarray:
+    lowered = codes | _LOWER_CASE_BIT
+    return (lowered >= ord("a")) & (lowered <= ord("z"))

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, results_of, rows
 from tests.llm.corpus import components, with_clashes
+from tillbook.llm import vector_dedup
 from tillbook.llm.vector_dedup import vector_duplicates
 
 
@@ -29,6 +30,28 @@ def test_links_across_cell_borders_and_tiles_are_each_counted_once(spark, as_if_
     assert_same_rows(rows(found), brute_force(matrix, threshold))
 
 
+def test_equal_vectors_are_compared_once_and_counted_in_full(spark, as_if_large):
+    chance = np.random.default_rng(1)
+    distinct = chance.normal(size=(150, 4)).astype(np.float32)
+    matrix = distinct[chance.permutation([*[0] * 300, *chance.integers(150, size=600)])]
+
+    with results_of(vector_dedup, "deal_tiles") as dealt:
+        found = vector_duplicates(table(spark, list(enumerate(matrix.tolist()))), block_rows=40)
+    assert_same_rows(rows(found), brute_force(matrix, 0.95))
+    assert dealt[0].select("node").distinct().count() <= len(distinct)
+
+
+def test_a_family_of_near_copies_amid_looser_neighbours_needs_almost_no_comparing(spark):
+    chance = np.random.default_rng(2)
+    spreads = np.repeat([0.1, 0.4], [300, 600])[:, None]
+    matrix = (np.ones(64) + spreads * chance.normal(size=(900, 64))).astype(np.float32)
+
+    with results_of(vector_dedup, "_certain_links") as certain:
+        found = vector_duplicates(table(spark, list(enumerate(matrix.tolist()))))
+    assert_same_rows(rows(found), brute_force(matrix, 0.95))
+    assert certain[0].count() >= 290
+
+
 def test_a_cosine_equal_to_the_threshold_links_and_one_just_below_does_not(spark):
     records = [(1, [1.0, 0.0]), (2, [3.0, 4.0]), (3, [3.0, -4.000000001])]
     found = vector_duplicates(table(spark, records, "double"), 0.6)

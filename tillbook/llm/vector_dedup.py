@@ -10,6 +10,7 @@ divide the sphere into cells, and the triangle inequality says which cells a vec
   and visits the other's region.
 
 Cells are then joined independently, in tiles of bounded size. The pivots affect the cost, never the result.
+Equal vectors enter the join as one *node*, which counts for all its copies.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import Ragged, bounds_of, unite
 from tillbook.llm.frames import TILE, bounded_sample, deal_tiles, in_tile_order
 from tillbook.llm.tasks import PerWorker, map_batches, slices, whole_groups
+from tillbook.operators.joins import join_counted
 from tillbook.operators.links import with_component
 from tillbook.storage.scratch import scratch_table
 
@@ -32,6 +34,7 @@ _CELLS_PER_DIMENSION = 1 << 20
 _MIN_PIVOTS = 32
 _BLOCK_COMPONENTS = 1 << 21
 _MATRIX_ENTRIES = 1 << 19
+_FINGERPRINT_TYPE = "struct<first: long, second: long>"
 
 # Far more than any floating-point error, so that a vector on a border is replicated rather than lost.
 _SLACK = 1e-6
@@ -45,7 +48,8 @@ def vector_duplicates(
     Returns for each row its ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id reachable by links) and ``kept`` (whether that is its own). Linked pairs are never listed:
     a tile reports counts and a spanning forest. The pivots are a sample of at most ``max_pivots`` vectors.
-    A task holds two blocks of about ``block_rows`` vectors, fewer if they are long.
+    A task holds two blocks of about ``block_rows`` vectors, fewer if they are long. Equal vectors are known by
+    their 128-bit hashes, and only one of them is compared with any other.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors
     of different lengths do not link. A row without an id links with nothing and is kept. Rows that share an
@@ -64,14 +68,15 @@ def vector_duplicates(
     sample = bounded_sample(usable, "node", min(max(total // block_rows, _MIN_PIVOTS), max_pivots), total)
     pivots = _choose_pivots(sample.toArrow(), radius)
 
-    place = partial(_place, pivots=PerWorker(vectors.sparkSession, lambda: pivots), radius=radius)
-    schema = f"node long, embedding {dict(usable.dtypes)['embedding']}, home long, visits array<long>"
-    distinct = usable.groupBy("node").agg(F.max("embedding").alias("embedding"))
-    placed = scratch_table(map_batches(distinct, place, schema))
-    links = scratch_table(_compared_links(placed, threshold, block_rows).unionByName(_ball_links(placed)))
+    members = scratch_table(_fingerprinted(usable))
+    placed = scratch_table(_placed(members, pivots, radius))
+    links = scratch_table(_compared_links(placed, threshold, block_rows).unionByName(_certain_links(placed)))
 
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = with_component(counts, links.select("node", "target")).withColumnRenamed("node", "vec_id")
+    nodes = with_component(counts, links.select("node", "target"))
+    nodes = scratch_table(nodes.join(placed.select("node", "fingerprint", "copies"), "node"))
+    ids = members.select(F.col("node").alias("vec_id"), "fingerprint")
+    linked = join_counted(ids, nodes, ["fingerprint"], "copies")
     component = F.coalesce("component", "vec_id")
     return (
         vectors.select("vec_id")
@@ -85,16 +90,36 @@ def vector_duplicates(
     )
 
 
-def _ball_links(placed: DataFrame) -> DataFrame:
-    inside = placed.where(F.col("home") % 2 == 1).select("node", "home")
+def _fingerprinted(usable: DataFrame) -> DataFrame:
+    """One vector for each id, with the ``fingerprint`` that equal vectors share."""
+    fingerprint = F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2))).cast(_FINGERPRINT_TYPE)
+    return usable.groupBy("node").agg(F.max("embedding").alias("embedding")).withColumn("fingerprint", fingerprint)
+
+
+def _placed(members: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
+    """Each distinct vector under its smallest id, with its ``copies``, its ``home`` cell and those it ``visits``."""
+    nodes = members.groupBy("fingerprint").agg(
+        F.min("node").alias("node"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")
+    )
+    place = partial(_place, pivots=PerWorker(members.sparkSession, lambda: pivots), radius=radius)
+    carried = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
+    return map_batches(nodes, place, f"{carried}, home long, visits array<long>")
+
+
+def _certain_links(placed: DataFrame) -> DataFrame:
+    """The links that need no comparing: within a ball, and elsewhere between the copies of a vector."""
+    in_ball = F.col("home") % 2 == 1
+    inside, copied = placed.where(in_ball), placed.where(~in_ball & (F.col("copies") > 1))
     # At most one row for each pivot.
-    balls = inside.groupBy("home").agg((F.count("*") - 1).alias("n_links"), F.min("node").alias("target"))
-    return inside.join(F.broadcast(balls), "home").drop("home")
+    balls = inside.groupBy("home").agg((F.sum("copies") - 1).alias("n_links"), F.min("node").alias("target"))
+    within_balls = inside.join(F.broadcast(balls), "home").select("node", "n_links", "target")
+    return within_balls.union(copied.select("node", F.col("copies") - 1, "node"))
 
 
 def _compared_links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     at_home = F.col("group") == F.col("home")
-    members = placed.withColumn("group", F.explode(F.array_append("visits", F.col("home")))).withColumns(
+    shipped = placed.drop("fingerprint").withColumn("group", F.explode(F.array_append("visits", F.col("home"))))
+    members = shipped.withColumns(
         {
             "visits": F.when(at_home, F.col("visits")),
             "host": at_home,
@@ -126,10 +151,16 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def _choose_pivots(sample: pa.Table, radius: float) -> dict[int, np.ndarray]:
-    """For each dimension, the sampled vectors that are more than two radii from all earlier pivots."""
+    """For each dimension, pivots that are more than two radii apart.
+
+    Each sampled vector proposes the centre of those that it links with, and larger crowds choose first. So a
+    large family of near copies gets a ball around its middle, and no stray neighbour takes its place.
+    """
     pivots = {}
     for dimension, rows in _by_dimension(sample):
-        candidates = _unit(_matrix(rows))
+        units = _unit(_matrix(rows))
+        crowds = np.stack([(_chord(units @ unit) <= radius + _SLACK) @ units for unit in units])
+        candidates = _unit(crowds[np.argsort(-np.linalg.norm(crowds, axis=1), kind="stable")])
         chosen = np.ones(len(rows), bool)
         for number, candidate in enumerate(candidates):
             if chosen[number]:
@@ -147,7 +178,7 @@ def _place(batches: Iterator[pa.RecordBatch], pivots: PerWorker, radius: float)
             for some in slices(np.full(len(rows), len(centres) + dimension), _MATRIX_ENTRIES):
                 home, visited = _cells(_unit(_matrix(rows[some])), centres, radius)
                 visits = Ragged(first_cell + visited.nonzero()[1], bounds_of(visited.sum(axis=1)))
-                yield [rows["node"][some], rows["embedding"][some], first_cell + home, visits.as_lists()]
+                yield [*rows[some].columns, first_cell + home, visits.as_lists()]
 
 
 def _cells(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +196,7 @@ def _cells(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.nda
 def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[list]:
     for tile in whole_groups(batches, *TILE):
         cell, low, high = (tile[key][0].as_py() for key in TILE)
-        nodes, homes, blocks = (tile[name].to_numpy() for name in ("node", "home", "block"))
+        nodes, copies, homes, blocks = (tile[name].to_numpy() for name in ("node", "copies", "home", "block"))
         visitors = pc.list_parent_indices(tile["visits"]).to_numpy().astype(np.int64)
         visits = visitors * _CELLS_PER_DIMENSION + tile["visits"].flatten().to_numpy()
         counts, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -176,7 +207,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
             earlier = homes[right] < cell
             counted[earlier] = ~np.isin(left[earlier] * _CELLS_PER_DIMENSION + homes[right[earlier]], visits)
             left, right = left[counted], right[counted]
-            counts += np.bincount(left, minlength=len(tile)) + np.bincount(right, minlength=len(tile))
+            np.add.at(counts, left, copies[right])
+            np.add.at(counts, right, copies[left])
             unite(roots, left, right)
         linked = counts > 0
         yield [nodes[linked], counts[linked], nodes[roots[linked]]]

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, rows
+from tests.helpers import assert_same_rows, frame, results_of, rows
 from tests.llm.corpus import ODD_TEXTS, documents, long_text, prose, with_clashes, words
+from tillbook.llm import decontamination
 from tillbook.llm.decontamination import benchmark_leaks, contamination_report, drop_contaminated
 
 QUESTION = "{} walks {} with {}. Then {} gives {} pears to {}, and {} eats {}. How many has {} left?"
@@ -52,13 +53,7 @@ def test_what_counts_as_a_leak(spark, benchmark):
     }
 
 
-def test_plain_wording_against_brute_force(spark, as_if_large):
-    chance = random.Random(5)
-    questions = [words(chance, chance.randint(8, 40)) for _ in range(30)]
-    texts = [
-        [*words(chance, 9), *chance.choice(questions)[chance.randint(0, 6) : chance.randint(8, 30)], *words(chance, 9)]
-        for _ in range(150)
-    ]
+def leaks_by_brute_force(texts, questions):
     expected = []
     for doc_id, text in enumerate(texts):
         windows = [text[start : start + 8] for start in range(len(text) - 7)]
@@ -66,10 +61,38 @@ def test_plain_wording_against_brute_force(spark, as_if_large):
             starts = [start for start in range(len(item)) if item[start : start + 8] in windows]
             covered = len({start + step for start in starts for step in range(8)})
             expected += [(doc_id, item_id, covered)] * (covered >= min(13, 0.7 * len(item)))
+    return expected
+
 
+def leaks(spark, texts, questions):
     docs, benchmark = documents(spark, list(map(" ".join, texts))), items(spark, enumerate(map(" ".join, questions)))
+    return rows(benchmark_leaks(docs, benchmark), "row_key.doc_id", "item_id", "matched_words")
+
+
+def test_plain_wording_against_brute_force(spark, as_if_large):
+    chance = random.Random(5)
+    questions = [words(chance, chance.randint(8, 40)) for _ in range(30)]
+    texts = [
+        [*words(chance, 9), *chance.choice(questions)[chance.randint(0, 6) : chance.randint(8, 30)], *words(chance, 9)]
+        for _ in range(150)
+    ]
+    expected = leaks_by_brute_force(texts, questions)
     assert 20 < len(expected) < 130
-    assert_same_rows(rows(benchmark_leaks(docs, benchmark), "row_key.doc_id", "item_id", "matched_words"), expected)
+    assert_same_rows(leaks(spark, texts, questions), expected)
+
+
+def test_a_stock_phrase_counts_in_a_leak_but_pairs_no_documents_with_items(spark, as_if_large):
+    chance = random.Random(6)
+    opening, closing = words(chance, 12), words(chance, 9)
+    questions = [[*opening, *words(chance, 10), *closing * (number < 3)] for number in range(100)]
+    texts = [[*words(chance, 5), *opening, "elsewhere", *words(chance, 5)] for _ in range(200)]
+    texts += [questions[7], questions[8][:13], [*opening, "elsewhere", *closing]]
+
+    with results_of(decontamination, "_matches") as matches:
+        found = leaks(spark, texts, questions)
+    assert_same_rows(found, leaks_by_brute_force(texts, questions))
+    assert {(200, 7, 22), (201, 8, 13), (202, 0, 21)} <= set(found)
+    assert {doc_id for (doc_id,) in rows(matches[0], "row_key.doc_id")} == {200, 201, 202}
 
 
 def test_a_window_never_spans_two_documents(spark, benchmark):

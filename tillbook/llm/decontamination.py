@@ -5,6 +5,9 @@ filter of bounded size discards nearly all of the documents' windows where they
 are hash-joined with the items' windows. Windows that match at the same shift make an alignment. It counts
 if its slots are consistent: a value that the item repeats is replaced alike each time, and different
 names stay different.
+
+A stock phrase may stand in very many items and documents. So an item's commonest windows, as many as cannot
+make a leak by themselves, find no documents. They are looked up only in those that its other windows found.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.frames import ROW_KEY_TYPE, row_key
 from tillbook.llm.tasks import PerWorker, map_batches, text_slices, whole_text
 from tillbook.llm.templates import KIND_BITS, NAME, Tokens, read_templates
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import join_counted, lookup_join
 from tillbook.storage.scratch import scratch_table
 
 _WINDOWS = "window long, width int, templated boolean, place long, slots array<long>"
@@ -57,23 +60,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     """
     items = scratch_table(_item_windows(benchmark, rule))
     found = scratch_table(_likely_windows(docs, items))
+    needed = F.least(F.lit(rule.min_words), F.col("item.item_words") * rule.min_share)
     alignments = (
-        lookup_join(found, items.drop("width"), ["window"])
-        .groupBy("row_key", "item_id", "item_words", "templated", F.col("place") - F.col("item_place"))
+        _matches(found, items.drop("width"), needed)
+        .groupBy("row_key", "item", "templated", F.col("place") - F.col("item_place"))
         .agg(
             _union(F.sequence("first_word", "last_word")).alias("words"),
             _union(F.arrays_zip("item_slots", "slots")).alias("bindings"),
         )
     )
-    needed = F.least(F.lit(rule.min_words), F.col("item_words") * rule.min_share)
     return (
         alignments.where(_consistent(F.col("bindings")))
-        .groupBy("row_key", "item_id", "item_words")
+        .groupBy("row_key", "item")
         .agg(
             F.size(_union(F.col("words"))).alias("matched_words"),
             F.size(_union(F.when(~F.col("templated"), F.col("words")))).alias("verbatim_words"),
         )
         .where(F.col("matched_words") >= needed)
+        .select("row_key", "item.*", "matched_words", "verbatim_words")
     )
 
 
@@ -111,6 +115,34 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     return docs.join(leaking, row_key() == leaking["row_key"], "left_anti")
 
 
+def _matches(found: DataFrame, items: DataFrame, needed: Column) -> DataFrame:
+    """Join equal windows, for every document and item that could have the ``needed`` words in common."""
+    items = scratch_table(_with_stock_phrases(items, needed))
+    stock = items.where("stock")
+    leading = lookup_join(found, items.where("NOT stock"), ["window"])
+    if stock.isEmpty():
+        return leading
+    wanted = lookup_join(leading.select("row_key", "item").distinct(), stock, ["item"])
+    return leading.unionByName(wanted.join(found.distinct(), ["row_key", "window"]))
+
+
+def _with_stock_phrases(items: DataFrame, needed: Column) -> DataFrame:
+    """Mark as ``stock`` the windows of each item that most items share, while they cover under ``needed`` words."""
+    holders = scratch_table(items.groupBy("window").agg(F.count("*").alias("holders")))
+    counted = join_counted(items, holders, ["window"], "holders")
+    commonest_first = F.sort_array(F.collect_list("holders"), asc=False)
+    bars = (
+        counted.select("item", F.explode(F.sequence("first_word", "last_word")).alias("word"), "holders")
+        .groupBy("item", "word")
+        .agg(F.max("holders").alias("holders"))
+        .groupBy("item")
+        .agg(F.get(commonest_first, F.ceil(needed).cast("int") - 1).alias("bar"), F.max("holders").alias("most"))
+        .where("most > bar")
+    )
+    barred = lookup_join(counted, scratch_table(bars.drop("most")), ["item"], "left")
+    return barred.withColumn("stock", F.col("holders") > F.coalesce("bar", "holders")).drop("holders", "bar")
+
+
 def _union(arrays: Column) -> Column:
     """Aggregate arrays into their distinct elements, of which there are no more than an item has words."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
@@ -134,7 +166,8 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         windows.where(F.col("width") == F.least("item_tokens", F.lit(rule.window)))
         .where(~F.col("templated") | F.size("slots").between(1, F.col("width") / 2))
         .withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-        .drop("item_tokens")
+        .withColumn("item", F.struct("item_id", "item_words"))
+        .drop("item_id", "item_words", "item_tokens")
     )
 
 

@@ -52,6 +52,16 @@ def test_a_family_of_near_copies_amid_looser_neighbours_needs_almost_no_comparin
     assert certain[0].count() >= 290
 
 
+@pytest.mark.parametrize("dimension", [1, 2, 3, 64, 1536])
+def test_single_precision_screens_out_no_pair_on_the_threshold(dimension):
+    chance = np.random.default_rng(dimension)
+    first, second = np.arange(600), np.arange(600, 1200)
+    units = np.tile(chance.normal(size=(600, dimension)), (2, 1))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    screened = vector_dedup._screened(units, first, second, threshold=1.0)
+    assert sorted(np.concatenate([np.intersect1d(hosts, others - 600) for hosts, others in screened])) == list(first)
+
+
 def test_a_cosine_equal_to_the_threshold_links_and_one_just_below_does_not(spark):
     records = [(1, [1.0, 0.0]), (2, [3.0, 4.0]), (3, [3.0, -4.000000001])]
     found = vector_duplicates(table(spark, records, "double"), 0.6)

@@ -15,6 +15,7 @@ Equal vectors enter the join as one *node*, which counts for all its copies.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,10 @@ from tillbook.storage.scratch import scratch_table
 # A cell's number is the vectors' dimension times this, plus twice the pivot's number, plus 1 for a ball.
 _CELLS_PER_DIMENSION = 1 << 20
 _MIN_PIVOTS = 32
+_CELLS_PER_BLOCK = 4
 _BLOCK_COMPONENTS = 1 << 21
-_MATRIX_ENTRIES = 1 << 19
+_MATRIX_SIDE = 512
+_MATRIX_ENTRIES = _MATRIX_SIDE**2
 _FINGERPRINT_TYPE = "struct<first: long, second: long>"
 
 # Far more than any floating-point error, so that a vector on a border is replicated rather than lost.
@@ -41,7 +44,7 @@ _SLACK = 1e-6
 
 
 def vector_duplicates(
-    vectors: DataFrame, threshold: float = 0.95, block_rows: int = 4096, max_pivots: int = 8192
+    vectors: DataFrame, threshold: float = 0.95, block_rows: int = 16384, max_pivots: int = 8192
 ) -> DataFrame:
     """Link all ``vectors`` (``vec_id``, ``embedding``) whose cosine, in double precision, is ``threshold`` or more.
 
@@ -65,7 +68,9 @@ def vector_duplicates(
         & F.exists("embedding", lambda value: value != 0)
     )
     total = vectors.count()
-    sample = bounded_sample(usable, "node", min(max(total // block_rows, _MIN_PIVOTS), max_pivots), total)
+    # Cells are kept well below a block, since a cell of several blocks needs each of its visitors several times.
+    cells = min(max(_CELLS_PER_BLOCK * total // block_rows, _MIN_PIVOTS), max_pivots)
+    sample = bounded_sample(usable, "node", cells, total)
     pivots = _choose_pivots(sample.toArrow(), radius)
 
     members = scratch_table(_fingerprinted(usable))
@@ -198,6 +203,7 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
         cell, low, high = (tile[key][0].as_py() for key in TILE)
         nodes, copies, homes, blocks = (tile[name].to_numpy() for name in ("node", "copies", "home", "block"))
         visitors = pc.list_parent_indices(tile["visits"]).to_numpy().astype(np.int64)
+        # Ascending, as each vector lists its cells in order.
         visits = visitors * _CELLS_PER_DIMENSION + tile["visits"].flatten().to_numpy()
         counts, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
         sides = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
@@ -205,7 +211,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
             counted = left < right if low == high else np.ones(len(left), bool)
             # Two vectors that visit each other meet twice, and count in the cell with the lower number.
             earlier = homes[right] < cell
-            counted[earlier] = ~np.isin(left[earlier] * _CELLS_PER_DIMENSION + homes[right[earlier]], visits)
+            returned = left[earlier] * _CELLS_PER_DIMENSION + homes[right[earlier]]
+            counted[earlier] = visits.searchsorted(returned) == visits.searchsorted(returned, "right")
             left, right = left[counted], right[counted]
             np.add.at(counts, left, copies[right])
             np.add.at(counts, right, copies[left])
@@ -217,16 +224,36 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
 def _close_pairs(
     matrix: np.ndarray, hosts: np.ndarray, others: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of rows, some hosts at a time. Pairs near the threshold are decided by the plain formula."""
+    """The linked pairs of rows, some at a time. Pairs near the threshold are decided by the plain formula."""
     units, squares = _unit(matrix), (matrix * matrix).sum(axis=1)
-    partners = units[others].T
-    for some in slices(np.full(len(hosts), len(others)), _MATRIX_ENTRIES):
-        cosines = (units[hosts[some]] @ partners).ravel()
+    for near_hosts, near_others in _screened(units, hosts, others, threshold):
+        cosines = (units[near_hosts] @ units[near_others].T).ravel()
         close = np.flatnonzero(cosines >= threshold - _SLACK)
-        rows, columns = np.divmod(close, max(len(others), 1))
-        left, right, linked = hosts[some][rows], others[columns], cosines[close] >= threshold + _SLACK
+        rows, columns = np.divmod(close, len(near_others))
+        left, right, linked = near_hosts[rows], near_others[columns], cosines[close] >= threshold + _SLACK
         unsure = np.flatnonzero(~linked)
         for few in slices(np.full(len(unsure), matrix.shape[1]), _MATRIX_ENTRIES):
             a, b = left[unsure[few]], right[unsure[few]]
             linked[unsure[few]] = (matrix[a] * matrix[b]).sum(axis=1) / np.sqrt(squares[a] * squares[b]) >= threshold
-        yield left[linked], right[linked]
+        if linked.any():
+            yield left[linked], right[linked]
+
+
+def _screened(
+    units: np.ndarray, hosts: np.ndarray, others: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small sets of hosts and of others, such that every linked pair is in exactly one of them.
+
+    Two vectors come no further apart if all but their first components are replaced by the length of those.
+    Such short vectors are multiplied in single precision, with room for all of its rounding.
+    """
+    head = units.shape[1] // 3
+    short = np.column_stack([units[:, :head], np.linalg.norm(units[:, head:], axis=1)]).astype(np.float32)
+    least = threshold - _SLACK - (head + 3) * np.finfo(np.float32).eps
+
+    def cut(rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [(some, short[some]) for some in np.split(rows, range(_MATRIX_SIDE, len(rows), _MATRIX_SIDE))]
+
+    for (some_hosts, left), (some_others, right) in product(cut(hosts), cut(others)):
+        if (possible := left @ right.T >= least).any():
+            yield some_hosts[possible.any(axis=1)], some_others[possible.any(axis=0)]

@@ -1,8 +1,7 @@
 """Following links between rows to any depth, in a number of passes that is logarithmic in the depth.
 
 Each pass is written to the shared folder, so a lost executor costs at most one pass. A node that very
-many others point to is never joined in one task: components salt it, and in chains every join has a written
-table or a plain shuffle on both sides, which lets Spark split it.
+many others point to is salted, and so never joined in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -28,7 +27,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
         walk = stretches.withColumn("end", F.col("least"))
         for _ in range(_JUMPS_PER_PASS):
             stretch_least = F.coalesce("next_least", "target")
-            walk = walk.join(onward, "target", "left").select(
+            walk = lookup_join(walk, onward, ["target"], "left").select(
                 "node",
                 F.coalesce("next_target", "target").alias("target"),
                 F.least("least", stretch_least).alias("least"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import fold_name
 from tillbook.operators.cleaning import computed_once
-from tillbook.operators.joins import lookup_join, null_safe_join, spread
+from tillbook.operators.joins import lookup_join, spread
 from tillbook.operators.links import chain_ends, replace_by_end, with_component
 from tillbook.operators.ordered import by_name, with_rank
 from tillbook.operators.totals import totals_by
@@ -20,7 +20,9 @@ def spelling_variants(ledger: DataFrame) -> DataFrame:
     """Every typed spelling in a raw ledger, the product it folds to, and how many spellings do so."""
     typed = ledger.groupBy(F.col("product").alias("raw_product")).agg(F.count("*").alias("line_count"))
     variants = materialize(typed.select("raw_product", fold_name(F.col("raw_product")).alias("product"), "line_count"))
-    return null_safe_join(variants, variants.groupBy("product").agg(F.count("*").alias("spellings")), ["product"])
+    several = materialize(variants.groupBy("product").agg(F.count("*").alias("spellings")).where("spellings > 1"))
+    counted = lookup_join(variants, several, ["product"], "left")
+    return counted.select(*variants.columns, F.coalesce("spellings", F.lit(1)).alias("spellings"))
 
 
 def product_spelling_clusters(sales: DataFrame, min_length: int = 6) -> DataFrame:

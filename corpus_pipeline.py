@@ -19,16 +19,19 @@ from tillbook.session import build_session
 from tillbook.storage.scratch import scratch_table
 
 MIN_LANGUAGE_SCORE = 0.5
+UNCOMPRESSED_BITS_PER_BYTE = 8
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and reject those in which none is recognised.
 
     Those are the texts that are null or have no letter, and those in which no language is as likely as all
-    others together. A document that named no language gets the recognised one. If none names one, all go.
+    others together. A document that named no language gets the recognised one, but goes if even that language
+    cannot compress it, as happens to a text in an unknown script. If none names a language, all go.
     """
     judged = with_language(_set_aside(docs), fit_language_model(docs))
-    recognised = judged.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
+    familiar = F.col("row.lang").isNotNull() | (F.col("bits_per_byte") < UNCOMPRESSED_BITS_PER_BYTE)
+    recognised = judged.where(familiar & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
     return _put_back(recognised, "lang", F.coalesce("row.lang", "lang_pred"))
 
 

@@ -48,6 +48,13 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, docs, data_di
     assert sorted(rows(docs, "doc_id", "text", "lang", "n_chars")) == expected
 
 
+def test_a_text_in_an_unknown_script_is_not_given_a_known_language(spark, data_dir):
+    chance = random.Random(12)
+    texts = [prose(chance, 20, lang) for lang in ("en", "de", "de", "ru")]
+    kept = corpus_pipeline.identify_languages(spark, documents(spark, texts, langs=["en", "de", None, None]), data_dir)
+    assert sorted(rows(kept, "doc_id", "lang")) == [(0, "en"), (1, "de"), (2, "de")]
+
+
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_a_whole_run(spark, docs, data_dir, is_empty):
     (docs.limit(0) if is_empty else docs).write.parquet(f"{data_dir}/documents.parquet")

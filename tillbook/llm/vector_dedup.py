@@ -20,7 +20,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import Ragged, bounds_of, unite
@@ -56,7 +56,7 @@ def vector_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors
     of different lengths do not link. A row without an id links with nothing and is kept. Rows that share an
-    id are one vector, the greatest usable one among them, and share its result. Other columns are ignored,
+    id are one vector, the usable one whose hash is greatest, and share its result. Other columns are ignored,
     and an empty table gives an empty one.
     """
     if not 0 < threshold <= 1 or not 0 < 2 * max_pivots <= _CELLS_PER_DIMENSION:
@@ -73,15 +73,16 @@ def vector_duplicates(
     sample = bounded_sample(usable, "node", cells, total)
     pivots = _choose_pivots(sample.toArrow(), radius)
 
-    members = scratch_table(_fingerprinted(usable))
-    placed = scratch_table(_placed(members, pivots, radius))
-    links = scratch_table(_compared_links(placed, threshold, block_rows).unionByName(_certain_links(placed)))
+    kind = np.dtype("<f4" if dict(usable.dtypes)["embedding"] == "array<float>" else "<f8")
+    usable = usable.withColumn("fingerprint", _fingerprint())
+    members = scratch_table(usable.groupBy("node").agg(F.max("fingerprint").alias("fingerprint")))
+    placed = scratch_table(_placed(_distinct_vectors(usable, members), pivots, radius, kind))
+    links = scratch_table(_compared_links(placed, threshold, block_rows, kind).unionByName(_certain_links(placed)))
 
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     nodes = with_component(counts, links.select("node", "target"))
     nodes = scratch_table(nodes.join(placed.select("node", "fingerprint", "copies"), "node"))
-    ids = members.select(F.col("node").alias("vec_id"), "fingerprint")
-    linked = join_counted(ids, nodes, ["fingerprint"], "copies")
+    linked = join_counted(members.withColumnRenamed("node", "vec_id"), nodes, ["fingerprint"], "copies")
     component = F.coalesce("component", "vec_id")
     return (
         vectors.select("vec_id")
@@ -95,20 +96,24 @@ def vector_duplicates(
     )
 
 
-def _fingerprinted(usable: DataFrame) -> DataFrame:
-    """One vector for each id, with the ``fingerprint`` that equal vectors share."""
-    fingerprint = F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2))).cast(_FINGERPRINT_TYPE)
-    return usable.groupBy("node").agg(F.max("embedding").alias("embedding")).withColumn("fingerprint", fingerprint)
+def _fingerprint() -> Column:
+    return F.struct(*(F.xxhash64(F.lit(seed), "embedding") for seed in (1, 2))).cast(_FINGERPRINT_TYPE)
 
 
-def _placed(members: DataFrame, pivots: dict[int, np.ndarray], radius: float) -> DataFrame:
-    """Each distinct vector under its smallest id, with its ``copies``, its ``home`` cell and those it ``visits``."""
-    nodes = members.groupBy("fingerprint").agg(
-        F.min("node").alias("node"), F.count("*").alias("copies"), F.any_value("embedding").alias("embedding")
-    )
-    place = partial(_place, pivots=PerWorker(members.sparkSession, lambda: pivots), radius=radius)
-    carried = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
-    return map_batches(nodes, place, f"{carried}, home long, visits array<long>")
+def _distinct_vectors(usable: DataFrame, members: DataFrame) -> DataFrame:
+    """Each vector of the ``members`` once, under its smallest id and with the number of its ``copies``."""
+    nodes = members.groupBy("fingerprint").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+    return usable.groupBy("fingerprint").agg(F.any_value("embedding").alias("embedding")).join(nodes, "fingerprint")
+
+
+def _placed(nodes: DataFrame, pivots: dict[int, np.ndarray], radius: float, kind: np.dtype) -> DataFrame:
+    """Give each node its ``home`` cell and those that it ``visits``.
+
+    Its ``vector`` becomes the bytes of numbers of that ``kind``, which Spark copies far faster than an array.
+    """
+    place = partial(_place, pivots=PerWorker(nodes.sparkSession, lambda: pivots), radius=radius, kind=kind)
+    schema = f"node long, copies long, fingerprint {_FINGERPRINT_TYPE}, vector binary, home long, visits array<long>"
+    return map_batches(nodes, place, schema)
 
 
 def _certain_links(placed: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def _certain_links(placed: DataFrame) -> DataFrame:
     return within_balls.union(copied.select("node", F.col("copies") - 1, "node"))
 
 
-def _compared_links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _compared_links(placed: DataFrame, threshold: float, block_rows: int, kind: np.dtype) -> DataFrame:
     at_home = F.col("group") == F.col("home")
     shipped = placed.drop("fingerprint").withColumn("group", F.explode(F.array_append("visits", F.col("home"))))
     members = shipped.withColumns(
@@ -129,10 +134,10 @@ def _compared_links(placed: DataFrame, threshold: float, block_rows: int) -> Dat
             "visits": F.when(at_home, F.col("visits")),
             "host": at_home,
             "mutual": F.col("group") % 2 == 0,
-            "weight": F.greatest(F.lit(1 / block_rows), F.size("embedding") / _BLOCK_COMPONENTS),
+            "weight": F.greatest(F.lit(1 / block_rows), F.length("vector") / (kind.itemsize * _BLOCK_COMPONENTS)),
         }
     )
-    link = partial(_link_tiles, threshold=threshold)
+    link = partial(_link_tiles, threshold=threshold, kind=kind)
     return map_batches(in_tile_order(deal_tiles(members)), link, "node long, n_links long, target long")
 
 
@@ -146,8 +151,12 @@ def _by_dimension[Rows: (pa.Table, pa.RecordBatch)](rows: Rows) -> Iterator[tupl
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Equally long vectors, each scaled by a power of two. That changes no cosine, and no square can overflow."""
-    matrix = pc.list_flatten(rows["embedding"]).to_numpy().astype(float).reshape(len(rows), -1)
+    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
+
+
+def _scaled(matrix: np.ndarray) -> np.ndarray:
+    """Each vector in double precision, times a power of two. That changes no cosine, and no square can overflow."""
+    matrix = matrix.astype(float)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
@@ -163,7 +172,7 @@ def _choose_pivots(sample: pa.Table, radius: float) -> dict[int, np.ndarray]:
     """
     pivots = {}
     for dimension, rows in _by_dimension(sample):
-        units = _unit(_matrix(rows))
+        units = _unit(_scaled(_matrix(rows)))
         crowds = np.stack([(_chord(units @ unit) <= radius + _SLACK) @ units for unit in units])
         candidates = _unit(crowds[np.argsort(-np.linalg.norm(crowds, axis=1), kind="stable")])
         chosen = np.ones(len(rows), bool)
@@ -174,16 +183,18 @@ def _choose_pivots(sample: pa.Table, radius: float) -> dict[int, np.ndarray]:
     return pivots
 
 
-def _place(batches: Iterator[pa.RecordBatch], pivots: PerWorker, radius: float) -> Iterator[list]:
+def _place(batches: Iterator[pa.RecordBatch], pivots: PerWorker, radius: float, kind: np.dtype) -> Iterator[list]:
     for batch in batches:
         for dimension, rows in _by_dimension(batch):
             # Any pivot will do for a dimension too rare to be sampled.
             centres = pivots.value.get(dimension, np.eye(1, dimension))
             first_cell = dimension * _CELLS_PER_DIMENSION
             for some in slices(np.full(len(rows), len(centres) + dimension), _MATRIX_ENTRIES):
-                home, visited = _cells(_unit(_matrix(rows[some])), centres, radius)
+                matrix = _matrix(rows[some]).astype(kind)
+                home, visited = _cells(_unit(_scaled(matrix)), centres, radius)
                 visits = Ragged(first_cell + visited.nonzero()[1], bounds_of(visited.sum(axis=1)))
-                yield [*rows[some].columns, first_cell + home, visits.as_lists()]
+                carried = rows[some].select(["node", "copies", "fingerprint"]).columns
+                yield [*carried, [vector.tobytes() for vector in matrix], first_cell + home, visits.as_lists()]
 
 
 def _cells(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +209,7 @@ def _cells(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.nda
     return 2 * nearest + in_ball, visited & ~in_ball[:, None]
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[list]:
+def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float, kind: np.dtype) -> Iterator[list]:
     for tile in whole_groups(batches, *TILE):
         cell, low, high = (tile[key][0].as_py() for key in TILE)
         nodes, copies, homes, blocks = (tile[name].to_numpy() for name in ("node", "copies", "home", "block"))
@@ -207,7 +218,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator
         visits = visitors * _CELLS_PER_DIMENSION + tile["visits"].flatten().to_numpy()
         counts, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
         sides = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        for left, right in _close_pairs(_matrix(tile), *sides, threshold):
+        matrix = np.frombuffer(b"".join(tile["vector"].to_numpy(zero_copy_only=False)), kind).reshape(len(tile), -1)
+        for left, right in _close_pairs(_scaled(matrix), *sides, threshold):
             counted = left < right if low == high else np.ones(len(left), bool)
             # Two vectors that visit each other meet twice, and count in the cell with the lower number.
             earlier = homes[right] < cell

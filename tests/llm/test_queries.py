@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -94,8 +95,19 @@ def test_secrets(spark, data_dir, docs):
     scanned = queries.secret_scan(spark, data_dir).collect()
     assert len(scanned) == len(docs) and any(row.n_assign for row in scanned)
     for row in scanned:
-        shapes = shapes_by_definition(docs[row.doc_id]["text"] or "")
+        shapes = shapes_by_definition(docs[row.doc_id]["text"] or "", group=0)
         listed, kinds = [":".join(map(str, span)) for span in shapes], Counter(kind for kind, *_ in shapes)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_an_assignment_is_listed_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f'😀 Token = "{"ab12" * 7}"', f"my_api_key:AKIA{'Q' * 16} secret=short", None]
+    expected = ["assign:2:39,hex:11:39", "assign:3:31,access:11:31", ""]
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": texts}), tmp_path / "documents.parquet")
+    scanned = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    assert [row[1:4] for row in scanned] == [(1, 0, 1), (1, 1, 0), (0, 0, 0)]
+    assert [row.base_sha256 for row in scanned] == [hashlib.sha256(each.encode()).hexdigest() for each in expected]
+    assert scanned[0].spans == expected[0]

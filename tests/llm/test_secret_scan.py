@@ -32,9 +32,9 @@ def scanner(ranks):
     return SecretScanner(Path(ranks).read_bytes(), 20, 2.0)
 
 
-def shapes_by_definition(text):
+def shapes_by_definition(text, group=2):
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *each.span(2)) for each in re.finditer(assignment, text, re.I | re.A) if len(each[2]) >= 6]
+    found = [("assign", *each.span(group)) for each in re.finditer(assignment, text, re.I | re.A) if len(each[2]) >= 6]
     found += [("access", *each.span()) for each in re.finditer("AKIA[A-Z0-9]+", text) if len(each[0]) >= 20]
     found += [("hex", *each.span()) for each in re.finditer("[0-9a-f]+", text) if len(each[0]) >= 24]
     return sorted(found, key=lambda span: span[1])

@@ -49,10 +49,11 @@ _TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 class SecretScanner:
     """Finds the spans of one text. ``ranks`` is the content of a tiktoken rank file."""
 
-    def __init__(self, ranks: bytes, min_length: int, max_chars_per_token: float):
+    def __init__(self, ranks: bytes, min_length: int, max_chars_per_token: float, whole_matches: bool = False):
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._encoding = tiktoken.Encoding("ranks", pat_str=_TOKEN_PATTERN, mergeable_ranks=merges, special_tokens={})
         self._max_chars_per_token = max_chars_per_token
+        self._whole_matches = whole_matches
         self._rules = {**_SHAPES, RANDOM_KIND: (f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}", 0, min_length)}
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
@@ -72,16 +73,23 @@ class SecretScanner:
         pattern, group, min_length = self._rules[kind]
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[group]) >= min_length and (kind != RANDOM_KIND or self.looks_random(match[group])):
-                yield kind, *match.span(group)
+                yield kind, *match.span(0 if self._whole_matches else group)
 
 
-def with_secrets(docs: DataFrame, ranks_path: str, min_length: int = 20, max_chars_per_token: float = 2.0) -> DataFrame:
+def with_secrets(
+    docs: DataFrame,
+    ranks_path: str,
+    min_length: int = 20,
+    max_chars_per_token: float = 2.0,
+    whole_matches: bool = False,
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text`` of a row.
 
     Places count code points from 0, the end excluded. Spans are ordered by start, then by kind as listed
     here; those of different kinds may overlap.
 
     - ``assign``: the value, of six characters or more, given to a password, secret, token or API key.
+      With ``whole_matches`` the span begins at that keyword instead of at the value.
     - ``access``: a cloud access key id.
     - ``hex``: 24 or more lower-case hexadecimal digits.
     - ``random``: ``min_length`` or more characters of the Base64 alphabets that have fewer than
@@ -90,7 +98,7 @@ def with_secrets(docs: DataFrame, ranks_path: str, min_length: int = 20, max_cha
     A null or empty text has no spans. Every row is kept, repeated or not, and a column named ``secrets``
     is replaced. Nothing is shuffled.
     """
-    build = partial(SecretScanner, Path(ranks_path).read_bytes(), min_length, max_chars_per_token)
+    build = partial(SecretScanner, Path(ranks_path).read_bytes(), min_length, max_chars_per_token, whole_matches)
     scanners = PerWorker(docs.sparkSession, build)
     schema = "secrets array<struct<kind: string, start: int, end: int>>"
     return with_text_results(docs, lambda texts: [scanners.value.scan(texts)], schema)

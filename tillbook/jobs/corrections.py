@@ -36,16 +36,23 @@ class CorrectedLedger:
     A merge costs about what its corrections do. Files are sorted by ``line_id``, so it reads only the
     pages with its lines. The corrected lines are appended to their partition's overrides, which a reader
     puts in place of the stored ones. A partition is rewritten only once its own overrides exceed
-    ``override_share`` of its lines.
+    ``override_share`` of its lines. However large the ledger, a task sorts about ``lines_per_task`` at most.
 
     A deleted line stays as a tombstone, which keeps an older upsert that arrives late from reviving
     it. So corrections may be merged in any order and any number of times.
     """
 
-    def __init__(self, store: Store, lines_per_partition: int = 20_000_000, override_share: float = 0.1):
+    def __init__(
+        self,
+        store: Store,
+        lines_per_partition: int = 20_000_000,
+        override_share: float = 0.1,
+        lines_per_task: int = 500_000,
+    ):
         self.store = store
         self._lines_per_partition = lines_per_partition
         self._override_share = override_share
+        self._lines_per_task = lines_per_task
 
     def start_from(self, ledger: DataFrame) -> None:
         """Store the uncorrected ledger, unless an earlier run has done so."""
@@ -82,8 +89,8 @@ class CorrectedLedger:
         table, _ = self._tables(change.notes)
         change.notes.update(line_counts=_partition_sizes(table, ledger), override_counts={})
 
-        untouched = ledger.withColumns(dict.fromkeys(("correction_id", "change_kind", "changed_at"), F.lit(None)))
-        change.append(table, untouched, shuffle=partitions > FEW_PARTITIONS)
+        uncorrected = dict.fromkeys(("correction_id", "change_kind", "changed_at"), F.lit(None))
+        change.append(table, self._in_ranges(ledger, count).withColumns(uncorrected), shuffle=False)
 
     def stage_merge(self, change: Transaction, corrections: DataFrame) -> LineChanges:
         """`merge` as part of a larger transaction, which can then act on the changed lines."""
@@ -115,13 +122,19 @@ class CorrectedLedger:
         change.append(overrides, news.where(~is_due), shuffle=len(added) > FEW_PARTITIONS)
         if due:
             pending = self.store.read(overrides, due).unionByName(news.where(is_due))
-            change.replace(ledger, _overridden(self.store.read(ledger, due), pending), due)
+            rewritten = _overridden(self.store.read(ledger, due), pending)
+            at_most = sum(sizes[partition] + counts[partition] for partition in map(str, due))
+            change.replace(ledger, self._in_ranges(rewritten, at_most), due, shuffle=False)
             change.drop(overrides, due)
         for partition in map(str, due):
             # Any override may have been a new line.
             sizes[partition] += counts.pop(partition)
         change.notes.update(line_counts=sizes, override_counts=counts)
 
+    def _in_ranges(self, lines: DataFrame, count: int) -> DataFrame:
+        """Deal up to ``count`` lines by ranges of ``line_id`` to as many tasks as keep each one's sort small."""
+        return lines.repartitionByRange(count // self._lines_per_task + 1, "line_id")
+
     def _tables(self, notes: dict) -> list[Table]:
         """The ledger and its overrides."""
         if "ids_per_partition" not in notes:

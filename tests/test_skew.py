@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, plan_of, rows, settings
-from tillbook.operators.joins import join_counted, lookup_join
+from tillbook.operators.joins import join_counted, lookup_join, split_off_unique
 from tillbook.operators.ordered import by_name, weighted_median, with_preceding, with_rank
 from tillbook.storage.scratch import materialize
 
@@ -82,3 +82,13 @@ def test_a_counted_join_leaves_the_rows_of_hot_keys_where_they_are(skewed, as_if
 
 def test_a_small_lookup_leaves_the_rows_in_place(spark, skewed):
     assert "hashpartitioning" not in plan_of(lookup_join(skewed, frame(spark, "key string", [("hot",)]), ["key"]))
+
+
+@pytest.mark.parametrize("max_bytes", ["0", "1000000"])
+def test_no_repeated_hash_passes_as_unique_however_small_the_bitmap(spark, max_bytes):
+    repeated = [-(2**63), -1, 0, 63, 2**63 - 1]
+    digests = [(digest,) for digest in [*repeated, *repeated, *range(1000, 1200)]]
+    with settings(spark, {"tillbook.broadcast.maxBytes": max_bytes}):
+        unique, others = map(rows, split_off_unique(frame(spark, "digest bigint", digests), "digest"))
+    assert sorted(unique + others) == sorted(digests)
+    assert len(unique) > 190 and not any(digest in repeated for (digest,) in unique)

@@ -30,6 +30,7 @@ from tillbook.schema import LEDGER_COLUMNS
 from tillbook.sources.csv_folder import stream_text_lines
 from tillbook.sources.csv_ledger import accepted_lines, parse_deliveries, rejects
 from tillbook.sources.tables import read_ledger, stream_table
+from tillbook.streaming import resends
 from tillbook.streaming.best_sellers import SlidingBestSellers
 from tillbook.streaming.corrected_totals import CorrectedProductTotals
 from tillbook.streaming.csv_ingest import CsvIngest, DeliveryLoader
@@ -142,6 +143,15 @@ def test_resends(spark, tmp_path):
     assert IN_ORDER[-1]["received_at"] - oldest_remembered <= timedelta(hours=24)
 
 
+def test_only_lines_with_a_copy_are_brought_together(spark, tmp_path):
+    job, lines = ResendFilter(spark, str(tmp_path)), [line(invoice=f"T-{number}") for number in range(500)]
+    with results_of(resends, "materialize") as grouped:
+        job.process(ledger(spark, lines + lines[:3]), 0)
+    assert sorted(rows(job.kept_lines(), "line_id")) == [(line_id,) for line_id in range(1, 501)]
+    assert job.store.read(RECENT).count() == 500
+    assert [days.count() for days in grouped] == [3]
+
+
 def test_a_resend_keeps_the_day_running(spark, tmp_path):
     job, start = ResendFilter(spark, str(tmp_path)), datetime(2021, 11, 5, 12)
     for batch, seconds in enumerate([[0, 86400], [2 * 86400, 3 * 86400 + 1]]):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import local_time
+from tillbook.operators.joins import split_off_unique
 from tillbook.schema import LEDGER_COLUMNS, RAW_LINE
 from tillbook.sources.tables import TABLE_SCHEMAS
 from tillbook.storage.scratch import materialize
@@ -25,6 +26,7 @@ class ResendFilter(StoreJob):
     resend itself. Spark's streaming deduplication measures from the first copy instead, so this job
     keeps its own table of the last sighting of each line that can still have a resend.
 
+    Most lines have no copy at all. Their hashes show that, so they are stored without being shuffled.
     Of identical lines within one calendar day only the first can be kept. Each day is therefore
     reduced to its first and last sighting before any shuffle, however many copies it has.
     """
@@ -34,14 +36,16 @@ class ResendFilter(StoreJob):
         if clock is None:
             return
         sightings = batch.unionByName(self.store.read(RECENT), allowMissingColumns=True)
+        unique, others = split_off_unique(sightings.withColumn("digest", F.xxhash64(*_CONTENT)), "digest")
         # Leading with a hash lets Spark's sorts tell most lines apart without comparing their texts.
         days = (
-            sightings.withColumns({"digest": F.xxhash64(*_CONTENT), "day": F.col("received_at").cast("date")})
+            others.withColumn("day", F.col("received_at").cast("date"))
             .groupBy("digest", *_CONTENT, "day")
             .agg(F.min(F.struct("received_at", "line_id")).alias("first"), F.max("received_at").alias("last"))
         )
         previous = F.lag("last").over(Window.partitionBy("digest", *_CONTENT).orderBy("day"))
         days = materialize(days.select(*_CONTENT, "first.*", "last", previous.alias("previous")))
+        days = days.unionByName(unique.withColumn("last", F.col("received_at")), allowMissingColumns=True)
 
         # A remembered sighting has no line_id, so it is not kept again.
         follows_pause = F.col("previous").isNull() | (F.col("received_at") > F.expr("previous + INTERVAL 24 HOURS"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows, settings
 from tillbook.storage import scratch
-from tillbook.storage.key_ranges import MAX_RANGES, key_ranges
+from tillbook.storage.key_ranges import MAX_RANGES, close_gaps, key_ranges
 from tillbook.storage.store import Store, Table
 
 NUMBERS = Table("numbers", "n bigint", partition="n % 3")
@@ -61,6 +61,16 @@ def test_ranges_cover_their_keys_once(spark, tmp_path, count):
     assert sorted(rows(store.read_ranges(table, ranges))) == [(key,) for key in sorted(keys)]
 
 
+def test_only_narrow_gaps_between_ranges_are_closed():
+    lowest = -(2**63)
+    assert close_gaps([(lowest, lowest), (1, 5), (15, 15), (20, 30), (41, 41)], 10) == [
+        (lowest, lowest),
+        (1, 30),
+        (41, 41),
+    ]
+    assert close_gaps([], 10) == []
+
+
 def test_a_failed_write_commits_nothing(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.transaction() as change:

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.cleaning import computed_once
 from tillbook.operators.corrections import has_known_kind, latest_versions, winning_corrections
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.schema import LEDGER_COLUMNS, conform
 from tillbook.sources.tables import TABLE_SCHEMAS
-from tillbook.storage.key_ranges import key_ranges
+from tillbook.storage.key_ranges import close_gaps, key_ranges
 from tillbook.storage.scratch import materialize
-from tillbook.storage.store import FEW_PARTITIONS, Store, Table, Transaction
+from tillbook.storage.store import FEW_PARTITIONS, ROWS_PER_PAGE, Store, Table, Transaction
 
 # A stored line has the columns of the correction that last changed it, which are null until one does.
 _VERSIONED_LINE = TABLE_SCHEMAS["line_corrections"]
@@ -96,11 +97,13 @@ class CorrectedLedger:
         """`merge` as part of a larger transaction, which can then act on the changed lines."""
         tables = self._tables(self.store.notes)
         corrections = materialize(conform(corrections, _VERSIONED_LINE))
-        ranges, partitions = key_ranges(corrections.select("line_id")), tables[0].partitions_of(corrections)
+        # A gap too narrow to hold a page saves no reading, and only lengthens the plan.
+        ranges = close_gaps(key_ranges(corrections.select("line_id")), ROWS_PER_PAGE)
+        partitions = tables[0].partitions_of(corrections)
         stored, overrides = (self.store.read_ranges(table, ranges, partitions) for table in tables)
 
-        is_corrected, named = F.col("correction_id").isNotNull(), broadcast_if_small(corrections.select("line_id"))
-        applied = materialize(stored.where(is_corrected).union(overrides).join(named, "line_id", "left_semi"))
+        is_corrected = F.col("correction_id").isNotNull()
+        applied = materialize(_named_by(stored.where(is_corrected).union(overrides), corrections))
         winners = winning_corrections(corrections.unionByName(applied))
         news = materialize(winners.join(applied, ["correction_id", "line_id"], "left_anti"))
         self._stage_overrides(change, news)
@@ -108,8 +111,7 @@ class CorrectedLedger:
         unknown = corrections.where(~has_known_kind()).distinct()
         change.append(QUARANTINE, unknown.join(self.quarantine(), "correction_id", "left_anti"))
 
-        changed = broadcast_if_small(news.select("line_id"))
-        versions = stored.where(~is_corrected).unionByName(applied).join(changed, "line_id", "left_semi")
+        versions = _named_by(stored.where(~is_corrected).unionByName(applied), news)
         return LineChanges(removed=_live(latest_versions(versions)), added=_live(news))
 
     def _stage_overrides(self, change: Transaction, news: DataFrame) -> None:
@@ -149,6 +151,15 @@ def _partition_sizes(table: Table, rows: DataFrame) -> Counter[str]:
     return Counter({str(partition): size for partition, size in sizes})
 
 
+def _named_by(versions: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The versions of the lines that the already computed ``corrections`` name, found by a single join.
+
+    Left to itself, Spark copies the join into every scan of a union and builds a broadcast for each.
+    """
+    named = broadcast_if_small(corrections.select("line_id"))
+    return computed_once(versions, "line_id").join(named, "line_id", "left_semi")
+
+
 def _overridden(stored: DataFrame, overrides: DataFrame) -> DataFrame:
     untouched = stored.join(broadcast_if_small(overrides.select("line_id")), "line_id", "left_anti")
     return untouched.unionByName(latest_versions(overrides))

@@ -31,6 +31,15 @@ def key_ranges(keys: DataFrame) -> list[tuple[int, int]]:
     return ranges
 
 
+def close_gaps(ranges: list[tuple[int, int]], min_gap: int) -> list[tuple[int, int]]:
+    """Join those of the ascending ``ranges`` that have fewer than ``min_gap`` keys between them."""
+    joined: list[tuple[int, int]] = []
+    for low, high in ranges:
+        is_near = bool(joined) and low - joined[-1][1] <= min_gap
+        joined.append((joined.pop()[0] if is_near else low, high))
+    return joined
+
+
 def range_filters(column: str, ranges: list[tuple[int, int]]) -> list[str]:
     """SQL conditions that together select the ranges, and of which no row meets two."""
     conditions = (f"{column} >= {low}L AND {column} <= {high}L" for low, high in ranges)

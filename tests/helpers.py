@@ -14,6 +14,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.operators.joins import BROADCAST_LIMIT_SETTING
@@ -154,6 +155,17 @@ def rows_scanned(result):
     return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
 
 
+def counting_reads(table):
+    """The same rows, and a counter that goes up whenever Spark reads one of them."""
+    counter = table.sparkSession.sparkContext.accumulator(0)
+
+    def count_row():
+        counter.add(1)
+        return True
+
+    return table.where(F.udf(count_row, "boolean").asNondeterministic()()), counter
+
+
 @contextmanager
 def results_of(owner, name):
     """Gather what a function or method returns while the block runs."""

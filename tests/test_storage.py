@@ -1,9 +1,10 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows, settings
+from tests.helpers import frame, plan_of, results_of, rows, settings
 from tillbook.storage import scratch
 from tillbook.storage.key_ranges import MAX_RANGES, close_gaps, key_ranges
 from tillbook.storage.store import Store, Table
@@ -37,6 +38,18 @@ def test_a_replacement_touches_only_its_partitions(spark, tmp_path):
     assert [folder.rsplit("/", 1)[1] for folder in reopened.obsolete_folders()] == ["part=1", "part=2"]
 
 
+def test_partition_sizes_come_from_the_footers_of_the_current_files(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    assert store.partition_sizes(NUMBERS) == {}
+    with store.transaction() as change:
+        change.append(NUMBERS, numbers(spark, -1, 0, 3, 1, 4, 2))
+    with store.transaction() as change:
+        change.replace(NUMBERS, numbers(spark, 6, 7), partitions={1, 2})
+    with results_of(GroupedData, "count") as counts:
+        assert store.partition_sizes(NUMBERS) == {-1: 1, 0: 3, 1: 1}
+    assert counts and all("PushedAggregation: [COUNT(*)]" in plan_of(each) for each in counts)
+
+
 @pytest.mark.parametrize("table", [LOG, NUMBERS])
 def test_appends_do_not_pile_up_folders(spark, tmp_path, monkeypatch, table):
     monkeypatch.setattr("tillbook.storage.store.FOLDERS_PER_MERGE", 3)

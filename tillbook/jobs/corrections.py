@@ -3,7 +3,7 @@
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.cleaning import computed_once
@@ -81,29 +81,38 @@ class CorrectedLedger:
     def quarantine(self) -> DataFrame:
         return self.store.read(QUARANTINE)
 
-    def stage_start(self, change: Transaction, ledger: DataFrame) -> None:
-        """`start_from` as part of a larger transaction."""
-        count, lowest, highest = ledger.agg(F.count("*"), F.min("line_id"), F.max("line_id")).first()
+    def stage_start(self, change: Transaction, ledger: DataFrame, extent: dict | None = None) -> None:
+        """`start_from` as part of a larger transaction. A caller that knows the `ledger_extent` saves a scan."""
+        extent = extent or ledger.agg(*ledger_extent()).first().asDict()
+        count = extent["count"]
         partitions = min(count // self._lines_per_partition + 1, _MAX_PARTITIONS)
-        span = highest - lowest if count else 0
+        span = extent["highest"] - extent["lowest"] if count else 0
         change.notes["ids_per_partition"] = min(max(span // partitions + 1, self._lines_per_partition), _MAX_ID)
         table, _ = self._tables(change.notes)
-        change.notes.update(line_counts=_partition_sizes(table, ledger), override_counts={})
 
         uncorrected = dict.fromkeys(("correction_id", "change_kind", "changed_at"), F.lit(None))
         change.append(table, self._in_ranges(ledger, count).withColumns(uncorrected), shuffle=False)
 
     def stage_merge(self, change: Transaction, corrections: DataFrame) -> LineChanges:
         """`merge` as part of a larger transaction, which can then act on the changed lines."""
-        tables = self._tables(self.store.notes)
+        ledger, overrides = self._tables(self.store.notes)
+        if "line_counts" not in change.notes:
+            # This is the first merge, so the ledger is still as it was stored.
+            sizes = self.store.partition_sizes(ledger)
+            change.notes["line_counts"] = {str(partition): size for partition, size in sizes.items()}
+            change.notes["never_rewritten"] = sorted(sizes)
+
         corrections = materialize(conform(corrections, _VERSIONED_LINE))
         # A gap too narrow to hold a page saves no reading, and only lengthens the plan.
         ranges = close_gaps(key_ranges(corrections.select("line_id")), ROWS_PER_PAGE)
-        partitions = tables[0].partitions_of(corrections)
-        stored, overrides = (self.store.read_ranges(table, ranges, partitions) for table in tables)
+        partitions = ledger.partitions_of(corrections)
 
+        # Corrected lines get from the overrides into a partition only when it is rewritten.
+        rewritten = partitions.difference(change.notes.get("never_rewritten", ()))
         is_corrected = F.col("correction_id").isNotNull()
-        applied = materialize(_named_by(stored.where(is_corrected).union(overrides), corrections))
+        written_in = self.store.read_ranges(ledger, ranges, rewritten).where(is_corrected)
+        pending = self.store.read_ranges(overrides, ranges, partitions)
+        applied = materialize(_named_by(written_in.union(pending), corrections))
         winners = winning_corrections(corrections.unionByName(applied))
         news = materialize(winners.join(applied, ["correction_id", "line_id"], "left_anti"))
         self._stage_overrides(change, news)
@@ -111,7 +120,8 @@ class CorrectedLedger:
         unknown = corrections.where(~has_known_kind()).distinct()
         change.append(QUARANTINE, unknown.join(self.quarantine(), "correction_id", "left_anti"))
 
-        versions = _named_by(stored.where(~is_corrected).unionByName(applied), news)
+        originals = self.store.read_ranges(ledger, ranges, partitions).where(~is_corrected)
+        versions = _named_by(originals.unionByName(applied), news)
         return LineChanges(removed=_live(latest_versions(versions)), added=_live(news))
 
     def _stage_overrides(self, change: Transaction, news: DataFrame) -> None:
@@ -131,7 +141,8 @@ class CorrectedLedger:
         for partition in map(str, due):
             # Any override may have been a new line.
             sizes[partition] += counts.pop(partition)
-        change.notes.update(line_counts=sizes, override_counts=counts)
+        never_rewritten = sorted(set(change.notes.get("never_rewritten", ())) - due)
+        change.notes.update(line_counts=sizes, override_counts=counts, never_rewritten=never_rewritten)
 
     def _in_ranges(self, lines: DataFrame, count: int) -> DataFrame:
         """Deal up to ``count`` lines by ranges of ``line_id`` to as many tasks as keep each one's sort small."""
@@ -145,6 +156,11 @@ class CorrectedLedger:
         return [Table(name, _VERSIONED_LINE, partition, key="line_id") for name in ("ledger", "overrides")]
 
 
+def ledger_extent() -> list[Column]:
+    """The aggregates by which a stored ledger is laid out: its number of lines and the span of their ids."""
+    return [F.count("*").alias("count"), F.min("line_id").alias("lowest"), F.max("line_id").alias("highest")]
+
+
 def _partition_sizes(table: Table, rows: DataFrame) -> Counter[str]:
     """The rows in each partition, which is named by text so that the counts can be committed as JSON."""
     sizes = rows.groupBy(F.expr(table.partition)).count().collect()

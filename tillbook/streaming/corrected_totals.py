@@ -1,11 +1,12 @@
 """Keep units, sales and profit per product right while corrections to the ledger stream in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.jobs.corrections import CorrectedLedger
+from tillbook.jobs.corrections import CorrectedLedger, ledger_extent
 from tillbook.operators.cleaning import clean_sales
 from tillbook.operators.totals import MEASURES_SCHEMA, add_totals, as_totals, negated, spelling_totals, totals_by
+from tillbook.storage.scratch import materialize
 from tillbook.storage.store import Table, Transaction
 from tillbook.streaming.job import StoreJob
 
@@ -26,9 +27,12 @@ class CorrectedProductTotals(StoreJob):
     def start_from(self, ledger: DataFrame) -> None:
         """Store the uncorrected ledger and its totals, unless an earlier run has done so."""
         if not self.ledger.exists():
+            extent = Observation()
+            totals = materialize(totals_by(spelling_totals(ledger.observe(extent, *ledger_extent())), "product"))
             with self.store.transaction() as change:
-                self.ledger.stage_start(change, ledger)
-                change.replace(TOTALS, totals_by(spelling_totals(ledger), "product"))
+                # Spark discards a plan that turns out to have no rows, and its observation with it.
+                self.ledger.stage_start(change, ledger, None if totals.isEmpty() else extent.get)
+                change.replace(TOTALS, totals)
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
         lines = self.ledger.stage_merge(change, batch)

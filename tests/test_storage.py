@@ -50,6 +50,17 @@ def test_partition_sizes_come_from_the_footers_of_the_current_files(spark, tmp_p
     assert counts and all("PushedAggregation: [COUNT(*)]" in plan_of(each) for each in counts)
 
 
+def test_a_split_replaces_both_tables_each_in_its_own_folder(spark, tmp_path):
+    store, odd = Store(spark, str(tmp_path)), Table("odd", "n bigint, half bigint")
+    for values, evens, odds in (((2, 3, 4, None), [2, 4], [(3, 1)]), ((6,), [6], [])):
+        flagged = numbers(spark, *values).selectExpr("n", "n div 2 AS half", "n % 2 = 1 AS is_odd")
+        with store.transaction() as change:
+            change.replace_split(LOG, odd, flagged, "is_odd")
+        reopened = Store(spark, str(tmp_path))
+        assert (stored(reopened, LOG), rows(reopened.read(odd))) == (evens, odds)
+        assert all(f"/{table.name}/" in path for table in (LOG, odd) for path in reopened.read(table).inputFiles())
+
+
 @pytest.mark.parametrize("table", [LOG, NUMBERS])
 def test_appends_do_not_pile_up_folders(spark, tmp_path, monkeypatch, table):
     monkeypatch.setattr("tillbook.storage.store.FOLDERS_PER_MERGE", 3)

close_monthly_sales: read the ledger once and mark its copies once

Symptom: The ledger was read and its dates parsed a second time for the reconciliation. The closed ledger and the removed copies each repeated the same scan and join.
Evidence: On 4.08 million lines the query read 28,667,489 rows, in seven passes of the ledger's size.
Fix: Keep the replaced lines, flagged, in the scratch table, so that one scan gives the sales before and after correction. Write the closed ledger and the removed copies in one pass, still as two tables. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1057 -> 963 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.83 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 9221 -> 7077 s, shuffle 78.26 -> 58.61 GB, spill 0.00 -> 0.00 GB, read 34.26 -> 26.82 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1106 -> 1008 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.77 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -12,8 +12,9 @@ from tillbook.operators.cleaning import clean_figures, normalize_product, parse_
 from tillbook.operators.corrections import apply_corrections
 from tillbook.operators.invoices import is_refund
 from tillbook.schema import CLEAN_LINE
+from tillbook.session import own_session
 from tillbook.storage.scratch import materialize, scratch_table
-from tillbook.storage.store import Store, Table
+from tillbook.storage.store import SPLIT_SETTINGS, Store, Table
 
 CLOSED = Table("closed_ledger", f"line_id bigint, shop_id bigint, {CLEAN_LINE}, is_refund boolean")
 COPIES = Table("removed_copies", f"{CLOSED.schema}, original_id bigint")
@@ -36,15 +37,17 @@ class MonthEndClose:
         Raises:
             RuntimeError: if they do not add up for some shop and month. There is then no reconciliation.
         """
-        corrected = scratch_table(normalize_product(parse_invoice_date(apply_corrections(ledger, corrections))))
+        versions = normalize_product(parse_invoice_date(apply_corrections(ledger, corrections, keep_replaced=True)))
+        versions = scratch_table(versions, reader=own_session(ledger.sparkSession, SPLIT_SETTINGS))
+        corrected = versions.where("in_corrected").drop("in_uncorrected", "in_corrected")
         lines = clean_figures(with_original(corrected).withColumn("is_refund", F.coalesce(is_refund(), F.lit(False))))
         is_copy = F.col("original_id") != F.col("line_id")
+        lines = lines.withColumns({"is_copy": is_copy, "original_id": F.when(is_copy, F.col("original_id"))})
         with self.store.transaction() as change:
-            change.replace(CLOSED, lines.where(~is_copy))
-            change.replace(COPIES, lines.where(is_copy))
+            change.replace_split(CLOSED, COPIES, lines, "is_copy")
             change.drop(RECONCILIATION)
 
-        months = materialize(reconcile(ledger, corrected, self.closed_ledger(), self.removed_copies()))
+        months = materialize(reconcile(versions, self.closed_ledger(), self.removed_copies()))
         faults = months.where("closed_sales != reported_sales + correction_effect - copy_sales - 2 * refund_value")
         if fault := faults.first():
             raise RuntimeError(f"The closed ledger at {self.store.root} does not reconcile: {fault.asDict()}")
@@ -64,20 +67,25 @@ class MonthEndClose:
         return self.store.read(RECONCILIATION)
 
 
-def reconcile(reported: DataFrame, corrected: DataFrame, closed: DataFrame, copies: DataFrame) -> DataFrame:
+def reconcile(versions: DataFrame, closed: DataFrame, copies: DataFrame) -> DataFrame:
     """For each shop and month, the steps from the sales that the reports show to the closed sales.
 
+    ``versions`` are the lines before and after correction, as `apply_corrections` flags them.
     The reports count a refund as a sale, so its value comes off twice. Null shops and months are groups too.
     """
     value, refund = F.col("line_total"), F.col("is_refund")
+    before, after = F.col("in_uncorrected"), F.col("in_corrected")
 
     def figures(lines: DataFrame, **amounts: Column) -> DataFrame:
         named = (amount.alias(name) for name, amount in amounts.items())
         return lines.select("shop_id", month_start(F.col("invoice_date").cast("date")).alias("month_start"), *named)
 
     sources = [
-        figures(clean_figures(reported), reported_sales=value, correction_effect=-value),
-        figures(clean_figures(corrected), correction_effect=value),
+        figures(
+            clean_figures(versions),
+            reported_sales=F.when(before, value),
+            correction_effect=F.when(~before, value).when(~after, -value),
+        ),
         figures(copies, copy_sales=value),
         figures(
             closed,

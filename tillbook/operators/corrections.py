@@ -33,12 +33,25 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return latest_versions(corrections.where(has_known_kind()))
 
 
-def apply_corrections(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The raw lines that remain when each line's winning correction has replaced, added or removed it."""
+def apply_corrections(ledger: DataFrame, corrections: DataFrame, keep_replaced: bool = False) -> DataFrame:
+    """The raw lines that remain when each line's winning correction has replaced, added or removed it.
+
+    With ``keep_replaced``, the replaced and removed lines stay too. The flags ``in_uncorrected`` and
+    ``in_corrected`` then tell in which of the two ledgers a line is.
+    """
     columns = ["line_id", *LEDGER_COLUMNS, "shop_id"]
     winners = materialize(winning_corrections(corrections))
-    untouched = ledger.join(broadcast_if_small(winners.select("line_id")), "line_id", "left_anti")
-    return untouched.select(columns).union(winners.where(F.col("change_kind") == "upsert").select(columns))
+    named = broadcast_if_small(winners.select(F.col("line_id").alias("_named")))
+    originals = (
+        ledger.select(columns)
+        .join(named, F.col("line_id") == F.col("_named"), "left")
+        .select(*columns, F.lit(True).alias("in_uncorrected"), F.isnull("_named").alias("in_corrected"))
+    )
+    upserts = winners.where(F.col("change_kind") == "upsert").select(
+        *columns, F.lit(False).alias("in_uncorrected"), F.lit(True).alias("in_corrected")
+    )
+    versions = originals.union(upserts)
+    return versions if keep_replaced else versions.where("in_corrected").select(columns)
 
 
 def restate_weekly_sales(ledger: DataFrame, corrections: DataFrame, cutoff: datetime) -> DataFrame:

@@ -35,6 +35,9 @@ _SMALL_PAGES = {"parquet.page.row.count.limit": str(ROWS_PER_PAGE)}
 # Only Spark's newer Parquet reader can take a count from the files' footers.
 _COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
+# Unless it may have more than two files open, a task sorts all its rows before it writes them to two folders.
+SPLIT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": 3}
+
 _COMMITS = "_commits"
 _PARTITION = "part"
 _MERGE_MARK = "-m"
@@ -66,6 +69,7 @@ class Transaction:
     notes: dict
     writes: list[tuple[Table, DataFrame, bool]] = field(default_factory=list)
     drops: list[tuple[Table, Collection[int] | None]] = field(default_factory=list)
+    splits: list[tuple[Table, Table, DataFrame, str]] = field(default_factory=list)
 
     def append(self, table: Table, rows: DataFrame, shuffle: bool = True) -> None:
         """Add rows. Without a ``shuffle`` by partition, every task may write a file in every partition."""
@@ -82,6 +86,14 @@ class Transaction:
         self.drop(table, partitions)
         self.append(table, rows, shuffle)
 
+    def replace_split(self, main: Table, side: Table, rows: DataFrame, flag: str) -> None:
+        """Replace two tables without partitions or keys in one pass over ``rows``.
+
+        A row goes to ``side`` if its ``flag`` is true, and to ``main`` if it is false. The side table has all
+        columns of the main one. The session of ``rows`` should have the `SPLIT_SETTINGS`.
+        """
+        self.splits.append((main, side, rows, flag))
+
 
 class Store:
     """The tables of one job under ``root``, as of the latest commit."""
@@ -145,6 +157,8 @@ class Store:
             tables.setdefault(table.name, {}).update(folders)
         for table in {table for table, *_ in change.writes}:
             tables[table.name] = self._compacted(table, tables[table.name])
+        for split in change.splits:
+            tables |= self._write_split(*split)
 
         state = {"version": self.version + 1, "notes": change.notes, "tables": tables}
         self._folder.create_text(f"{_COMMITS}/{state['version']:012}.json", json.dumps(state))
@@ -192,6 +206,20 @@ class Store:
         writer.parquet(f"{self.root}/{folder}", partitionBy=partition)
         return self._partition_folders(folder) if partition else {folder: 0}
 
+    def _write_split(self, main: Table, side: Table, rows: DataFrame, flag: str) -> dict[str, dict[str, int]]:
+        """Write rows partitioned by their flag, give each table its folder, and return the folders by table."""
+        write = f"{self.version + 1:06}-{uuid.uuid4().hex}"
+        draft = f"{main.name}/{write}-draft"
+        rows = conform(rows.withColumnRenamed(flag, _PARTITION), f"{side.schema}, {_PARTITION} int")
+        rows.dropna(subset=_PARTITION).write.parquet(f"{self.root}/{draft}", partitionBy=_PARTITION)
+
+        tables: dict[str, dict[str, int]] = {main.name: {}, side.name: {}}
+        for folder, is_side in self._partition_folders(draft).items():
+            name = side.name if is_side else main.name
+            self._folder.move(folder, f"{name}/{write}")
+            tables[name] = {f"{name}/{write}": 0}
+        return tables
+
     def _partition_folders(self, folder: str) -> dict[str, int]:
         prefix = f"{_PARTITION}="
         names = [name for name in self._folder.entries(folder) if name.startswith(prefix)]

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import (
+    AS_IF_LARGE,
     HEADER,
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    counting_reads,
     fold,
     frame,
     ledger,
@@ -198,6 +200,39 @@ def test_a_refund_waits_for_a_sale_of_the_same_instant_and_looks_back_thirty_day
     assert sorted(rows(job.alerts(), "product")) == [("too late",), ("too old",)]
 
 
+def test_refund_alerts_need_no_scan_for_the_clock_and_match_each_refund_once(spark, tmp_path, monkeypatch):
+    job, matchings = RefundAlerts(spark, str(tmp_path)), []
+
+    def counted_unmatched(refunds, sales):
+        unmatched, counter = counting_reads(RefundAlerts._unmatched(job, refunds, sales))
+        matchings.append(counter)
+        return unmatched
+
+    monkeypatch.setattr(job, "_unmatched", counted_unmatched)
+    batch, reads = counting_reads(ledger(spark, [line(), line("falda", -10, 0, -1)]))
+    job.process(batch, 0)
+    job.finish()
+    assert rows(job.alerts(), "line_id") == [(2,)]
+    assert [counter.value for counter in (reads, *matchings)] == [3 * 2, 1]
+
+
+@pytest.mark.parametrize("changes", [{}, AS_IF_LARGE])
+def test_refund_alerts_with_empty_batches_null_keys_and_repeated_ids(spark, tmp_path, changes):
+    job, empty = RefundAlerts(spark, str(tmp_path)), ledger(spark, [])
+    sales = [line(), line(None), line(invoice=None)]
+    refunds = [line(sale["product"], -10, 0, -1, invoice=sale["invoice_id"]) for sale in sales]
+    lines = ledger(spark, [*sales, *refunds, {**refunds[-1], "line_id": 6}])
+    in_a_skipped_hour = datetime(2023, 3, 12, 2, 30, 0, 7)
+    neither_sale_nor_refund = ledger(spark, [line(received_at=in_a_skipped_hour)]).withColumn("units", F.lit(0))
+    with settings(spark, changes):
+        for number, batch in enumerate([empty, lines, empty.limit(0), empty.distinct()]):
+            job.process(batch, number)
+        assert job.alerts().isEmpty()
+        job.process(neither_sale_nor_refund, 4)
+    assert sorted(rows(job.alerts(), "line_id")) == [(5,), (6,), (6,)]
+    assert job.store.notes["clock"] == "2023-03-12T02:30:00.000007"
+
+
 def test_a_few_refunds_read_few_of_the_remembered_sales(spark, tmp_path):
     job, invoices = RefundAlerts(spark, str(tmp_path)), F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>")
     job.process(ledger(spark, [line()]).withColumn("invoice_id", F.explode(invoices)), 0)

@@ -11,7 +11,7 @@ from tillbook.operators.joins import lookup_join
 from tillbook.storage.key_ranges import key_ranges
 from tillbook.storage.scratch import materialize
 from tillbook.storage.store import Table, Transaction
-from tillbook.streaming.job import StoreJob, advance_clock
+from tillbook.streaming.job import StoreJob, advance_clock, observe_clock
 
 _LINE = "line_id bigint, invoice_id string, product string, received_at timestamp_ntz"
 
@@ -42,17 +42,19 @@ class RefundAlerts(StoreJob):
         self._horizon = timedelta(days=horizon_days)
 
     def apply(self, batch: DataFrame, change: Transaction) -> None:
-        clock = advance_clock(batch, change)
-        if clock is None:
-            return
         batch, pending = batch.withColumn("invoice_hash", F.xxhash64("invoice_id")), self.store.read(PENDING)
+        observed, observation = observe_clock(batch)
         value = F.col("unit_price") * F.col("units")
-        new_refunds = with_refund_key(batch.where(is_refund())).withColumn("refund_value", value)
-
+        new_refunds = with_refund_key(observed.where(is_refund())).withColumn("refund_value", value)
         refunds = materialize(new_refunds.select(pending.columns).union(pending))
-        remembered = self.store.read_ranges(RECENT_SALES, key_ranges(refunds.select(F.xxhash64("invoice_id"))))
+        clock = advance_clock(observation, change)
+        if clock is None:
+            return
+
+        ranges = key_ranges(refunds.select(F.xxhash64("invoice_id"))) if self.store.partitions(RECENT_SALES) else []
+        remembered = self.store.read_ranges(RECENT_SALES, ranges)
         new_sales = batch.where(is_sale() & F.col("invoice_id").isNotNull()).select(remembered.columns)
-        unmatched = self._unmatched(refunds, refundable_sales(new_sales.union(remembered), refunds))
+        unmatched = materialize(self._unmatched(refunds, refundable_sales(new_sales.union(remembered), refunds)))
         is_settled = F.col("received_at") < local_time(clock)
         change.append(ALERTS, unmatched.where(is_settled))
         change.replace(PENDING, unmatched.where(~is_settled))
